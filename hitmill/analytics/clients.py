@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import epoch_micros, floor_micros, from_epoch_micros, micros
-from hitmill.functions.numbers import ratio
+from hitmill.functions.numbers import ratio, wide_sum
 from hitmill.functions.status import is_client_error, is_server_error
 from hitmill.operators.ordered import SLICE, TIME_SLICE, peak_of, top_per_group
 from hitmill.sources.parsing import parse_logs
@@ -24,12 +24,12 @@ def ip_scorecard(requests: DataFrame) -> DataFrame:
             (F.grouping("url") == 1).alias("is_day"),
             F.count("*").alias("hits"),
             F.count_if(is_client_error(status) | is_server_error(status)).alias("failures"),
-            F.sum(F.coalesce("body_bytes", F.lit(0))).alias("total_bytes"),
+            wide_sum(F.coalesce("body_bytes", F.lit(0))).alias("total_bytes"),
         )
     )
 
     def over_days(name: str) -> Column:
-        return F.sum(F.when(F.col("is_day"), F.col(name))).alias(name)
+        return F.sum(F.when(F.col("is_day"), F.col(name))).try_cast("long").alias(name)
 
     return urls_and_days.groupBy("ip").agg(
         over_days("hits"),

@@ -85,7 +85,8 @@ def approx_heavy_hitters(requests: DataFrame, one_in: int = 1_000) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("pair"), counters).alias("sketch"),
         F.count("*").alias("requests"),
     )
-    merged = partial.select(
+    # Unlike a global aggregate, a group yields no row, and so no null sketch, for empty input.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("requests").alias("requests"),
     )

@@ -19,7 +19,7 @@ def path_template(url: Column) -> Column:
     return F.regexp_replace(url_path(url), r"(?<![^/])\d+(?![^/])", "{id}")
 
 
-def query_names(url: Column) -> Column:
+def parameter_names(url: Column) -> Column:
     """The sorted, distinct, non-empty parameter names of the query."""
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
     names = F.regexp_extract_all(query, F.lit("(?:^|&)([^&=]+)"), 1)
@@ -28,5 +28,5 @@ def query_names(url: Column) -> Column:
 
 def url_template(url: Column) -> Column:
     """What URLs that differ only in ids and query values share: ``item/{id}?page&sort``."""
-    names = F.nullif(F.array_join(query_names(url), "&"), F.lit(""))
+    names = F.nullif(F.array_join(parameter_names(url), "&"), F.lit(""))
     return F.when(url.isNotNull(), F.concat_ws("?", path_template(url), names))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hitmill.analytics.visits import VISIT_GAP
 from hitmill.filesystem import Folder
+from hitmill.functions.numbers import wide_sum
 from hitmill.sources.tables import read_parquet
 from hitmill.streaming.batches import (
     MAX_DELAY,
@@ -40,7 +41,7 @@ def stream_ip_visits(
     sessions = (
         on_time_events(requests.dropna(subset="ip"), max_delay)
         .groupBy("ip", F.session_window("event_time", interval_text(gap)))
-        .agg(F.count("*"), F.sum("body_bytes"))
+        .agg(F.count("*").alias("count"), wide_sum(F.coalesce("body_bytes", F.lit(0))).alias("sum"))
     )
     return to_parquet(_as_visits(sessions, gap), table_path, progress_path)
 
@@ -57,10 +58,11 @@ def read_ip_visits(
 
 
 def _as_visits(sessions: DataFrame, gap: timedelta) -> DataFrame:
-    return sessions.toDF("ip", "session", "hits", "bytes").select(
+    """Visits from sessions whose columns are named as they are in the state store."""
+    return sessions.select(
         "ip",
-        from_event_time(F.col("session.start")).alias("start_at"),
-        (from_event_time(F.col("session.end")) - F.lit(gap)).alias("end_at"),
-        "hits",
-        F.coalesce("bytes", F.lit(0)).alias("total_bytes"),
+        from_event_time(F.col("session_window.start")).alias("start_at"),
+        (from_event_time(F.col("session_window.end")) - F.lit(gap)).alias("end_at"),
+        F.col("count").alias("hits"),
+        F.col("sum").try_cast("long").alias("total_bytes"),
     )
