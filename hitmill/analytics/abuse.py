@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.functions.nulls import present
 from hitmill.functions.status import NOT_FOUND
 from hitmill.operators.graphs import connected_components
 from hitmill.operators.joins import Lookup
@@ -19,7 +20,7 @@ def scanner_groups(requests: DataFrame) -> DataFrame:
     """
     missed_url = F.when(F.col("status") == NOT_FOUND, F.col("url")).alias("url")
     tallies = checkpoint(
-        requests.dropna(subset=["ip", "url", "status"]).groupBy("ip", missed_url).count()
+        requests.where(present("ip", "url", "status")).groupBy("ip", missed_url).count()
     )
     misses = F.sum(F.when(F.col("url").isNotNull(), F.col("count")))
     suspects = Lookup(
@@ -29,7 +30,7 @@ def scanner_groups(requests: DataFrame) -> DataFrame:
         ["ip"],
         weight="missing_urls",
     )
-    probes = suspects.attach(tallies.dropna(subset="url"), spread_by="url").select("ip", "url")
+    probes = suspects.attach(tallies.where(present("url")), spread_by="url").select("ip", "url")
     # Linking the probers of a URL to just one of them connects them as well as all pairs would.
     anchors = probes.groupBy("url").agg(F.min("ip").alias("target"), F.count("*").alias("probers"))
     links = Lookup(anchors, ["url"], weight="probers").attach(probes, spread_by="ip")
@@ -45,7 +46,7 @@ def scanner_groups(requests: DataFrame) -> DataFrame:
 
 def similar_ips(requests: DataFrame, threshold: float = 0.7, min_urls: int = 5) -> DataFrame:
     """Pairs of clients whose common URLs make at least ``threshold`` of all that either took."""
-    members = requests.select(F.col("ip").alias("owner"), F.col("url").alias("item")).dropna()
+    members = requests.where(present("ip", "url")).select("ip", "url").toDF("owner", "item")
     pairs = similar_sets(members, threshold, min_urls)
     return pairs.toDF("ip_a", "ip_b", "common_urls", "similarity")
 

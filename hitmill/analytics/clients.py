@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import epoch_micros, floor_micros, from_epoch_micros, micros
+from hitmill.functions.nulls import present
 from hitmill.functions.numbers import ratio, wide_sum
 from hitmill.functions.status import is_client_error, is_server_error
 from hitmill.operators.ordered import SLICE, TIME_SLICE, peak_of, top_per_group
@@ -17,7 +18,7 @@ def ip_scorecard(requests: DataFrame) -> DataFrame:
     """Per client: requests, distinct URLs, active days, failures, bytes and favourite URL."""
     status = F.col("status")
     urls_and_days = (
-        requests.dropna(subset="ip")
+        requests.where(present("ip"))
         .withColumn("day", F.col("logged_at").cast("date"))
         .groupingSets([("ip", "url"), ("ip", "day")], "ip", "url", "day")
         .agg(
@@ -47,7 +48,7 @@ def top_ips_by_day(requests: DataFrame, size: int = 10) -> DataFrame:
     No day is ranked in full: a leader's earlier place is the count of clients not behind it.
     """
     counts = (
-        requests.dropna(subset=["ip", "logged_at"])
+        requests.where(present("ip", "logged_at"))
         .groupBy(F.col("logged_at").cast("date").alias("log_date"), "ip")
         .agg(F.count("*").alias("hits"))
     )
@@ -108,7 +109,7 @@ def ip_peak_rate(
 
 def returning_ips(requests: DataFrame) -> DataFrame:
     """Of the clients first seen on a date, the number and share seen so many ``days_later``."""
-    active_days = requests.select("ip", "log_date").dropna().distinct()
+    active_days = requests.where(present("ip", "log_date")).select("ip", "log_date").distinct()
     # Both windows hold one row per calendar day at most.
     cohorts = (
         active_days.withColumn("first_date", F.min("log_date").over(Window.partitionBy("ip")))

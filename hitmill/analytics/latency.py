@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import week_start
+from hitmill.functions.nulls import present
 from hitmill.functions.numbers import power_of_two_floor, ratio, wide_sum
 from hitmill.operators.joins import Lookup
 from hitmill.operators.ordered import SLICE, running_sums, slice_by_range
@@ -23,7 +24,7 @@ def latency_percentiles(requests: DataFrame, percents: Sequence[int] = (50, 90,
     """
     time = F.col("response_time")
     histogram = (
-        requests.dropna(subset=["url", "response_time"])
+        requests.where(present("url", "response_time"))
         .groupBy("url", "response_time")
         .count()
         .withColumn(SLICE, F.shiftright(time, _SLICE_BITS))
@@ -43,7 +44,7 @@ def latency_percentiles(requests: DataFrame, percents: Sequence[int] = (50, 90,
 def latency_histogram(requests: DataFrame) -> DataFrame:
     """Requests per hour of day and doubling bucket of response time, with the share so far."""
     buckets = (
-        requests.dropna(subset=["hour", "response_time"])
+        requests.where(present("hour", "response_time"))
         .groupBy("hour", power_of_two_floor(F.col("response_time")).alias("bucket_from"))
         .agg(F.count("*").alias("hits"))
     )
@@ -83,9 +84,9 @@ def url_time_share(requests: DataFrame) -> DataFrame:
 
 def slow_requests(requests: DataFrame, factor: float = 5) -> DataFrame:
     """Each request that took over ``factor`` times the mean of its URL in that hour of the day."""
-    timed = requests.select(
+    timed = requests.where(present("url", "logged_at", "response_time")).select(
         "request_id", "url", F.hour("logged_at").alias("hour"), "response_time"
-    ).dropna()
+    )
     threshold = factor * F.col("avg_time")
     groups_with_outliers = (
         timed.distinct()
@@ -110,7 +111,7 @@ def slow_requests(requests: DataFrame, factor: float = 5) -> DataFrame:
 def latency_weekly_change(requests: DataFrame) -> DataFrame:
     """Each URL's weekly mean response time, and its ``ratio`` to that of the week just before."""
     weekly = (
-        requests.dropna(subset=["url", "logged_at", "response_time"])
+        requests.where(present("url", "logged_at", "response_time"))
         .groupBy("url", week_start(F.col("logged_at")).alias("week_start"))
         .agg(F.count("*").alias("hits"), F.avg("response_time").alias("avg_time"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.analytics.visits import url_moves
+from hitmill.functions.nulls import present
 from hitmill.operators.graphs import page_rank, shortest_paths
 from hitmill.operators.joins import Lookup
 from hitmill.plans.lineage import checkpoint
@@ -37,7 +38,8 @@ def frequent_url_sets(requests: DataFrame, min_percent: int = 2, min_baskets: in
     left out first, which bounds even a proxy's basket by the number of frequent URLs.
     """
     day = F.col("logged_at").cast("date").alias("day")
-    items = checkpoint(requests.select("ip", day, "url").dropna().distinct())
+    views = requests.where(present("ip", "url", "logged_at"))
+    items = checkpoint(views.select("ip", day, "url").distinct())
     all_baskets = items.select("ip", "day").distinct().count()
     needed = max(min_baskets, -(-all_baskets * min_percent // 100), 1)
     frequent_urls = items.groupBy("url").count().where(F.col("count") >= needed)
@@ -61,7 +63,7 @@ def frequent_url_sets(requests: DataFrame, min_percent: int = 2, min_baskets: in
 
 
 def _visited_urls(requests: DataFrame) -> DataFrame:
-    views = requests.dropna(subset=["ip", "url", "logged_at"])
+    views = requests.where(present("ip", "url", "logged_at"))
     return views.select(F.col("url").alias("node")).distinct()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions.addresses import cidr_address, cidr_bits, ipv4_number, leading_bits
+from hitmill.functions.nulls import present
 from hitmill.sources.tables import read_requests, read_table
 
 
@@ -17,12 +18,12 @@ def network_traffic(requests: DataFrame, networks: DataFrame) -> DataFrame:
     blocks = (
         networks.withColumn("bits", cidr_bits(F.col("cidr")))
         .withColumn("prefix", leading_bits(cidr_address(F.col("cidr")), bits))
-        .dropna(subset="prefix")
+        .where(present("prefix"))
         .select("bits", "prefix", F.struct(bits, "network_id", "cidr", "owner_name").alias("block"))
     )
     lengths_in_use = blocks.select(F.collect_set(bits)).first()[0]
     clients = (
-        requests.dropna(subset="ip")
+        requests.where(present("ip"))
         .groupBy("ip")
         .agg(F.count("*").alias("hits"))
         .withColumn("address", ipv4_number(F.col("ip")))

@@ -1,8 +1,11 @@
 """What the reports leave out of a log, and why."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.functions.nulls import present
 from hitmill.functions.numbers import ratio
 from hitmill.operators.ordered import top_per_group
 from hitmill.sources.parsing import REPORT_FIELDS, accepted_by, fields_of, parse_logs
@@ -18,7 +21,6 @@ LOOSE_PATTERNS = {
 
 MAX_SAMPLE_SIZE = 1_000
 
-_GAP = ".*?"
 _NUMERIC_FIELDS = ("hour", "response_time")
 
 
@@ -47,15 +49,20 @@ def loose_pattern_audit(lines: DataFrame) -> DataFrame:
     The ``verdict`` is ``same`` or ``different`` where both accept a line, and otherwise
     ``loose_only``, ``strict_only`` or ``neither``.
     """
-    verdicts = {report: _verdict(report) for report in LOOSE_PATTERNS}
-    named = (F.struct(F.lit(report), F.col(report).alias("verdict")) for report in verdicts)
+    loose = {
+        f"loose_{report}": _loose_groups(pattern, len(fields))
+        for report, (pattern, fields) in LOOSE_PATTERNS.items()
+    }
+    verdicts = (
+        F.struct(F.lit(report), _verdict(report, F.col(f"loose_{report}")))
+        for report in LOOSE_PATTERNS
+    )
     return (
         parse_logs(lines, fields_of(list(LOOSE_PATTERNS)))
-        .groupBy(*(verdict.alias(report) for report, verdict in verdicts.items()))
-        .count()
-        .select(F.inline(F.array(*named)).alias("report", "verdict"), "count")
+        .withColumns(loose)
+        .select(F.inline(F.array(*verdicts)).alias("report", "verdict"))
         .groupBy("report", "verdict")
-        .agg(F.sum("count").alias("line_count"))
+        .agg(F.count("*").alias("line_count"))
     )
 
 
@@ -67,7 +74,8 @@ def sample_lines_by_status(lines: DataFrame, size: int = 100, seed: int = 0) ->
     """
     if not 1 <= size <= MAX_SAMPLE_SIZE:
         raise ValueError(f"size must be between 1 and {MAX_SAMPLE_SIZE}")
-    ids = parse_logs(lines, ["status"]).select("status", "line_id").dropna().distinct()
+    with_status = parse_logs(lines, ["status"]).where(present("line_id", "status"))
+    ids = with_status.select("status", "line_id").distinct()
     population = ids.groupBy("status").agg(F.count("*").alias("population"))
     weight = ratio(F.col("population"), F.least("population", F.lit(size)))
     drawn = (
@@ -80,26 +88,27 @@ def sample_lines_by_status(lines: DataFrame, size: int = 100, seed: int = 0) ->
     return fetched.select("line_id", "status", "line", "weight").distinct()
 
 
-def _verdict(report: str) -> Column:
-    pattern, fields = LOOSE_PATTERNS[report]
+def _loose_groups(pattern: str, groups: int) -> Column:
+    """The groups of the first match in ``line``, joined by spaces; the line itself if none.
+
+    A gap up to a single character always ends at the first such character, since a later one
+    leaves less room for the rest. Saying so spares long, cut lines a great deal of backtracking.
+    """
+    direct = re.sub(r'\.\*\?(?=\)?([/" ]))', r"[^\1]*+", pattern)
+    joined = " ".join(f"${group + 1}" for group in range(groups))
+    return F.regexp_replace("line", f"(?s)^.*?{direct}.*", joined)
+
+
+def _verdict(report: str, loose: Column) -> Column:
+    _, fields = LOOSE_PATTERNS[report]
     agree = F.lit(True)
-    for group, field in enumerate(fields, start=1):
-        loose = F.regexp_extract("line", f"(?s){pattern}", group)
-        agree &= F.col(field) == (loose.try_cast("long") if field in _NUMERIC_FIELDS else loose)
+    for group, field in enumerate(fields):
+        text = F.get(F.split(loose, " ", len(fields)), group)
+        agree &= F.col(field) == (text.try_cast("long") if field in _NUMERIC_FIELDS else text)
     strict = accepted_by(report)
     loose_match = F.when(~strict, "loose_only").when(agree, "same").otherwise("different")
     no_loose_match = F.when(strict, "strict_only").otherwise("neither")
-    return F.when(_matches(pattern), loose_match).otherwise(no_loose_match)
-
-
-def _matches(pattern: str) -> Column:
-    """Whether a loose pattern matches, without the backtracking that a long cut line sets off.
-
-    Taking the earliest match of the text between two gaps leaves the most room for the rest, so
-    no later one needs trying.
-    """
-    pieces = pattern.replace("(", "").replace(")", "").split(_GAP)
-    return F.col("line").rlike("(?s)^" + "".join(f"(?>{_GAP}{piece})" for piece in pieces))
+    return F.when(loose != F.col("line"), loose_match).otherwise(no_loose_match)
 
 
 def query_unparsed_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:

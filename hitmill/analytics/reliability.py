@@ -12,6 +12,7 @@ from hitmill.functions.clock import (
     from_epoch_micros,
     micros,
 )
+from hitmill.functions.nulls import present
 from hitmill.functions.numbers import wide_sum
 from hitmill.functions.status import NOT_FOUND, OK, is_server_error
 from hitmill.operators.joins import Lookup
@@ -34,15 +35,15 @@ def peak_concurrency(requests: DataFrame) -> DataFrame:
     end = F.least(F.try_add(start, F.try_multiply(time, F.lit(_MICROS_PER_MILLI))), F.lit(_HORIZON))
     cut_off = F.greatest(time.cast("double") * _MICROS_PER_MILLI + start - _HORIZON, F.lit(0.0))
     events = F.array(
-        F.struct(start.alias("instant"), F.lit(1).alias("change")),
-        F.struct(end.alias("instant"), F.lit(-1).alias("change")),
+        F.struct(start.alias("instant"), F.lit(1).alias("change"), F.lit(0.0).alias("cut_off")),
+        F.struct(end.alias("instant"), F.lit(-1).alias("change"), cut_off.alias("cut_off")),
     )
     instant, change, in_flight = F.col("instant"), F.col("change"), F.col("in_flight")
     net_changes = (
         once_per_request(requests.where(time > 0), ["server_name", "logged_at", "response_time"])
-        .select("server_name", cut_off.alias("cut_off"), F.inline(events))
-        .groupBy("server_name", "instant")
-        .agg(F.sum(change).alias("change"), F.max("cut_off").alias("cut_off"))
+        .select("server_name", F.inline(events))
+        .groupBy("server_name", "instant", "cut_off")
+        .agg(F.sum(change).alias("change"))
     )
     levels = running_sums(
         slice_by_time(net_changes, instant), ["server_name"], [instant], {"in_flight": change}
@@ -60,7 +61,7 @@ def peak_concurrency(requests: DataFrame) -> DataFrame:
 def broken_urls(requests: DataFrame, min_misses: int = 3) -> DataFrame:
     """URLs that once answered 200 and have answered 404 at least ``min_misses`` times since."""
     logged_at, is_miss = F.col("logged_at"), F.col("status") == NOT_FOUND
-    answers = requests.where(F.col("status").isin(OK, NOT_FOUND)).dropna(subset=["url", "logged_at"])
+    answers = requests.where(F.col("status").isin(OK, NOT_FOUND)).where(present("url", "logged_at"))
     candidates = (
         answers.groupBy("url")
         .agg(
@@ -94,9 +95,12 @@ def error_episodes(
     """Outages: unbroken runs of slots in which server errors reach both minimums."""
     start, hits, errors = F.col("slot_start"), F.col("hits"), F.col("errors")
     bad_slots = (
-        requests.dropna(subset=["logged_at", "status"])
+        requests.where(present("logged_at", "status"))
         .groupBy(floor_micros(epoch_micros(F.col("logged_at")), slot).alias("slot_start"))
-        .agg(F.count("*").alias("hits"), F.count_if(is_server_error(F.col("status"))).alias("errors"))
+        .agg(
+            F.count("*").alias("hits"),
+            F.count_if(is_server_error(F.col("status"))).alias("errors"),
+        )
         .where((errors >= min_errors) & (errors * 100 >= hits * min_percent))
     )
     # The calendar bounds this window, not the traffic: 288 five-minute slots a day at most.
@@ -121,7 +125,7 @@ def server_silences(requests: DataFrame, longer_than: timedelta = timedelta(hour
     running request count between the two ends, so requests are never paired with gaps.
     """
     instant = F.col("instant")
-    logged = requests.dropna(subset="logged_at").withColumn(
+    logged = requests.where(present("logged_at")).withColumn(
         "instant", epoch_micros(F.col("logged_at"))
     )
     # No gap lies within a slot this short, so the first and last instant of each are enough.
@@ -141,7 +145,7 @@ def server_silences(requests: DataFrame, longer_than: timedelta = timedelta(hour
     timeline = slice_by_time(probes.unionByName(traffic, allowMissingColumns=True), instant)
     return (
         running_sums(timeline, [], [instant, F.desc("hits")], {"hits_so_far": F.col("hits")})
-        .dropna(subset="sign")
+        .where(present("sign"))
         .groupBy(
             "server_name",
             from_epoch_micros(F.col("silent_from")).alias("silent_from"),

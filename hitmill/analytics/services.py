@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hitmill.functions.nulls import present
 from hitmill.functions.numbers import ratio
 from hitmill.operators.joins import Lookup, broadcast_if_small
 from hitmill.sources.tables import read_requests, read_table
@@ -15,7 +16,7 @@ MAX_INLINE_PREFIXES = 1_000
 
 def service_latency_targets(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """Per service and day: requests, those ``judged`` by a target, and those that ``met`` it."""
-    timed = requests.dropna(subset=["url", "logged_at", "response_time"])
+    timed = requests.where(present("url", "logged_at", "response_time"))
     return (
         route_requests(timed, routes)
         .groupBy(

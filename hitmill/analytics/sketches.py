@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hitmill.functions.nulls import present
 from hitmill.plans.lineage import new_work_path
 from hitmill.sinks.merged_table import Load, MergedTable, Partitioning
 from hitmill.sources.parsing import parse_logs
@@ -12,14 +13,17 @@ from hitmill.sources.tables import read_access_log, read_requests
 
 # HyperLogLog with 2**14 registers: 16 KB at most, and a standard error of 0.8%.
 _HLL_BITS = 14
-_RANK_ACCURACY = 10_000
+
+# A KLL sketch of this size misplaces a rank by under 0.07% in 99 cases of 100.
+_KLL_SIZE = 4_096
+
 _HEAVY_HITTER_MERGERS = 256
 _DAILY_CLIENTS_SCHEMA = "log_date date, clients binary"
 
 
 def approx_url_clients(requests: DataFrame) -> DataFrame:
     """Each URL's exact ``hits`` and an estimate of its distinct clients, ``ips``."""
-    by_url = requests.dropna(subset=["url", "ip"]).groupBy("url")
+    by_url = requests.where(present("url", "ip")).groupBy("url")
     return by_url.agg(
         F.count("*").alias("hits"), F.hll_sketch_estimate(_client_sketch()).alias("ips")
     )
@@ -28,7 +32,7 @@ def approx_url_clients(requests: DataFrame) -> DataFrame:
 def store_daily_clients(requests: DataFrame, path: str, load: str) -> None:
     """Merge the clients of typed ``requests`` into a stored table of one sketch per date."""
     sketches = (
-        requests.dropna(subset=["ip", "logged_at"])
+        requests.where(present("ip", "logged_at"))
         .groupBy(F.col("logged_at").cast("date").alias("log_date"))
         .agg(_client_sketch().alias("clients"))
     )
@@ -56,10 +60,13 @@ def approx_rolling_clients(spark: SparkSession, path: str) -> DataFrame:
 def approx_latency_percentiles(
     requests: DataFrame, percents: Sequence[int] = (50, 95, 99)
 ) -> DataFrame:
-    """Response-time percentiles per server and hour, each within 0.01% of its true rank."""
-    quantiles = F.percentile_approx("response_time", [p / 100 for p in percents], _RANK_ACCURACY)
+    """Response-time percentiles per server and hour: real values, of nearly the right rank."""
+    ranks = F.lit([percent / 100 for percent in percents])
+    quantiles = F.kll_sketch_get_quantile_bigint(
+        F.kll_sketch_agg_bigint("response_time", _KLL_SIZE), ranks
+    )
     return (
-        requests.dropna(subset=["hour", "response_time"])
+        requests.where(present("hour", "response_time"))
         .groupBy("server_name", "hour")
         .agg(
             F.count("*").alias("hits"),
@@ -76,7 +83,7 @@ def approx_heavy_hitters(requests: DataFrame, one_in: int = 1_000) -> DataFrame:
     """
     counters = F.lit(10 * one_in)
     # An address holds no space, so the first one parts the pair again.
-    pairs = requests.dropna(subset=["ip", "url"]).select(
+    pairs = requests.where(present("ip", "url")).select(
         F.concat_ws(" ", "ip", "url").alias("pair"),
         (F.spark_partition_id() % _HEAVY_HITTER_MERGERS).alias("merger"),
     )

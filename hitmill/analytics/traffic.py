@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import floor_timestamp, utc_timestamp
+from hitmill.functions.nulls import present
 from hitmill.functions.numbers import WIDE_INTEGER, mean_parts, pooled_mean, ratio
 from hitmill.functions.status import is_server_error, status_class
 from hitmill.sources.parsing import parse_logs
@@ -41,7 +42,7 @@ def traffic_cube(requests: DataFrame) -> DataFrame:
     """
     # The cube copies every row eight times, so it gets one row per cell and client.
     per_client = (
-        requests.dropna(subset="logged_at")
+        requests.where(present("logged_at"))
         .groupBy(
             (F.weekday("logged_at") + 1).alias("weekday"),
             F.hour("logged_at").alias("hour"),
@@ -68,7 +69,7 @@ def traffic_anomalies(requests: DataFrame, min_hits: int = 5, deviations: int =
     the URL's idle dates. The test is made in whole numbers, so rounding never decides a tie.
     """
     counts = (
-        requests.dropna(subset=["url", "logged_at"])
+        requests.where(present("url", "logged_at"))
         .groupBy(
             "url",
             F.col("logged_at").cast("date").alias("log_date"),
@@ -104,7 +105,7 @@ def _once_per_id(requests: DataFrame, id_column: str, moment: Column) -> DataFra
         is_server_error(F.col("status")).alias("is_error"),
         "response_time",
     )
-    return narrow.dropna(subset="hour_start").distinct().drop(id_column)
+    return narrow.where(present("hour_start")).distinct().drop(id_column)
 
 
 def query_utc_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

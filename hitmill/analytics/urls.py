@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import SECONDS_PER_DAY, format_time_of_day, parse_time_of_day
+from hitmill.functions.nulls import present
 from hitmill.functions.numbers import mean_parts, pooled_mean, ratio
 from hitmill.functions.status import REPORTED_CODES
 from hitmill.functions.urls import path_pieces, url_template
@@ -17,7 +18,7 @@ def url_scorecard(requests: DataFrame) -> DataFrame:
     per_code = {f"status_{code}": F.col("status") == code for code in REPORTED_CODES}
     # One pass yields both a URL's hours and its clients; a row of the latter has no hour.
     hours_and_clients = (
-        requests.dropna(subset=["url", "hour"])
+        requests.where(present("url", "hour"))
         .groupingSets([("url", "hour"), ("url", "ip")], "url", "hour", "ip")
         .agg(
             F.count("*").alias("hits"),
@@ -40,7 +41,7 @@ def url_scorecard(requests: DataFrame) -> DataFrame:
 
 def top_urls_by_hour(requests: DataFrame, size: int = 10) -> DataFrame:
     """The most requested URLs of each hour of the day, with their ``share`` of that hour."""
-    timed = requests.dropna(subset=["url", "hour"])
+    timed = requests.where(present("url", "hour"))
     counts = timed.groupBy("hour", "url").agg(F.count("*").alias("hits"))
     hour_totals = counts.groupBy("hour").agg(F.sum("hits").alias("hour_hits"))
     leaders = top_per_group(counts, ["hour"], [F.desc("hits"), "url"], size)
@@ -53,7 +54,7 @@ def url_peak_second(requests: DataFrame, stretch_seconds: int = 60) -> DataFrame
     """Each URL's busiest second of the day, and its busiest stretch, which may wrap midnight."""
     second, hits = F.col("second"), F.col("hits")
     counts = (
-        requests.dropna(subset=["url", "time_of_day"])
+        requests.where(present("url", "time_of_day"))
         .groupBy("url", parse_time_of_day(F.col("time_of_day")).alias("second"))
         .agg(F.count("*").alias("hits"))
     )
@@ -109,7 +110,7 @@ def url_template_stats(requests: DataFrame) -> DataFrame:
 
 def _per_url(requests: DataFrame) -> DataFrame:
     """One row per URL, so that its text is taken apart once rather than once per request."""
-    by_url = requests.dropna(subset="url").groupBy("url")
+    by_url = requests.where(present("url")).groupBy("url")
     return by_url.agg(F.count("*").alias("hits"), *mean_parts("response_time"))
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, micros
+from hitmill.functions.nulls import present
 from hitmill.functions.numbers import ratio
 from hitmill.operators.joins import Lookup
 from hitmill.operators.ordered import SLICE, TIME_SLICE, look_back, slice_by_time
 from hitmill.plans.lineage import checkpoint
-from hitmill.sources.tables import once_per_request, read_requests
+from hitmill.sources.tables import read_requests
 
 VISIT_GAP = timedelta(minutes=30)
 
@@ -21,38 +22,34 @@ def ip_visits(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     A time slice no longer than the gap cannot hold two visits of a client. So visits are found
     among slices, of which even a proxy has only a few an hour, and never among single requests.
     """
-    instant = F.col("instant")
-    view = F.struct("instant", "request_id", "url")
-    per_url = checkpoint(
-        slice_by_time(_page_views(requests), instant, min(gap, TIME_SLICE))
-        .groupBy("ip", SLICE, "url")
-        .agg(F.min(view).alias("entry"), F.max(view).alias("exit"), F.count("*").alias("hits"))
-    )
+    views = slice_by_time(_page_views(requests), F.col("instant"), min(gap, TIME_SLICE))
     in_order = Window.partitionBy("ip").orderBy(SLICE)
     pause = F.col("first") - F.lag("last").over(in_order)
     numbered_slices = (
-        per_url.groupBy("ip", SLICE)
-        .agg(F.min("entry.instant").alias("first"), F.max("exit.instant").alias("last"))
+        views.groupBy("ip", SLICE)
+        .agg(F.min("instant").alias("first"), F.max("instant").alias("last"))
         .withColumn("continues", F.coalesce(pause <= micros(gap), F.lit(False)))
         .select("ip", SLICE, F.count_if(~F.col("continues")).over(in_order).alias("visit_no"))
     )
+    view = F.struct("instant", "request_id", "url")
     return (
-        per_url.join(numbered_slices, ["ip", SLICE])
+        views.distinct()
+        .join(numbered_slices, ["ip", SLICE])
         .groupBy("ip", "visit_no")
         .agg(
-            from_epoch_micros(F.min("entry")["instant"]).alias("start_at"),
-            from_epoch_micros(F.max("exit")["instant"]).alias("end_at"),
-            F.sum("hits").alias("hits"),
+            from_epoch_micros(F.min(view)["instant"]).alias("start_at"),
+            from_epoch_micros(F.max(view)["instant"]).alias("end_at"),
+            F.count("*").alias("hits"),
             F.count_distinct("url").alias("urls"),
-            F.min("entry")["url"].alias("entry_url"),
-            F.max("exit")["url"].alias("exit_url"),
+            F.min(view)["url"].alias("entry_url"),
+            F.max(view)["url"].alias("exit_url"),
         )
     )
 
 
 def url_moves(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """How often, and after how long on average, a client's next request goes to ``to_url``."""
-    views = slice_by_time(_page_views(requests), F.col("instant"))
+    views = slice_by_time(_page_views(requests).distinct(), F.col("instant"))
     pause = F.col("instant") - F.col("back_1.instant")
     return (
         look_back(views, ["ip"], ["instant", "request_id"], ["url", "instant"])
@@ -76,8 +73,10 @@ def url_transitions(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFram
 
 
 def _page_views(requests: DataFrame) -> DataFrame:
-    timed = requests.withColumn("instant", epoch_micros(F.col("logged_at")))
-    return once_per_request(timed, ["ip", "url", "instant"])
+    """The requests that can be placed in a visit, with resent copies still among them."""
+    instant = epoch_micros(F.col("logged_at")).alias("instant")
+    usable = requests.where(present("ip", "url", "logged_at"))
+    return usable.select("request_id", "ip", "url", instant)
 
 
 def query_ip_visits(spark: SparkSession, data_dir: str) -> DataFrame:

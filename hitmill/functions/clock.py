@@ -53,32 +53,35 @@ def week_start(timestamp: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def second_of_day(timestamp: Column) -> Column:
-    """Whole seconds since midnight."""
+def time_of_day(timestamp: Column) -> Column:
+    """The clock time of ``timestamp`` as ``HH:mm:ss``, with fractions cut off."""
     since_midnight = F.pmod(epoch_micros(timestamp), F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND))
-    return (since_midnight / MICROS_PER_SECOND).cast("int")
+    return format_time_of_day((since_midnight / MICROS_PER_SECOND).cast("int"))
 
 
 def format_time_of_day(second: Column) -> Column:
     """Seconds since midnight as ``HH:mm:ss``."""
-    hours, minutes, seconds = (
-        F.lpad(part.cast("int").cast("string"), 2, "0")
-        for part in (second / 3600, second % 3600 / 60, second % 60)
-    )
+    hours, minutes, seconds = map(two_digit_text, (second / 3600, second % 3600 / 60, second % 60))
     return F.concat(hours, F.lit(":"), minutes, F.lit(":"), seconds)
 
 
+def two_digit_text(number: Column) -> Column:
+    """The whole part of a number below 60, zero-padded. A lookup is far cheaper than ``lpad``."""
+    texts = F.split(F.lit(",".join(f"{n:02d}" for n in range(60))), ",")
+    return F.get(texts, number.cast("int"))
+
+
 def parse_time_of_day(text: Column) -> Column:
     """A valid ``HH:mm:ss`` as seconds since midnight."""
     return _two_digits(text, 1) * 3600 + _two_digits(text, 4) * 60 + _two_digits(text, 7)
 
 
-def utc_timestamp(day: Column, time_of_day: Column, utc_offset: Column) -> Column:
+def utc_timestamp(day: Column, clock_time: Column, utc_offset: Column) -> Column:
     """A date, a ``HH:mm:ss`` and an offset like ``+0530`` as a zone-less timestamp in UTC."""
     sign = F.when(utc_offset.startswith("-"), -1).otherwise(1)
     offset = sign * (_two_digits(utc_offset, 2) * 3600 + _two_digits(utc_offset, 4) * 60)
     midnight = F.unix_date(day).cast("long") * SECONDS_PER_DAY
-    second = midnight + parse_time_of_day(time_of_day) - offset
+    second = midnight + parse_time_of_day(clock_time) - offset
     return from_epoch_micros(second * MICROS_PER_SECOND)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.functions.nulls import present
 from hitmill.sinks.merged_table import DEFAULT_BUCKETS, Load, MergedTable, Partitioning
 
 # The id of the last request is stored so that a tie in time is settled alike across loads.
@@ -16,7 +17,7 @@ def upsert_ip_totals(
     requests: DataFrame, path: str, load: str, buckets: int = DEFAULT_BUCKETS
 ) -> None:
     """Insert or update the clients of ``requests``, unless this load was applied before."""
-    sightings = requests.dropna(subset=["ip", "logged_at"]).select(
+    sightings = requests.where(present("ip", "logged_at")).select(
         "ip",
         F.lit(1).alias("hits"),
         F.col("logged_at").alias("first_seen"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import epoch_micros, floor_micros
+from hitmill.functions.nulls import present
 from hitmill.functions.numbers import ratio
 from hitmill.functions.status import NOT_FOUND, is_server_error
 
@@ -28,7 +29,7 @@ def client_behaviour(requests: DataFrame) -> DataFrame:
     minute = floor_micros(epoch_micros(F.col("logged_at")), timedelta(minutes=1))
     # One pass counts a client's requests per URL, per hour of day and per minute.
     cells = (
-        requests.dropna(subset="ip")
+        requests.where(present("ip"))
         .select(
             "ip",
             "url",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import HOURS_PER_DAY, timestamp_literal
+from hitmill.functions.nulls import present
 from hitmill.functions.numbers import ratio
 from hitmill.operators.hours import fill_hours
 from hitmill.plans.lineage import checkpoint
@@ -77,7 +78,7 @@ def with_actual_hits(forecast: DataFrame, requests: DataFrame, day: date) -> Dat
 def _hourly_counts(requests: DataFrame) -> DataFrame:
     log_date, hour = F.col("logged_at").cast("date"), F.hour("logged_at")
     return (
-        requests.dropna(subset=["url", "logged_at"])
+        requests.where(present("url", "logged_at"))
         .groupBy("url", log_date.alias("log_date"), hour.alias("hour"))
         .agg(F.count("*").alias("hits"))
     )

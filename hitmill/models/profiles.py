@@ -1,16 +1,17 @@
 """Grouping clients by the shape of their day."""
 
-import json
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import HOURS_PER_DAY
+from hitmill.functions.nulls import present
 from hitmill.plans.lineage import checkpoint
 from hitmill.sources.tables import read_requests
 
-Profile = Sequence[float]
+Centres = dict[int, Sequence[float]]
 
 _HOURS = range(HOURS_PER_DAY)
 _ROUNDING_NOISE = 1e-12
@@ -29,32 +30,46 @@ def ip_profile_clusters(
     if not 1 <= clusters <= HOURS_PER_DAY:
         raise ValueError(f"clusters must be between 1 and {HOURS_PER_DAY}")
     clients = checkpoint(_profiles(requests))
-    mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})")
-    cluster = _busiest_part(clusters)
+    assigned = clients.withColumn("cluster", _busiest_part(clusters))
+    means = dict(assigned.groupBy("cluster").agg(_mean_profile()).collect())
     while True:
-        assigned = clients.withColumn("cluster", cluster)
-        means = dict(assigned.groupBy("cluster").agg(mean_profile).collect())
-        distances = _distances(means, clusters)
-        assigned = assigned.withColumn("distance", F.get(distances, "cluster"))
-        if len(means) < clusters:
-            outlier = assigned.select(F.max(F.struct("distance", "profile"))).first()[0]
-            if outlier is None or outlier.distance <= _ROUNDING_NOISE:
-                break
-            means[min(set(range(clusters)) - set(means))] = outlier.profile
-            distances = _distances(means, clusters)
-        else:
-            unsettled = F.col("distance") > F.array_min(distances) + _ROUNDING_NOISE
-            if assigned.select(F.avg(unsettled.cast("int"))).first()[0] <= unsettled_share:
-                break
-        cluster = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-    return assigned.select("ip", "hits", "cluster", "distance")
+        centres = _with_restart(assigned, means, clusters) if len(means) < clusters else means
+        regrouped = _regroup(_measure(assigned, centres, clusters))
+        allowed = unsettled_share * sum(group.size for group in regrouped)
+        if centres == means and sum(group.newcomers for group in regrouped) <= allowed:
+            own_distance = F.get("distances", "cluster").alias("distance")
+            return _measure(assigned, means, clusters).select("ip", "hits", "cluster", own_distance)
+        assigned = _measure(clients, centres, clusters).withColumnRenamed("nearest", "cluster")
+        means = {group.nearest: group.mean for group in regrouped}
+
+
+def _regroup(measured: DataFrame) -> list[Row]:
+    """One row per cluster, as it would be if every client went to its nearest centre."""
+    moves = F.get("distances", "cluster") > F.array_min("distances") + _ROUNDING_NOISE
+    groups = measured.groupBy("nearest").agg(
+        _mean_profile(), F.count("*").alias("size"), F.count_if(moves).alias("newcomers")
+    )
+    return groups.collect()
+
+
+def _with_restart(assigned: DataFrame, means: Centres, clusters: int) -> Centres:
+    """Centre an unused cluster on the client that fits its own worst, unless all fit exactly."""
+    fit = F.struct(F.get("distances", "cluster").alias("distance"), "profile")
+    misfit = _measure(assigned, means, clusters).select(F.max(fit)).first()[0]
+    if misfit is None or misfit.distance <= _ROUNDING_NOISE:
+        return means
+    return means | {min(set(range(clusters)) - set(means)): misfit.profile}
+
+
+def _mean_profile() -> Column:
+    return F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})").alias("mean")
 
 
 def _profiles(requests: DataFrame) -> DataFrame:
     shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in _HOURS)
     return (
-        requests.select("ip", F.hour("logged_at").alias("hour"))
-        .dropna()
+        requests.where(present("ip", "logged_at"))
+        .withColumn("hour", F.hour("logged_at"))
         .groupBy("ip")
         .agg(F.count("*").alias("hits"), F.expr(f"array({shares})").alias("profile"))
     )
@@ -70,15 +85,19 @@ def _busiest_part(parts: int) -> Column:
     return (F.array_position(hits, F.array_max(hits)) - 1).cast("int")
 
 
-def _distances(means: dict[int, Profile], clusters: int) -> Column:
-    """The squared distance of ``profile`` from each cluster's mean; null for an empty cluster."""
+def _measure(clients: DataFrame, centres: Centres, clusters: int) -> DataFrame:
+    """Add the squared ``distances`` to each centre, null if it is unused, and the ``nearest``."""
 
-    def squared_distance(mean: Column) -> Column:
-        squares = F.zip_with("profile", mean, lambda own, other: (own - other) * (own - other))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    def squared_distance(centre: Sequence[float]) -> Column:
+        values = F.expr(f"array({', '.join(f'{share!r}D' for share in centre)})")
+        squares = F.zip_with("profile", values, lambda own, other: F.pow(own - other, 2))
+        return F.aggregate(squares, F.lit(0.0), operator.add)
 
-    listed = json.dumps([means.get(cluster) for cluster in range(clusters)])
-    return F.transform(F.from_json(F.lit(listed), "array<array<double>>"), squared_distance)
+    distances = F.array(
+        *(squared_distance(centres[n]) if n in centres else F.lit(None) for n in range(clusters))
+    )
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    return clients.withColumn("distances", distances).withColumn("nearest", nearest)
 
 
 def query_ip_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import timestamp_literal
+from hitmill.functions.nulls import present
 from hitmill.models.behaviour import FEATURES, client_behaviour
 from hitmill.plans.lineage import checkpoint, new_work_path
 from hitmill.sources.tables import read_requests, read_table
@@ -19,7 +20,7 @@ def latest_labels(ip_labels: DataFrame, test_from: date) -> DataFrame:
     """Each address's latest decided ``label``, and its ``split``: ``train`` or ``test``."""
     latest = F.max(F.struct("reviewed_at", "review_id", "is_robot"))
     split = F.when(latest["reviewed_at"] < timestamp_literal(test_from), "train").otherwise("test")
-    decided = ip_labels.dropna(subset="is_robot")
+    decided = ip_labels.where(present("is_robot"))
     return decided.groupBy("ip").agg(split.alias("split"), latest["is_robot"].alias("label"))
 
 

@@ -5,7 +5,7 @@ None of them has an iteration limit: each runs until its answer is final.
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.operators.joins import SALT, HotKeys, Lookup
@@ -79,7 +79,9 @@ def page_rank(
             return scores.withColumn("score", F.col("score") / F.lit(total))
 
 
-def shortest_paths(edges: DataFrame, roots: DataFrame, min_hub_edges: int = MIN_HUB_EDGES) -> DataFrame:
+def shortest_paths(
+    edges: DataFrame, roots: DataFrame, min_hub_edges: int = MIN_HUB_EDGES
+) -> DataFrame:
     """The ``depth`` of each ``node`` that ``roots`` reach, and the least node ``via`` which.
 
     This is a breadth-first search; each step follows only the edges of the newest level.
@@ -104,22 +106,20 @@ def shortest_paths(edges: DataFrame, roots: DataFrame, min_hub_edges: int = MIN_
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of an edge with its ``component``, which is named after one member.
 
-    Every pass merges each node into the neighbour that a fresh hash puts first. That removes a
-    constant share of the nodes, so even a chain takes a logarithmic number of passes (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    Every pass merges each node into its first neighbour. Taking them in plain order collapses a
+    star at once. Every other pass orders them by a fresh hash, which removes a constant share of
+    the nodes, so even a chain takes a logarithmic number of passes (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
     edges = _both_ways(edges)
     labels = edges.select(F.col("source").alias("node")).distinct()
     labels = labels.withColumn("component", F.col("node"))
-    seed = 0
+    passes = 0
     while not edges.isEmpty():
-        seed += 1
-        source, target = (
-            F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
+        passes += 1
+        first = F.min(F.least(_precedence("source", passes), _precedence("target", passes)))
         choices = edges.groupBy(F.col("source").alias("member")).agg(
-            F.min(F.least(source, target))["node"].alias("leader"), F.count("*").alias("degree")
+            first["node"].alias("leader"), F.count("*").alias("degree")
         )
         leaders = Lookup(choices, ["member"], weight="degree")
         labels = checkpoint(_relabel(labels, "component", leaders, spread_by="node"))
@@ -128,6 +128,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _precedence(node: str, pass_no: int) -> Column:
+    draw = F.lit(0) if pass_no % 2 else F.xxhash64(F.lit(pass_no), node)
+    return F.struct(draw.alias("draw"), F.col(node).alias("node"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge between two different nodes, once in each direction."""
     forward = F.struct("source", "target")

@@ -57,11 +57,8 @@ def running_sums(
         )
     )
     so_far = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        sliced.join(carried, [*keys, SLICE])
-        .withColumns({name: F.col(name) + F.sum(value).over(so_far) for name, value in sums.items()})
-        .drop(SLICE)
-    )
+    running = {name: F.col(name) + F.sum(value).over(so_far) for name, value in sums.items()}
+    return sliced.join(carried, [*keys, SLICE]).withColumns(running).drop(SLICE)
 
 
 def look_back(

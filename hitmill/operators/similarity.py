@@ -84,7 +84,7 @@ def _candidates(sets: DataFrame, threshold: float, miss_chance: float, pack_size
     minima = (F.min(F.xxhash64("band", F.lit(row), "token")) for row in range(band_length))
     bucketed = checkpoint(
         sets.repartition(shuffle_partitions(spark), "owner", "pack")
-        .select("owner", "size", F.transform("items", lambda item: F.xxhash64(item)).alias("tokens"))
+        .withColumn("tokens", F.transform("items", lambda item: F.xxhash64(item)))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .withColumn("token", F.explode("tokens"))
         .groupBy("owner", "size", "band")

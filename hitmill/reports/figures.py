@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.functions.clock import two_digit_text
 from hitmill.reports.metrics import pooled_avg_time
 from hitmill.sources.log_files import read_logs
 from hitmill.sources.parsing import (
@@ -78,7 +79,7 @@ def read_report_tables(spark: SparkSession, path: str) -> DataFrame:
 
 def _entry(report: str) -> Column:
     entity, bucket, *measures = REPORT_FIELDS[report]
-    bucket_text = F.lpad(F.col("hour").cast("string"), 2, "0") if bucket == "hour" else F.col(bucket)
+    bucket_text = two_digit_text(F.col("hour")) if bucket == "hour" else F.col(bucket)
     response_time = F.col("response_time") if measures else F.lit(None)
     return F.struct(
         F.lit(report).alias("report"),

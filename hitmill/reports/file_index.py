@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions.labels import report_file_name
+from hitmill.functions.nulls import present
 from hitmill.operators.ordered import running_sums, slice_by_range
 from hitmill.sources.tables import read_requests
 
 
 def report_files(requests: DataFrame, key: str) -> DataFrame:
     """Each distinct value of the column ``key`` with the name of its report ``file``."""
-    return requests.select(key).dropna().distinct().withColumn("file", report_file_name(F.col(key)))
+    keys = requests.where(present(key)).select(key).distinct()
+    return keys.withColumn("file", report_file_name(F.col(key)))
 
 
 def report_file_names(requests: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class ReportFolder(Folder):
         return write_named_files(report, self, LINE_ORDER)
 
     def write_client_list(self, ips: DataFrame) -> None:
-        """Put the sorted list of ``ips`` at ``part``. An earlier list stays, under a hidden name."""
+        """Put the sorted list of ``ips`` at ``part``. An earlier one stays, but is hidden."""
         tag = uuid.uuid4().hex
         write_ip_list(ips, self.child(f".{CLIENT_LIST}.{tag}.draft"))
         if self.exists(CLIENT_LIST):

@@ -1,7 +1,6 @@
 """From log files to report folders."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -12,7 +11,7 @@ from hitmill.reports import rendering
 from hitmill.reports.figures import count_figures, figures_of
 from hitmill.reports.folders import ReportFolder, write_ip_list, write_report
 from hitmill.reports.metrics import with_clock_fields
-from hitmill.reports.reading import REPORT_FILES, read_report
+from hitmill.reports.reading import list_report_files, read_report
 from hitmill.sources.log_files import read_logs
 from hitmill.sources.parsing import COMMON_LAYOUT, Layout, extract_ip
 from hitmill.sources.tables import read_requests
@@ -133,8 +132,7 @@ def _fill(folder: ReportFolder, report: str, figures: DataFrame) -> int:
 
 def _require_no_leftovers(spark: SparkSession, folder: ReportFolder, written: int) -> None:
     """Refuse a redone report that still holds files from lines that have since left the log."""
-    present = spark.read.load(folder.path, "binaryFile", pathGlobFilter=REPORT_FILES).count()
-    if present != written:
+    if list_report_files(spark, folder).count() != written:
         raise ValueError(f"the log has changed since {folder.path} was begun; use a new folder")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.functions.nulls import present
 from hitmill.plans.lineage import checkpoint
 from hitmill.reports.figures import OVERALL_BUCKET
 from hitmill.reports.folders import ReportFolder, write_report
@@ -28,6 +29,6 @@ def merge_url_reports(spark: SparkSession, paths: Sequence[str], out_path: str)
             F.sum("hits").alias("hits"), F.count("*").cast("int").alias("folders")
         )
     )
-    write_report(render_urls(merged.dropna(subset="time_of_day")), out_path)
+    write_report(render_urls(merged.where(present("time_of_day"))), out_path)
     bucket = F.coalesce("time_of_day", F.lit(OVERALL_BUCKET))
     return merged.select("url", bucket.alias("bucket"), "hits", "folders")

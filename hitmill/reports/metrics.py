@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitmill.functions.clock import HOURS_PER_DAY, format_time_of_day, second_of_day
+from hitmill.functions.clock import HOURS_PER_DAY, time_of_day
 from hitmill.functions.labels import hour_label
+from hitmill.functions.nulls import present
 from hitmill.functions.numbers import ratio, wide_sum
 from hitmill.functions.status import REPORTED_CODES
 from hitmill.operators.hours import fill_hours
@@ -21,9 +22,8 @@ from hitmill.sources.tables import read_access_log, read_requests
 def with_clock_fields(records: DataFrame) -> DataFrame:
     """Give typed records the ``hour`` and ``time_of_day`` that parsed lines have."""
     logged_at = F.col("logged_at")
-    return records.withColumns(
-        {"hour": F.hour(logged_at), "time_of_day": format_time_of_day(second_of_day(logged_at))}
-    )
+    timed = records.where(present("logged_at"))
+    return timed.withColumns({"hour": F.hour(logged_at), "time_of_day": time_of_day(logged_at)})
 
 
 def status_hour_counts(requests: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def status_hourly(requests: DataFrame, codes: Sequence[str] = REPORTED_CODES) ->
 
 def hourly_traffic(requests: DataFrame) -> DataFrame:
     """``hits`` per observed hour, with the label under which the reports show that hour."""
-    counts = requests.dropna(subset="hour").groupBy("hour").agg(F.count("*").alias("hits"))
+    counts = requests.where(present("hour")).groupBy("hour").agg(F.count("*").alias("hits"))
     return counts.select("hour", hour_label(F.col("hour")).alias("hour_label"), "hits")
 
 

@@ -6,63 +6,44 @@ from pyspark.sql import functions as F
 from hitmill.functions.clock import HOURS_PER_DAY
 from hitmill.operators.ordered import SLICE, running_sums
 from hitmill.reports.folders import ReportFolder
-from hitmill.sources.log_files import source_file_name
+from hitmill.sinks.named_files import list_named_files, read_named_files
 
-REPORT_FILES = "*.txt"
+_SECOND_LINE = r"^\d{2}:\d{2}:\d{2}\t\d+\z"
 
-# A key may hold colons and tabs, but only a header ends in a tab.
-_HEADER = r"(?s)^(.*):([^:]*)\t\z"
-_SECOND_LINE = r"^(\d{2}:\d{2}:\d{2})\t(\d+)\z"
 
-
-def is_header(line: Column) -> Column:
-    """Whether a report line opens a block."""
-    return line.endswith("\t")
-
-
-def header_key(line: Column) -> Column:
-    """The client or URL that a header names."""
-    return F.regexp_extract(line, _HEADER, 1)
-
-
-def header_figure(line: Column) -> Column:
-    """The overall figure of a header, as text."""
-    return F.regexp_extract(line, _HEADER, 2)
+def list_report_files(spark: SparkSession, folder: ReportFolder) -> DataFrame:
+    """The name of each report ``file`` in a folder, without markers and the client list."""
+    return list_named_files(spark, folder).where(F.col("file").endswith(".txt"))
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """``file``, ``line_no`` from 0 within the file, and ``line`` of a report folder."""
     folder = ReportFolder(spark, path)
     folder.require_readable()
-    lines = _positioned(spark.read.text(folder.path, pathGlobFilter=REPORT_FILES, lineSep="\n"))
-    line_no = F.row_number().over(Window.partitionBy("file").orderBy("split", "position")) - 1
-    return lines.select("file", line_no.alias("line_no"), "line")
+    return read_named_files(list_report_files(spark, folder), folder)
 
 
 def read_ip_list(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` from 0 and ``line`` of a client list that may span several files."""
-    lines = _positioned(spark.read.text(path)).withColumn(SLICE, F.struct("file", "split"))
+    lines = spark.read.text(path).select(
+        F.struct("_metadata.file_name", "_metadata.file_block_start").alias(SLICE),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
+    )
     numbered = running_sums(lines, [], ["position"], {"place": F.lit(1)})
     return numbered.select((F.col("place") - 1).alias("line_no"), "line")
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """``key`` and ``hits`` of every header of a status, client or URL report."""
-    line = F.col("line")
-    headers = read_report(spark, path).where(is_header(line))
-    return headers.select(
-        header_key(line).alias("key"), header_figure(line).cast("long").alias("hits")
-    )
+    headers = read_report(spark, path).where(_is_header())
+    return headers.select(_label().alias("key"), _figure().cast("long").alias("hits"))
 
 
 def read_latency_report(spark: SparkSession, path: str) -> DataFrame:
     """Each line of a latency report as ``label``, a URL or an hour range, and ``avg_time``."""
-    line = F.col("line")
-    header = F.col("line_no") % (1 + HOURS_PER_DAY) == 0
-    label = F.when(header, header_key(line)).otherwise(F.substring_index(line, "\t", 1))
-    mean = F.when(header, header_figure(line)).otherwise(F.substring_index(line, "\t", -1))
     return read_report(spark, path).select(
-        "file", "line_no", label.alias("label"), mean.cast("double").alias("avg_time")
+        "file", "line_no", _label().alias("label"), _figure().cast("double").alias("avg_time")
     )
 
 
@@ -71,36 +52,34 @@ def read_url_report(spark: SparkSession, path: str) -> DataFrame:
 
     Reading fails on a malformed line and on a block whose seconds do not sum to its header.
     """
-    line = F.col("line")
-    header = F.struct(
-        F.col("line_no").alias("block"),
-        header_key(line).alias("url"),
-        header_figure(line).try_cast("long").alias("stated"),
-    )
-    so_far = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    hits = F.col("hits")
+    balance = F.sum(F.when(_is_header(), -hits).otherwise(hits))
     lines = (
-        read_report(spark, path)
-        .select(
-            "file",
-            F.last(F.when(is_header(line), header), ignorenulls=True).over(so_far).alias("header"),
-            F.when(~is_header(line), F.substring_index(line, "\t", 1)).alias("time_of_day"),
-            F.regexp_extract(line, _SECOND_LINE, 2).try_cast("long").alias("second_hits"),
-        )
-        .select("file", "header.*", "time_of_day", "second_hits")
+        _with_block_key(read_report(spark, path))
+        .withColumn("hits", _figure().try_cast("long"))
+        .withColumn("balance", balance.over(Window.partitionBy("file", "key")))
+    )
+    well_formed = hits.isNotNull() & (_is_header() | F.col("line").rlike(_SECOND_LINE))
+    complaint = F.concat(F.lit("a block is malformed or does not sum to its header in "), "file")
+    sound = F.when(well_formed & (F.col("balance") == 0), True).otherwise(F.raise_error(complaint))
+    return lines.where(sound).select(
+        F.col("key").alias("url"), F.when(~_is_header(), _label()).alias("time_of_day"), hits
     )
-    hits = F.when(F.col("time_of_day").isNull(), F.col("stated")).otherwise(F.col("second_hits"))
-    summed = F.sum("second_hits").over(Window.partitionBy("file", "block"))
-    lines = lines.withColumns({"hits": hits, "summed": summed})
-    sound = F.col("hits").isNotNull() & (F.col("summed") == F.col("stated"))
-    complaint = F.concat(F.lit("the seconds of a block do not sum to its header in "), "file")
-    checked = lines.where(F.when(sound, True).otherwise(F.raise_error(complaint)))
-    return checked.select("url", "time_of_day", "hits")
+
+
+def read_ip_hour_counts(files: DataFrame, folder: ReportFolder) -> DataFrame:
+    """``hits`` per ``ip`` and busy ``hour`` in those named ``files`` that a client report has."""
+    hour_lines = _with_block_key(read_named_files(files, folder)).where(~_is_header())
+    return hour_lines.select(
+        F.col("key").alias("ip"),
+        (F.col("line_no") % (1 + HOURS_PER_DAY) - 1).alias("hour"),
+        _figure().cast("long").alias("hits"),
+    ).where(F.col("hits") > 0)
 
 
 def describe_report(spark: SparkSession, path: str) -> DataFrame:
     """One row on a written report: its ``headers``, ``line_count`` and ``header_sum``."""
-    line = F.col("line")
-    overall = F.when(is_header(line), header_figure(line).cast("double"))
+    overall = F.when(_is_header(), _figure().cast("double"))
     return read_report(spark, path).select(
         F.count(overall).alias("headers"),
         F.count("*").alias("line_count"),
@@ -108,11 +87,24 @@ def describe_report(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _positioned(text: DataFrame) -> DataFrame:
-    """Lines with their place: the ``split`` of the file, and a ``position`` that rises in it."""
-    return text.select(
-        source_file_name().alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
+def _is_header() -> Column:
+    """Whether ``line`` opens a block. A key may hold tabs, but only a header ends in one."""
+    return F.col("line").endswith("\t")
+
+
+def _label() -> Column:
+    """The key of a header, which may hold colons, or the hour or second of any other line."""
+    key = F.regexp_extract("line", r"(?s)^(.*):", 1)
+    return F.when(_is_header(), key).otherwise(F.substring_index("line", "\t", 1))
+
+
+def _figure() -> Column:
+    """The count or mean of a line, as text."""
+    overall = F.rtrim(F.substring_index("line", ":", -1), F.lit("\t"))
+    return F.when(_is_header(), overall).otherwise(F.substring_index("line", "\t", -1))
+
+
+def _with_block_key(lines: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    latest_key = F.last(F.when(_is_header(), _label()), ignorenulls=True)
+    return lines.withColumn("key", latest_key.over(so_far))

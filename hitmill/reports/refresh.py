@@ -15,9 +15,8 @@ from hitmill.filesystem import Folder
 from hitmill.functions.labels import report_file_name
 from hitmill.reports.folders import CLIENT_LIST, ReportFolder
 from hitmill.reports.metrics import ip_hour_counts
-from hitmill.reports.reading import read_totals
+from hitmill.reports.reading import read_ip_hour_counts, read_totals
 from hitmill.reports.rendering import render_ips
-from hitmill.sinks.named_files import file_text, gather_by_file
 from hitmill.sources.parsing import COMMON_LAYOUT, Layout, extract_ip
 from hitmill.sources.tables import read_parquet
 
@@ -26,11 +25,6 @@ _PLANNED = "planned"
 _APPLIED = "applied"
 _PLAN_SCHEMA = "ip string, hour int, hits_before bigint, hits bigint"
 
-# A client's block: the header, then the hours in order, each ending in its count.
-_BLOCK = r"[^\n]*\t\n(?:[^\n]*\d\n)+"
-_BLOCK_IP = r"^([^\n]*):\d+\t\n"
-_BLOCK_HITS = r"\t\t(\d+)\n"
-
 
 def refresh_ip_report(
     lines: DataFrame, path: str, delivery: str, layout: Layout = COMMON_LAYOUT
@@ -78,7 +72,9 @@ def _plan(report: ReportFolder, journal: Folder, added: DataFrame) -> None:
     attempt = uuid.uuid4().hex
     added.persist()
     try:
-        before = _stored_counts(report, added).withColumn("hits_before", F.col("hits"))
+        files = added.select(report_file_name(F.col("ip")).alias("file"))
+        # Other clients may share these files, and their blocks must be written again as well.
+        before = read_ip_hour_counts(files, report).withColumn("hits_before", F.col("hits"))
         counts = (
             before.unionByName(added.withColumn("hits_before", F.lit(0)))
             .groupBy("ip", "hour")
@@ -107,18 +103,6 @@ def _apply(spark: SparkSession, report: ReportFolder, journal: Folder) -> None:
     journal.create_text(_APPLIED, "")
 
 
-def _stored_counts(report: ReportFolder, added: DataFrame) -> DataFrame:
-    """The hourly counts in the files of the added clients, which other clients may share."""
-    files = gather_by_file(added.select(report_file_name(F.col("ip")).alias("file"))).distinct()
-    texts = files.select(file_text(report, F.col("file")).alias("text"))
-    blocks = texts.select(F.explode(F.regexp_extract_all("text", F.lit(_BLOCK), 0)).alias("block"))
-    hourly = F.regexp_extract_all("block", F.lit(_BLOCK_HITS), 1).cast("array<bigint>")
-    return blocks.select(
-        F.regexp_extract("block", _BLOCK_IP, 1).alias("ip"),
-        F.posexplode(hourly).alias("hour", "hits"),
-    ).where(F.col("hits") > 0)
-
-
 def _planned_counts(spark: SparkSession, journal: Folder) -> DataFrame:
     return read_parquet(spark, journal.child(f"{journal.read_text(_PLANNED)}/counts"), _PLAN_SCHEMA)
 

@@ -7,17 +7,21 @@ from pyspark.sql import SparkSession
 MAX_BROADCAST_BYTES_SETTING = "spark.hitmill.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_DEFAULT_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice of ``spark-submit`` stands."""
-    builder = SparkSession.builder.appName("hitmill").config(
-        "spark.cleaner.referenceTracking.cleanCheckpoints", "true"
-    )
+    builder = SparkSession.builder.appName("hitmill")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

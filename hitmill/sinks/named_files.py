@@ -1,15 +1,14 @@
-"""Text files whose names come from the data, written and read by the executors."""
+"""Text files whose names come from the data, written and read back by the executors."""
 
 import functools
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.filesystem import Folder
 from hitmill.session import shuffle_partitions
-from hitmill.sinks.task_files import read_files, write_files
+from hitmill.sinks.task_files import list_files, read_files, write_files
 
 
 def gather_by_file(rows: DataFrame) -> DataFrame:
@@ -33,15 +32,22 @@ def write_named_files(lines: DataFrame, folder: Folder, order: Sequence[str]) ->
         .select("file", "line")
         .mapInArrow(functools.partial(write_files, folder.path), "files bigint")
     )
-    return written.select(F.sum("files")).first()[0] or 0
+    return sum(task.files for task in written.collect())
 
 
-def file_text(folder: Folder, name: Column) -> Column:
-    """The text of the small file ``name``, null if it is missing. The folder is never listed."""
-    path = folder.path
+def list_named_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The name of each ``file`` directly in ``folder``."""
+    lister = functools.partial(list_files, folder.path)
+    return spark.range(1, numPartitions=1).mapInArrow(lister, "file string")
 
-    @F.arrow_udf("string")
-    def read(names: pa.Array) -> pa.Array:
-        return read_files(path, names)
 
-    return read.asNondeterministic()(name)
+def read_named_files(names: DataFrame, folder: Folder) -> DataFrame:
+    """``file``, ``line_no`` from 0 and ``line`` of those distinct ``names`` that ``folder`` has."""
+    reader = functools.partial(read_files, folder.path)
+    return (
+        gather_by_file(names.select("file"))
+        .distinct()
+        .mapInArrow(reader, "file string, first_line_no int, lines array<string>")
+        .select("file", "first_line_no", F.posexplode("lines").alias("offset", "line"))
+        .select("file", (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line")
+    )

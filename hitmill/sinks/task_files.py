@@ -1,4 +1,4 @@
-"""File access inside Python tasks, for the one thing Spark's writers lack: exact file names."""
+"""File access inside Python tasks, for what Spark's text format lacks: names and line numbers."""
 
 import itertools
 import operator
@@ -6,6 +6,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -14,7 +15,10 @@ from pyspark import cloudpickle
 # Ship these functions with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterable[pa.RecordBatch]
+
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_READ_BYTES = 1024 * 1024
 
 
 def open_folder(path: str) -> fs.FileSystem:
@@ -28,45 +32,86 @@ def open_folder(path: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(f"{root.rstrip('/')}/{inner_path}", filesystem)
 
 
-def write_files(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def write_files(path: str, batches: Batches) -> Batches:
     """Write rows of ``file`` and ``line``, grouped by file, and yield the number of files.
 
-    A file is drafted under a hidden name and then moved into place. Readers never see half of
-    one, and a task that runs twice replaces its files with equal ones.
+    A file is drafted in a hidden folder of this task and then moved into place. Readers never
+    see half of one, and a task that runs twice replaces its files with equal ones.
     """
     folder = open_folder(path)
+    drafts = f".drafts-{uuid.uuid4().hex}"
+    folder.create_dir(drafts)
     files = 0
-    for name, chunks in itertools.groupby(_chunks(batches), key=operator.itemgetter(0)):
-        if not name or "/" in name or name.startswith("."):
-            raise ValueError(f"{name!r} is not a plain file name")
-        draft = f".{uuid.uuid4().hex}.draft"
-        with folder.open_output_stream(draft, compression=None) as stream:
-            for _, text in chunks:
-                stream.write(text)
-        folder.move(draft, name)
-        files += 1
+    try:
+        for name, chunks in itertools.groupby(_chunks(batches), key=operator.itemgetter(0)):
+            if not name or "/" in name or name.startswith("."):
+                raise ValueError(f"{name!r} is not a plain file name")
+            with folder.open_output_stream(f"{drafts}/{files}", compression=None) as stream:
+                for _, text in chunks:
+                    stream.write(text)
+            folder.move(f"{drafts}/{files}", name)
+            files += 1
+    finally:
+        folder.delete_dir(drafts)
     yield pa.record_batch({"files": [files]})
 
 
-def read_files(path: str, names: pa.Array) -> pa.Array:
-    """The whole text of each named file, or null where there is no such file."""
+def list_files(path: str, _: Batches) -> Batches:
+    """Yield the name of each ``file`` directly in the folder."""
+    entries = open_folder(path).get_file_info(fs.FileSelector(""))
+    names = [entry.base_name for entry in entries if entry.is_file]
+    yield pa.record_batch({"file": pa.array(names, pa.string())})
+
+
+def read_files(path: str, batches: Batches) -> Batches:
+    """Yield each named ``file`` that exists, in runs of ``lines`` from ``first_line_no`` on."""
     folder = open_folder(path)
+    runs, size = [], 0
+    for name in (name for batch in batches for name in batch["file"].to_pylist()):
+        line_no = 0
+        for text in _whole_lines(folder, name):
+            runs.append((name, line_no, text))
+            line_no += text.count(b"\n") + 1
+            size += len(text)
+            if size >= _READ_BYTES:
+                yield _batch_of_runs(runs)
+                runs, size = [], 0
+    if runs:
+        yield _batch_of_runs(runs)
+
+
+def _whole_lines(folder: fs.FileSystem, name: str) -> Iterator[bytes]:
+    """A file in pieces of bounded size that each stop just before a line feed."""
+    try:
+        stream = folder.open_input_stream(name, compression=None)
+    except FileNotFoundError:
+        return
+    with stream:
+        rest = b""
+        while data := stream.read(_READ_BYTES):
+            text, line_feed, rest = (rest + data).rpartition(b"\n")
+            if line_feed:
+                yield text
+        if rest:
+            yield rest
 
-    def read(name: str) -> str | None:
-        try:
-            with folder.open_input_stream(name, compression=None) as stream:
-                return stream.read().decode()
-        except FileNotFoundError:
-            return None
 
-    return pa.array([read(name) for name in names.to_pylist()], pa.string())
+def _batch_of_runs(runs: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+    names, line_nos, texts = zip(*runs)
+    return pa.record_batch(
+        {
+            "file": pa.array(names),
+            "first_line_no": pa.array(line_nos, pa.int32()),
+            "lines": pc.split_pattern(pa.array(texts).cast(pa.string()), "\n"),
+        }
+    )
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+def _chunks(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
     """The name and joined text of each run of rows that go to one file."""
     for batch in batches:
         runs = pc.run_end_encode(batch["file"])
-        offsets = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
+        offsets = np.append(0, runs.run_ends)
         lines = pa.ListArray.from_arrays(offsets, batch["line"].cast(pa.string()))
         texts = pc.binary_join_element_wise(pc.binary_join(lines, "\n"), "", "\n")
         for name, text in zip(runs.values.to_pylist(), texts):

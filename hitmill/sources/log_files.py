@@ -3,18 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LARGE_ARCHIVE_BYTES = 128 * 1024 * 1024
+
 # Spark alone would still read a hidden name that holds "=", and a session may be set to pass
 # over damaged archives, which would silently shorten every report.
 _READ_OPTIONS = {"pathGlobFilter": "[!_.]*", "ignoreCorruptFiles": "false"}
 
 
-def read_logs(spark: SparkSession, path: str) -> DataFrame:
+def read_logs(
+    spark: SparkSession, path: str, large_archive_bytes: int = LARGE_ARCHIVE_BYTES
+) -> DataFrame:
     """``file_name`` and ``line`` of every line in a file, folder or glob.
 
     Hidden files are skipped. LF, CRLF and CR end a line, a byte-order mark is dropped, and bytes
     that are not UTF-8 become U+FFFD. A missing path or a damaged archive is an error.
+
+    A gzip file can only be unpacked by one task. The lines of one above ``large_archive_bytes``
+    are therefore dealt out to all tasks, so that at least parsing them is shared.
     """
-    return _named_lines(spark.read.options(**_READ_OPTIONS).text(path))
+    text = spark.read.options(**_READ_OPTIONS).text(path)
+    is_large_archive = F.col("_metadata.file_name").endswith(".gz") & (
+        F.col("_metadata.file_size") > large_archive_bytes
+    )
+    dealt_out = _named_lines(text.where(is_large_archive)).hint("rebalance")
+    return _named_lines(text.where(~is_large_archive)).union(dealt_out)
 
 
 def watch_logs(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

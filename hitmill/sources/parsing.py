@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.functions.nulls import present
 from hitmill.sources.tables import read_access_log
 
 Layout = Mapping[str, str]
@@ -79,7 +80,7 @@ def parse_logs(
 
 def drop_unparsed(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The rows that have all of ``fields``. The root URL is empty, not missing."""
-    return requests.dropna(subset=list(fields))
+    return requests.where(present(*fields))
 
 
 def extract(lines: DataFrame, fields: Sequence[str], layout: Layout = COMMON_LAYOUT) -> DataFrame:
@@ -109,10 +110,7 @@ def extract_latency(lines: DataFrame, layout: Layout = COMMON_LAYOUT) -> DataFra
 
 def accepted_by(report: str) -> Column:
     """Whether a parsed line has every field that ``report`` needs."""
-    accepted = F.lit(True)
-    for field in REPORT_FIELDS[report]:
-        accepted &= F.col(field).isNotNull()
-    return accepted
+    return present(*REPORT_FIELDS[report])
 
 
 def fields_of(reports: Sequence[str]) -> list[str]:

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hitmill.functions.nulls import present
+
 SCHEMAS = {
     "access_log": "line_id bigint, server_name string, shipped_at timestamp_ntz, line string",
     "requests": (
@@ -52,5 +54,5 @@ def once_per_request(
     Resent copies are equal in every column, so ``distinct`` finds them, and it already merges
     those within a task before the shuffle.
     """
-    complete = requests.dropna(subset=list(required))
+    complete = requests.where(present(*required))
     return complete.select("request_id", *required, *optional).distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hitmill.functions.clock import epoch_micros
+from hitmill.functions.nulls import present
 from hitmill.functions.status import is_client_error
 from hitmill.operators.ordered import look_back, slice_by_time, top_per_group
 from hitmill.sinks.append import append_missing
@@ -53,7 +54,7 @@ def stream_failure_alerts(
         )
         open_streaks.merge(load, _latest(batch, streak))
 
-    outcomes = requests.dropna(subset=["ip", "status"]).select(
+    outcomes = requests.where(present("ip", "status")).select(
         "ip", *_ORDER, is_client_error(F.col("status")).alias("failed")
     )
     return each_batch(outcomes, progress_path, raise_alerts)

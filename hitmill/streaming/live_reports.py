@@ -65,7 +65,8 @@ def stream_url_latency(lines: DataFrame, feed_path: str, progress_path: str) ->
     """
 
     def publish(changed: DataFrame, load: Load) -> None:
-        append_missing(changed.withColumn("batch", F.lit(load.sequence)), feed_path, ["url"], "batch")
+        rows = changed.withColumn("batch", F.lit(load.sequence))
+        append_missing(rows, feed_path, ["url"], partition_by="batch")
 
     time = F.col("response_time")
     running = (

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hitmill.analytics.visits import VISIT_GAP
 from hitmill.filesystem import Folder
+from hitmill.functions.nulls import present
 from hitmill.functions.numbers import wide_sum
 from hitmill.sources.tables import read_parquet
 from hitmill.streaming.batches import (
@@ -39,7 +40,7 @@ def stream_ip_visits(
     """
     requests.sparkSession.conf.set(_MERGE_BEFORE_SHUFFLE, "true")
     sessions = (
-        on_time_events(requests.dropna(subset="ip"), max_delay)
+        on_time_events(requests.where(present("ip")), max_delay)
         .groupBy("ip", F.session_window("event_time", interval_text(gap)))
         .agg(F.count("*").alias("count"), wide_sum(F.coalesce("body_bytes", F.lit(0))).alias("sum"))
     )

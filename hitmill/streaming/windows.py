@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hitmill.functions.nulls import present
 from hitmill.functions.status import is_server_error
 from hitmill.operators.ordered import top_per_group
 from hitmill.sinks.merged_table import Load, MergedTable, Partitioning
@@ -91,7 +92,7 @@ def stream_top_urls(
         _ranking_table(changed.sparkSession, table_path, size).merge(load, challengers)
 
     running = (
-        on_time_events(requests.dropna(subset="url"), max_delay)
+        on_time_events(requests.where(present("url")), max_delay)
         .groupBy(F.window("event_time", "1 hour"), "url")
         .agg(F.count("*").alias("hits"))
     )

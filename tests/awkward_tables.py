@@ -64,7 +64,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> Path:
         (n, draw.choice("xy"), draw.choice(shipping_times), _line(draw)) for n in range(1_200)
     ]
     text = "\n".join(line for *_, line in lines if line).encode()
-    verdicts = (True, False, None)
+    labels = [(n, ip, at(days=n % 3), draw.choice([True, False, None])) for n, ip in enumerate(IPS)]
     return _write(
         folder,
         {
@@ -76,7 +76,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> Path:
                 ("_hidden=1", text),
                 ("empty.gz", b""),
             ],
-            "ip_labels": [(n, ip, at(days=n % 3), draw.choice(verdicts)) for n, ip in enumerate(IPS)],
+            "ip_labels": labels,
             "networks": [(n, cidr, draw.choice(["Net", None])) for n, cidr in enumerate(NETWORKS)],
             "routes": [(n, *route) for n, route in enumerate(ROUTES)],
         },
