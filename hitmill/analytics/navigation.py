@@ -1,15 +1,12 @@
 """The site as its visitors use it: the graph of their moves, and the pages they take together."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.analytics.visits import url_moves
 from hitmill.functions.nulls import present
 from hitmill.operators.graphs import page_rank, shortest_paths
-from hitmill.operators.joins import Lookup
-from hitmill.plans.lineage import checkpoint
-from hitmill.session import shuffle_partitions
+from hitmill.operators.itemsets import frequent_sets
 from hitmill.sources.tables import read_requests
 
 HOME_URL = "shop/home/index"
@@ -34,31 +31,14 @@ def url_click_depth(requests: DataFrame, home_url: str = HOME_URL) -> DataFrame:
 def frequent_url_sets(requests: DataFrame, min_percent: int = 2, min_baskets: int = 5) -> DataFrame:
     """The sets of two or more URLs that lie whole in enough baskets, by both minimums.
 
-    A basket is the URLs of one client on one date. Rare URLs can be in no frequent set and are
-    left out first, which bounds even a proxy's basket by the number of frequent URLs.
+    A basket is the URLs of one client on one date.
     """
-    day = F.col("logged_at").cast("date").alias("day")
-    views = requests.where(present("ip", "url", "logged_at"))
-    items = checkpoint(views.select("ip", day, "url").distinct())
-    all_baskets = items.select("ip", "day").distinct().count()
-    needed = max(min_baskets, -(-all_baskets * min_percent // 100), 1)
-    frequent_urls = items.groupBy("url").count().where(F.col("count") >= needed)
-    baskets = checkpoint(
-        Lookup(frequent_urls, ["url"], weight="count")
-        .attach(items, spread_by="ip")
-        .groupBy("ip", "day")
-        .agg(F.collect_list("url").alias("items"))
-        .where(F.size("items") >= 2)
-        .select("items")
+    memberships = requests.where(present("ip", "url", "logged_at")).select(
+        F.concat_ws(" ", F.unix_date(F.col("logged_at").cast("date")), "ip").alias("basket"),
+        F.col("url").alias("item"),
     )
-    # FP-growth takes a share and rounds the count up; half a basket less keeps that exact.
-    support = (needed - 0.5) / max(baskets.count(), needed)
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(requests.sparkSession))
-    found = miner.fit(baskets).freqItemsets
-    return found.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items"), " ").alias("urls"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
+    return frequent_sets(memberships, min_percent, min_baskets).select(
+        F.array_join("items", " ").alias("urls"), F.size("items").alias("set_size"), "baskets"
     )
 
 

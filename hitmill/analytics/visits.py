@@ -9,7 +9,7 @@ from hitmill.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_
 from hitmill.functions.nulls import present
 from hitmill.functions.numbers import ratio
 from hitmill.operators.joins import Lookup
-from hitmill.operators.ordered import SLICE, TIME_SLICE, look_back, slice_by_time
+from hitmill.operators.ordered import SLICE, TIME_SLICE, slice_by_time, with_previous
 from hitmill.plans.lineage import checkpoint
 from hitmill.sources.tables import read_requests
 
@@ -50,11 +50,11 @@ def ip_visits(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
 def url_moves(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """How often, and after how long on average, a client's next request goes to ``to_url``."""
     views = slice_by_time(_page_views(requests).distinct(), F.col("instant"))
-    pause = F.col("instant") - F.col("back_1.instant")
+    pause = F.col("instant") - F.col("previous.instant")
     return (
-        look_back(views, ["ip"], ["instant", "request_id"], ["url", "instant"])
+        with_previous(views, ["ip"], ["instant", "request_id"], ["url", "instant"])
         .where(pause <= micros(gap))
-        .groupBy(F.col("back_1.url").alias("from_url"), F.col("url").alias("to_url"))
+        .groupBy(F.col("previous.url").alias("from_url"), F.col("url").alias("to_url"))
         .agg(
             F.count("*").alias("moves"), (F.avg(pause) / MICROS_PER_SECOND).alias("avg_gap_seconds")
         )

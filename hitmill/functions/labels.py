@@ -16,6 +16,8 @@ def report_file_name(key: Column) -> Column:
 
     Different keys can share a name, as ``a/b`` and ``a-b`` do; the file then holds both.
     """
-    safe = F.regexp_replace(F.replace(key, F.lit("/"), F.lit("-")), "[^A-Za-z0-9._-]", "_")
-    visible = F.regexp_replace(F.substring(safe, 1, MAX_FILE_STEM), r"^(?=[._]|\z)", "k")
+    stem = F.replace(F.substring(key, 1, MAX_FILE_STEM), F.lit("/"), F.lit("-"))
+    # In Java, \w is ASCII only, and several times faster than spelling out its ranges.
+    safe = F.regexp_replace(stem, r"[^\w.-]", "_")
+    visible = F.regexp_replace(safe, r"^(?=[._]|\z)", "k")
     return F.concat(visible, F.lit(".txt"))

@@ -1,4 +1,4 @@
-"""Running sums, ranks and look-backs over groups that are too large for one task.
+"""Running sums, ranks and predecessors over groups that are too large for one task.
 
 A window puts a whole group into one task. These operators cut every group into slices of
 consecutive rows, named by the column ``slice``, work on the slices in parallel, and pass only a
@@ -20,7 +20,9 @@ TIME_SLICE = timedelta(minutes=10)
 
 def slice_by_time(rows: DataFrame, instant: Column, span: timedelta = TIME_SLICE) -> DataFrame:
     """Slice rows that are ordered by ``instant``, in epoch microseconds. This costs no pass."""
-    return rows.withColumn(SLICE, floor_micros(instant, span))
+    # Were the slice nullable, Spark would add a filter to one side of a join on it, and could no
+    # longer share the work before it between the sides.
+    return rows.withColumn(SLICE, F.coalesce(floor_micros(instant, span), F.lit(0)))
 
 
 def slice_by_range(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
@@ -61,35 +63,27 @@ def running_sums(
     return sliced.join(carried, [*keys, SLICE]).withColumns(running).drop(SLICE)
 
 
-def look_back(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    depth: int = 1,
+def with_previous(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``back_1`` to ``back_<depth>``: ``columns`` of the row so many places earlier.
+    """Add ``previous``: a struct of ``columns`` from the group's row before, if there is one.
 
-    Each is a struct, and null where the group has no such row. ``order`` must have no ties.
+    ``order`` must have no ties.
     """
-
-    def earlier_rows(window: WindowSpec) -> dict[str, Column]:
-        row = F.struct(*columns)
-        return {f"back_{n}": F.lag(row, n).over(window) for n in range(1, depth + 1)}
-
+    row_before = F.lag(F.struct(*columns))
     within_slice = _within_slice(keys, order)
-    looks = earlier_rows(within_slice)
     local = sliced.withColumns(
-        {**looks, "near_end": F.lead(F.lit(True), depth).over(within_slice).isNull()}
-    ).withColumn("near_start", F.col(f"back_{depth}").isNull())
-    # The predecessors of a row near the start of its slice all lie near a start or an end.
-    across_slices = (
-        local.where(F.col("near_start") | F.col("near_end"))
-        .withColumns(earlier_rows(Window.partitionBy(*keys).orderBy(*order)))
-        .where("near_start")
+        {
+            "previous": row_before.over(within_slice),
+            "is_last": F.lead(F.lit(True)).over(within_slice).isNull(),
+        }
+    ).withColumn("is_first", F.col("previous").isNull())
+    firsts = (
+        local.where(F.col("is_first") | F.col("is_last"))
+        .withColumn("previous", row_before.over(Window.partitionBy(*keys).orderBy(*order)))
+        .where("is_first")
     )
-    inner = local.where(~F.col("near_start"))
-    return inner.unionByName(across_slices).drop(SLICE, "near_start", "near_end")
+    return local.where(~F.col("is_first")).unionByName(firsts).drop(SLICE, "is_first", "is_last")
 
 
 def top_per_group(

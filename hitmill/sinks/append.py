@@ -1,32 +1,50 @@
-"""Append-only Parquet tables in which every key occurs once."""
+"""Append-only Parquet tables in which every key occurs once, however often a write is repeated."""
 
+import posixpath
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from hitmill.filesystem import Folder
-from hitmill.sources.tables import read_parquet
 
 
 def append_missing(rows: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> None:
-    """Append those ``rows`` whose key the table lacks, so that a rerun adds nothing twice.
+    """Append those ``rows`` whose key the table lacks.
 
     ``rows`` must be unique by key and is evaluated twice. A key must always come with the same
-    non-null value of ``partition_by``, a column with few values such as a date: only the
-    partitions that ``rows`` touches are searched.
+    value of ``partition_by``, a date or a plain word: only the partitions touched are searched.
     """
-    spark = rows.sparkSession
-    if Folder(spark, path).exists():
-        touched = [row[0] for row in rows.select(partition_by).distinct().collect()]
-        stored = read_parquet(spark, path, rows.schema).where(F.col(partition_by).isin(touched))
-        rows = rows.join(stored.select(*keys), list(keys), "left_anti")
-    (
-        rows.hint("rebalance", partition_by)
-        .write.mode("append")
-        # Under the default attempt id, this job would also commit a killed job's finished tasks.
-        .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    table = Folder(rows.sparkSession, path)
+    stored = set(table.names())
+    if stored:
+        touched = rows.select(F.col(partition_by).cast("string")).distinct().collect()
+        stored &= {f"{partition_by}={value}" for (value,) in touched}
+    missing = _without_stored(rows, [table.child(name) for name in stored], keys)
+    _appender(missing.hint("rebalance", partition_by)).partitionBy(partition_by).parquet(path)
+
+
+def append_batch(rows: DataFrame, path: str, keys: Sequence[str], batch_id: int) -> None:
+    """Store a stream's output for one batch as a partition of its own, or complete that one."""
+    folder = Folder(rows.sparkSession, batch_path(path, batch_id))
+    missing = _without_stored(rows, [folder.path] if folder.exists() else [], keys)
+    _appender(missing).parquet(folder.path)
+
+
+def batch_path(path: str, batch_id: int) -> str:
+    """The partition that ``append_batch`` writes."""
+    return posixpath.join(path, f"batch={batch_id}")
+
+
+def _without_stored(rows: DataFrame, folders: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    if not folders:
+        return rows
+    stored = rows.sparkSession.read.schema(rows.select(*keys).schema).parquet(*folders)
+    return rows.join(stored, list(keys), "left_anti")
+
+
+def _appender(rows: DataFrame) -> DataFrameWriter:
+    # Under the default attempt id, this job would also commit a killed job's finished tasks.
+    attempt = secrets.randbelow(2**31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)

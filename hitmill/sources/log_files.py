@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.session import shuffle_partitions
+
 LARGE_ARCHIVE_BYTES = 128 * 1024 * 1024
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Spark alone would still read a hidden name that holds "=", and a session may be set to pass
 # over damaged archives, which would silently shorten every report.
 _READ_OPTIONS = {"pathGlobFilter": "[!_.]*", "ignoreCorruptFiles": "false"}
@@ -30,7 +34,13 @@ def read_logs(
 
 
 def watch_logs(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of lines, as in ``read_logs``, of the files that appear under ``path``."""
+    """The stream of lines, as in ``read_logs``, of the files that appear under ``path``.
+
+    Spark looks up each new file in a task of its own. Unless the session already limits those
+    tasks, this limits them to the number of shuffle partitions.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, shuffle_partitions(spark))
     reader = spark.readStream.options(**_READ_OPTIONS)
     # Rotated files keep their old modification time, and Spark would pass over week-old ones.
     reader = reader.option("maxFileAge", "36500d")

@@ -1,30 +1,27 @@
 """Alerts on clients that fail again and again, as scanners and password guessers do.
 
 A per-client state function would send all of a proxy's requests through one task. Here the state
-is a table holding the last few requests of each open streak, and every batch is searched together
-with it in time slices.
+is a table of the first few requests of each open streak, and every batch is walked together with
+it in time slices.
 """
 
-import functools
-import operator
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hitmill.functions.clock import epoch_micros
 from hitmill.functions.nulls import present
 from hitmill.functions.status import is_client_error
-from hitmill.operators.ordered import look_back, slice_by_time, top_per_group
-from hitmill.sinks.append import append_missing
-from hitmill.sinks.merged_table import Load, MergedTable, Partitioning
+from hitmill.operators.ordered import running_sums, slice_by_time, top_per_group
+from hitmill.sinks.append import append_batch, batch_path
+from hitmill.sinks.merged_table import Load
 from hitmill.sources.tables import read_parquet
 from hitmill.streaming.batches import each_batch
 
 ALERTS_SCHEMA = "request_id bigint, ip string, shipped_at timestamp_ntz, first_request_id bigint"
 
-_STREAKS_SCHEMA = "ip string, shipped_at timestamp_ntz, request_id bigint, failed boolean"
 _ORDER = ("shipped_at", "request_id")
 
 
@@ -34,30 +31,32 @@ def stream_failure_alerts(
     """Append one alert whenever a client gets its ``streak``-th client error in a row.
 
     Requests must arrive ordered by ``shipped_at`` and then ``request_id``; copies count once.
-    Streaks carry across batches and never time out.
+    Streaks carry across batches and never time out. Each batch starts from the state that the
+    batch before it stored, so one that is repeated after a crash raises the same alerts.
     """
+    state_path = posixpath.join(progress_path, "open-streaks")
 
     def raise_alerts(batch: DataFrame, load: Load) -> None:
-        open_streaks = MergedTable(
-            batch.sparkSession,
-            posixpath.join(progress_path, "open-streaks"),
-            _STREAKS_SCHEMA,
-            Partitioning("ip", buckets=1),
-            functools.partial(_trailing_failures, streak=streak),
-        )
-        if open_streaks.has_applied(load):
-            return
-        alerts = _new_alerts(batch, open_streaks.read(), streak)
-        # Alerts go first: after a crash in between, the same state yields the same alerts again.
-        append_missing(
-            alerts.withColumn("batch", F.lit(load.sequence)), alerts_path, ["request_id"], "batch"
-        )
-        open_streaks.merge(load, _latest(batch, streak))
-
-    outcomes = requests.where(present("ip", "status")).select(
+        outcomes = batch.withColumn("is_new", F.lit(True))
+        if load.sequence > 0:
+            earlier = batch_path(state_path, load.sequence - 1)
+            carried = read_parquet(batch.sparkSession, earlier, batch.schema)
+            outcomes = outcomes.union(carried.withColumn("is_new", F.lit(False)))
+        starts = _streak_starts(outcomes, streak).persist()
+        try:
+            alerts = starts.where((F.col("place") == streak) & F.col("is_new")).select(
+                "request_id", "ip", "shipped_at", "first_request_id"
+            )
+            append_batch(alerts, alerts_path, ["request_id"], load.sequence)
+            still_open = starts.where("is_open").select(*batch.columns)
+            append_batch(still_open, state_path, ["request_id"], load.sequence)
+        finally:
+            starts.unpersist()
+
+    answered = requests.where(present("ip", "status")).select(
         "ip", *_ORDER, is_client_error(F.col("status")).alias("failed")
     )
-    return each_batch(outcomes, progress_path, raise_alerts)
+    return each_batch(answered, progress_path, raise_alerts)
 
 
 def read_failure_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
@@ -65,33 +64,18 @@ def read_failure_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     return read_parquet(spark, alerts_path, ALERTS_SCHEMA)
 
 
-def _new_alerts(batch: DataFrame, carried: DataFrame, streak: int) -> DataFrame:
-    requests = (
-        batch.withColumn("is_new", F.lit(True))
-        .unionByName(carried.withColumn("is_new", F.lit(False)))
-        .groupBy(*batch.columns)
-        .agg(F.every("is_new").alias("is_new"))
+def _streak_starts(outcomes: DataFrame, length: int) -> DataFrame:
+    """The first ``length`` failures of each streak, which share a count of earlier successes."""
+    once = outcomes.groupBy("ip", *_ORDER, "failed").agg(F.every("is_new").alias("is_new"))
+    new_success = F.col("is_new") & ~F.col("failed")
+    counted = running_sums(
+        slice_by_time(once, epoch_micros(F.col("shipped_at"))),
+        ["ip"],
+        _ORDER,
+        sums={"successes": new_success.cast("long")},
+        totals={"all_successes": "successes"},
     )
-    sliced = slice_by_time(requests, epoch_micros(F.col("shipped_at")))
-
-    def failed(places_back: int) -> Column:
-        return F.coalesce(f"back_{places_back}.failed", F.lit(False))
-
-    unbroken = functools.reduce(operator.and_, map(failed, range(streak)))
-    return (
-        look_back(sliced, ["ip"], _ORDER, ["request_id", "failed"], depth=streak)
-        .withColumn("back_0", F.struct("request_id", "failed"))
-        .where(F.col("is_new") & unbroken & ~failed(streak))
-        .withColumn("first_request_id", F.col(f"back_{streak - 1}.request_id"))
-        .select("request_id", "ip", "shipped_at", "first_request_id")
+    first_id = F.first("request_id").over(Window.partitionBy("ip", "successes").orderBy("place"))
+    return top_per_group(counted.where("failed"), ["ip", "successes"], _ORDER, length).withColumns(
+        {"first_request_id": first_id, "is_open": F.col("successes") == F.col("all_successes")}
     )
-
-
-def _latest(requests: DataFrame, count: int) -> DataFrame:
-    return top_per_group(requests.distinct(), ["ip"], [F.desc(name) for name in _ORDER], count)
-
-
-def _trailing_failures(requests: DataFrame, streak: int) -> DataFrame:
-    """Each client's last failures, back to its last success; a full streak of them is enough."""
-    unbroken = F.every("failed").over(Window.partitionBy("ip").orderBy("place"))
-    return _latest(requests, streak).withColumn("unbroken", unbroken).where("unbroken")

@@ -14,7 +14,7 @@ from hitmill.functions.status import REPORTED_CODES
 from hitmill.reports.folders import ReportFolder
 from hitmill.reports.metrics import ip_hour_counts, status_hour_counts, with_avg_time
 from hitmill.reports.rendering import render_status
-from hitmill.sinks.append import append_missing
+from hitmill.sinks.append import append_batch
 from hitmill.sinks.merged_table import DEFAULT_BUCKETS, Load, MergedTable, Partitioning
 from hitmill.sources.parsing import extract_ip, extract_latency, extract_status
 from hitmill.sources.tables import read_parquet
@@ -65,8 +65,7 @@ def stream_url_latency(lines: DataFrame, feed_path: str, progress_path: str) ->
     """
 
     def publish(changed: DataFrame, load: Load) -> None:
-        rows = changed.withColumn("batch", F.lit(load.sequence))
-        append_missing(rows, feed_path, ["url"], partition_by="batch")
+        append_batch(changed, feed_path, ["url"], load.sequence)
 
     time = F.col("response_time")
     running = (

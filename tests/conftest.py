@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,12 @@ from tests.helpers import session_settings
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Every example runs a Spark job, so a few large examples serve better than many small ones.
+hypothesis.settings.register_profile(
+    "spark", max_examples=6, deadline=None, derandomize=True, database=None
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:

@@ -1,12 +1,15 @@
 """Building small inputs by hand. All addresses, lines and URLs here are made up for the tests."""
 
 import contextlib
+import itertools
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -132,3 +135,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(BaseException):
+    """Stands for the death of the process, which no handler of errors gets to see."""
+
+
+@contextlib.contextmanager
+def stopping_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to die just before its ``call``-th use of a function or method."""
+    original, calls = getattr(owner, function), itertools.count(1)
+
+    def stop_or_go_on(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, function, stop_or_go_on), pytest.raises(Stopped):
+        yield
