@@ -10,6 +10,7 @@ from hitmill.functions.nulls import present
 from hitmill.functions.numbers import ratio, wide_sum
 from hitmill.functions.status import is_client_error, is_server_error
 from hitmill.operators.ordered import SLICE, TIME_SLICE, peak_of, top_per_group
+from hitmill.plans.lineage import checkpoint
 from hitmill.sources.parsing import parse_logs
 from hitmill.sources.tables import once_per_request, read_access_log, read_requests
 
@@ -47,7 +48,7 @@ def top_ips_by_day(requests: DataFrame, size: int = 10) -> DataFrame:
 
     No day is ranked in full: a leader's earlier place is the count of clients not behind it.
     """
-    counts = (
+    counts = checkpoint(
         requests.where(present("ip", "logged_at"))
         .groupBy(F.col("logged_at").cast("date").alias("log_date"), "ip")
         .agg(F.count("*").alias("hits"))

@@ -9,11 +9,11 @@ from hitmill.functions.clock import week_start
 from hitmill.functions.nulls import present
 from hitmill.functions.numbers import power_of_two_floor, ratio, wide_sum
 from hitmill.operators.joins import Lookup
-from hitmill.operators.ordered import SLICE, running_sums, slice_by_range
+from hitmill.operators.ordered import running_sums, slice_by_range, slice_by_value
 from hitmill.sources.parsing import parse_logs
 from hitmill.sources.tables import read_access_log, read_requests
 
-_SLICE_BITS = 16
+_TIMES_PER_SLICE = 2**16
 
 
 def latency_percentiles(requests: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -23,12 +23,8 @@ def latency_percentiles(requests: DataFrame, percents: Sequence[int] = (50, 90,
     at most 65,536 values, so a hot URL is never sorted whole.
     """
     time = F.col("response_time")
-    histogram = (
-        requests.where(present("url", "response_time"))
-        .groupBy("url", "response_time")
-        .count()
-        .withColumn(SLICE, F.shiftright(time, _SLICE_BITS))
-    )
+    counts = requests.where(present("url", "response_time")).groupBy("url", time).count()
+    histogram = slice_by_value(counts, time, _TIMES_PER_SLICE)
     ranked = running_sums(
         histogram, ["url"], [time], sums={"rank": F.col("count")}, totals={"hits": "rank"}
     )

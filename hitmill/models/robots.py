@@ -15,6 +15,9 @@ from hitmill.sources.tables import read_requests, read_table
 
 _UNINFORMED_SCORE = 0.5
 
+# With fewer labels a tree may draw none of them, and would then call every client a person.
+_MIN_LABELS_TO_RESAMPLE = 20
+
 
 def latest_labels(ip_labels: DataFrame, test_from: date) -> DataFrame:
     """Each address's latest decided ``label``, and its ``split``: ``train`` or ``test``."""
@@ -41,10 +44,16 @@ def robot_classifier(
     training = clients.where(F.col("split") == "train").select(
         "features", F.col("label").cast("double").alias("target")
     )
-    if training.isEmpty():
+    labels = training.count()
+    if labels == 0:
         return clients.select("ip", "split", "label", F.lit(_UNINFORMED_SCORE).alias("score"))
     forest = RandomForestRegressor(
-        labelCol="target", predictionCol="score", numTrees=40, minInstancesPerNode=2, seed=0
+        labelCol="target",
+        predictionCol="score",
+        numTrees=40,
+        minInstancesPerNode=2,
+        bootstrap=labels >= _MIN_LABELS_TO_RESAMPLE,
+        seed=0,
     )
     model = forest.fit(training)
     model.save(model_path)

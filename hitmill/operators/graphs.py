@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.operators.joins import SALT, HotKeys, Lookup
-from hitmill.plans.lineage import checkpoint
+from hitmill.plans.lineage import checkpoint, write_and_reload
 from hitmill.session import shuffle_partitions
 
 # A node with fewer edges than this is not worth the extra shuffle that salting costs per step.
@@ -138,7 +138,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     forward = F.struct("source", "target")
     backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     proper = edges.where(F.col("source") != F.col("target"))
-    return checkpoint(proper.select(F.inline(F.array(forward, backward))).distinct())
+    return write_and_reload(proper.select(F.inline(F.array(forward, backward))).distinct(), "edges")
 
 
 def _relabel(rows: DataFrame, column: str, leaders: Lookup, spread_by: str) -> DataFrame:

@@ -11,18 +11,23 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hitmill.functions.clock import floor_micros
+from hitmill.functions.clock import micros
 from hitmill.plans.lineage import checkpoint
 
 SLICE = "slice"
 TIME_SLICE = timedelta(minutes=10)
 
 
-def slice_by_time(rows: DataFrame, instant: Column, span: timedelta = TIME_SLICE) -> DataFrame:
-    """Slice rows that are ordered by ``instant``, in epoch microseconds. This costs no pass."""
+def slice_by_value(rows: DataFrame, value: Column, width: int) -> DataFrame:
+    """Slice rows that are ordered by the whole number ``value``. This costs no pass."""
     # Were the slice nullable, Spark would add a filter to one side of a join on it, and could no
     # longer share the work before it between the sides.
-    return rows.withColumn(SLICE, F.coalesce(floor_micros(instant, span), F.lit(0)))
+    return rows.withColumn(SLICE, F.coalesce(value - F.pmod(value, F.lit(width)), F.lit(0)))
+
+
+def slice_by_time(rows: DataFrame, instant: Column, span: timedelta = TIME_SLICE) -> DataFrame:
+    """Slice rows that are ordered by ``instant``, in epoch microseconds."""
+    return slice_by_value(rows, instant, micros(span))
 
 
 def slice_by_range(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:

@@ -35,3 +35,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def write_and_reload(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but Spark also learns the true size of the rows.
+
+    A checkpoint inherits the size estimate of its plan. A loop that joins a table to itself
+    multiplies that number's digits in every pass, until planning alone takes hours.
+    """
+    path = new_work_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hitmill.functions.clock import epoch_micros, from_epoch_micros, micros
-from hitmill.sinks.merged_table import Load
+from hitmill.sinks.merged_table import Load, MergedTable
 from hitmill.sources.tables import SCHEMAS
 
 MAX_DELAY = timedelta(minutes=10)
@@ -34,6 +34,17 @@ def each_batch(
     return stream.writeStream.option("checkpointLocation", progress_path).foreachBatch(run)
 
 
+def merge_updates(table: MergedTable, load: Load, changed: DataFrame) -> None:
+    """Merge the output of a stateful batch into ``table``.
+
+    A repeated batch is computed even if the table has it, or Spark would not save its state.
+    """
+    if table.has_applied(load):
+        changed.write.format("noop").mode("append").save()
+    else:
+        table.merge(load, changed)
+
+
 def to_parquet(stream: DataFrame, path: str, progress_path: str) -> DataStreamWriter:
     """A writer that appends each row to the Parquet table at ``path`` exactly once."""
     return stream.writeStream.format("parquet").options(path=path, checkpointLocation=progress_path)

@@ -20,6 +20,7 @@ from hitmill.streaming.batches import (
     from_event_time,
     interval_text,
     is_on_time,
+    merge_updates,
     on_time_events,
     to_parquet,
 )
@@ -48,7 +49,7 @@ def stream_error_windows(
 
     def upsert(changed: DataFrame, load: Load) -> None:
         rows = _with_start(changed, "window_start")
-        _windows_table(changed.sparkSession, table_path).merge(load, rows)
+        merge_updates(_windows_table(changed.sparkSession, table_path), load, rows)
 
     window = F.window("event_time", interval_text(length), interval_text(slide))
     running = (
@@ -89,7 +90,7 @@ def stream_top_urls(
 
     def rerank(changed: DataFrame, load: Load) -> None:
         challengers = _leaders(_with_start(changed, "hour_start"), size)
-        _ranking_table(changed.sparkSession, table_path, size).merge(load, challengers)
+        merge_updates(_ranking_table(changed.sparkSession, table_path, size), load, challengers)
 
     running = (
         on_time_events(requests.where(present("url")), max_delay)

@@ -105,7 +105,8 @@ def test_robots_are_recognised_among_later_labels(spark, large_sample):
 def test_a_stored_robot_model_knows_neither_addresses_nor_later_labels(
     spark, tmp_path, people_and_scanners
 ):
-    early = [(f"{kind} {n}", at(), kind == "scanner") for kind in ("person", "scanner") for n in range(6)]
+    kinds = {"person": False, "scanner": True}
+    early = [(f"{kind} {n}", at(), is_robot) for kind, is_robot in kinds.items() for n in range(6)]
     late = [("scanner 7", at(days=1), False), ("person 0", at(days=1), None)]
 
     def classify(verdicts, name):

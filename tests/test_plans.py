@@ -71,13 +71,15 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(ip\)", plan)
 
 
-@pytest.mark.parametrize(
-    "query", ["top_urls_by_hour", "top_ips_by_day", "latency_percentiles", "peak_concurrency"]
-)
+@pytest.mark.parametrize("query", ["top_urls_by_hour", "latency_percentiles", "peak_concurrency"])
 def test_branches_of_a_plan_share_one_scan(plan_of, query):
     assert plan_of(query).count("FileScan") == 1
 
 
+def test_branches_that_filter_differently_start_from_one_checkpoint(plan_of):
+    assert "FileScan" not in plan_of("top_ips_by_day")
+
+
 @pytest.mark.parametrize("query", ["top_urls_by_hour", "top_ips_by_day", "sample_lines_by_status"])
 def test_a_ranking_is_cut_down_before_its_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query))

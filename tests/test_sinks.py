@@ -12,7 +12,7 @@ from hitmill.sinks import task_files
 from hitmill.sinks.append import append_batch, append_missing
 from hitmill.sinks.merged_table import Load, MergedTable, Partitioning
 from hitmill.sinks.named_files import read_named_files, write_named_files
-from tests.helpers import file_versions, frame, report_texts, rows_of, stopping_at
+from tests.helpers import frame, report_texts, rows_of, stopping_at
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 COUNTS = "day date, hits bigint"

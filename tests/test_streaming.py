@@ -38,7 +38,8 @@ class Feed:
 
     def send_and_crash(self, rows) -> None:
         """Send a batch whose output is written, but whose completion Spark never records."""
-        with session_settings(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        no_batch_after = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        with session_settings(self._spark, no_batch_after):
             self.send(rows)
         commits = self._folder / "progress" / "commits"
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
@@ -170,8 +171,9 @@ def test_a_url_outside_the_ranking_can_still_overtake(spark, tmp_path):
 def test_a_late_row_bridges_two_visits(spark, tmp_path):
     feed = Feed(spark, tmp_path, "requests", visits.stream_ip_visits)
     feed.send(request_rows([arriving(0, 0), arriving(40, 40)]))
-    feed.send_and_crash(request_rows([arriving(30, 40), arriving(20, 40), arriving(40, 40, ip=None)]))
-    feed.send(request_rows([arriving(70.5, 71, body_bytes=None), arriving(90, 90, body_bytes=None)]))
+    left_out = [arriving(20, 40), arriving(40, 40, ip=None)]
+    feed.send_and_crash(request_rows([arriving(30, 40), *left_out]))
+    feed.send(request_rows(arriving(minute, minute, body_bytes=None) for minute in (70.5, 90)))
     assert rows_of(visits.read_ip_visits(spark, feed.out, feed.progress).drop("ip")) == [
         (at(hours=2), at(hours=2, minutes=40), 3, 300),
         (at(hours=2, minutes=70.5), at(hours=2, minutes=90), 2, 0),
