@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.addresses import cidr_address, cidr_bits, ipv4_number, leading_bits
 from hitmill.functions.nulls import present
+from hitmill.operators.joins import broadcast_if_small
 from hitmill.sources.tables import read_requests, read_table
 
+_BLOCK_COLUMNS = ("network_id", "cidr", "owner_name")
+
 
 def network_traffic(requests: DataFrame, networks: DataFrame) -> DataFrame:
     """Requests and clients per most specific block; a row of nulls takes those in no block.
@@ -15,31 +18,29 @@ def network_traffic(requests: DataFrame, networks: DataFrame) -> DataFrame:
     use, 33 at most. Of a block listed twice, the greater ``network_id`` counts.
     """
     bits = F.col("bits")
-    blocks = (
+    blocks = broadcast_if_small(
         networks.withColumn("bits", cidr_bits(F.col("cidr")))
         .withColumn("prefix", leading_bits(cidr_address(F.col("cidr")), bits))
         .where(present("prefix"))
-        .select("bits", "prefix", F.struct(bits, "network_id", "cidr", "owner_name").alias("block"))
+        .groupBy("bits", "prefix")
+        .agg(F.max(F.struct(*_BLOCK_COLUMNS)).alias("block"))
+        .select("bits", "prefix", "block.*")
     )
     lengths_in_use = blocks.select(F.collect_set(bits)).first()[0]
+    match = F.when(present("network_id"), F.struct(bits, *_BLOCK_COLUMNS))
     clients = (
         requests.where(present("ip"))
         .groupBy("ip")
         .agg(F.count("*").alias("hits"))
         .withColumn("address", ipv4_number(F.col("ip")))
-        .withColumn("bits", F.explode_outer(F.lit(sorted(lengths_in_use)).cast("array<int>")))
-        # Clients without an IPv4 address get distinct impossible prefixes, not one null key.
-        .withColumn(
-            "prefix",
-            F.coalesce(leading_bits(F.col("address"), bits), F.hash("ip").cast("long") - 2**32),
-        )
+        .withColumn("bits", F.explode_outer(F.lit(lengths_in_use).cast("array<int>")))
+        .withColumn("prefix", leading_bits(F.col("address"), bits))
         .join(blocks, ["bits", "prefix"], "left")
         .groupBy("ip", "hits")
-        .agg(F.max("block").alias("block"))
-    )
-    return clients.groupBy("block.network_id", "block.cidr", "block.owner_name").agg(
-        F.sum("hits").alias("hits"), F.count("*").alias("ips")
+        .agg(F.max(match).alias("block"))
     )
+    by_block = clients.select("block.*", "hits").groupBy(*_BLOCK_COLUMNS)
+    return by_block.agg(F.sum("hits").alias("hits"), F.count("*").alias("ips"))
 
 
 def query_network_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from hitmill.plans.lineage import checkpoint
 from hitmill.session import max_broadcast_bytes, shuffle_partitions
@@ -31,8 +31,12 @@ class HotKeys:
         self._hot = figures.where(F.col(weight) > rows_per_task).select(*keys, salts)
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Give each row one of its key's salts, chosen by the column ``spread_by``."""
-        return self._salted(rows, F.pmod(F.xxhash64(spread_by), F.col(_SALTS)))
+        """Give each row one of its key's salts, by the column ``spread_by`` and its partition.
+
+        The partition also parts exact copies, and unlike a random number is the same on a retry.
+        """
+        choice = F.xxhash64(spread_by, F.spark_partition_id())
+        return self._salted(rows, F.pmod(choice, F.col(_SALTS)))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row once for every salt of its key."""
@@ -76,9 +80,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def _total_bytes(rows: DataFrame) -> Column:
-    """Aggregate to a generous estimate of the memory that a flat table takes."""
+    """Aggregate to a generous estimate of the memory of a table of scalars and number arrays."""
     size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, StringType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _BYTES_PER_FIELD
     return F.coalesce(F.sum(size), F.lit(0))

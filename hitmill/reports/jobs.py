@@ -1,17 +1,22 @@
 """From log files to report folders."""
 
+import functools
 import logging
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import StrEnum
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitmill.plans.lineage import checkpoint, new_work_path
 from hitmill.reports import rendering
 from hitmill.reports.figures import count_figures, figures_of
 from hitmill.reports.folders import ReportFolder, write_ip_list, write_report
 from hitmill.reports.metrics import with_clock_fields
-from hitmill.reports.reading import list_report_files, read_report
+from hitmill.reports.reading import describe_report, list_report_files, read_report
 from hitmill.sources.log_files import read_logs
 from hitmill.sources.parsing import COMMON_LAYOUT, Layout, extract_ip
 from hitmill.sources.tables import read_requests
@@ -36,8 +41,9 @@ class State(StrEnum):
 
 @dataclass(frozen=True)
 class Outcome:
-    """The state in which a run left one report, and the reason if it failed."""
+    """The state in which a run left the report at ``path``, and the reason if it failed."""
 
+    path: str
     state: State
     error: Exception | None = None
 
@@ -66,16 +72,51 @@ def run_reports(
     out_paths = {"status": status_out, "ip": ip_out, "url": url_out, "latency": latency_out}
     if blank := [name for name, path in {"log": log_path, **out_paths}.items() if not path]:
         raise ValueError(f"no path was given for: {', '.join(blank)}")
+    if len({ReportFolder(spark, path).path for path in out_paths.values()}) < len(out_paths):
+        raise ValueError("each report needs a folder of its own")
     figures = count_figures(read_logs(spark, log_path), list(out_paths), layout).persist()
+
+    def attempt(report: str) -> Outcome:
+        purpose = f"{report} report of {log_path}"
+        return _attempt(figures, report, out_paths[report], purpose, resume)
+
     try:
-        return {
-            report: _attempt(figures, report, path, f"{report} report of {log_path}", resume)
-            for report, path in out_paths.items()
-        }
+        # The reports share the cached figures; side by side, the small ones fill idle cores.
+        with ThreadPoolExecutor(len(out_paths)) as pool:
+            running = {
+                report: pool.submit(inheritable_thread_target(spark)(attempt), report)
+                for report in out_paths
+            }
+            return {report: future.result() for report, future in running.items()}
     finally:
         figures.unpersist()
 
 
+def describe_run(spark: SparkSession, outcomes: Mapping[str, Outcome]) -> DataFrame:
+    """A row per ``report`` with its ``outcome`` and, unless it failed, what its files hold.
+
+    That is their ``blocks``, their ``line_count``, and the ``header_sum`` of the overall figures.
+    """
+    rows = []
+    for report, outcome in outcomes.items():
+        if outcome:
+            files = describe_report(spark, outcome.path)
+        else:
+            files = spark.sql("SELECT NULL AS headers, NULL AS line_count, NULL AS header_sum")
+        # The status report is one block, with a header for each code.
+        blocks = F.lit(1) if outcome and report == "status" else F.col("headers")
+        rows.append(
+            files.select(
+                F.lit(report).alias("report"),
+                F.lit(outcome.state.value).alias("outcome"),
+                blocks.cast("long").alias("blocks"),
+                F.col("line_count").cast("long"),
+                F.col("header_sum").cast("double"),
+            )
+        )
+    return functools.reduce(DataFrame.union, rows)
+
+
 def run_report(
     spark: SparkSession, report: str, log_path: str, out_path: str, layout: Layout = COMMON_LAYOUT
 ) -> None:
@@ -111,14 +152,14 @@ def _attempt(figures: DataFrame, report: str, path: str, purpose: str, resume: b
             folder.claim(purpose)
             _fill(folder, report, figures)
         elif folder.is_finished():
-            return Outcome(State.KEPT)
+            return Outcome(path, State.KEPT)
         else:
             _require_no_leftovers(spark, folder, written=_fill(folder, report, figures))
         folder.finish()
     except Exception as error:
         logger.error("The %s report failed: %s", report, error)
-        return Outcome(State.FAILED, error)
-    return Outcome(State.WRITTEN)
+        return Outcome(path, State.FAILED, error)
+    return Outcome(path, State.WRITTEN)
 
 
 def _fill(folder: ReportFolder, report: str, figures: DataFrame) -> int:

@@ -5,6 +5,7 @@ small file to ``_commits`` that lists the current partition folders and the load
 Until that file exists, readers and later merges see the table as it was. One writer at a time.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Callable, Iterable
@@ -103,7 +104,7 @@ class MergedTable:
             previous.loads | {load.name: load.sequence},
             previous.partitions | written,
         )
-        self._commits.create_text(f"{version:08d}.json", json.dumps(asdict(commit)))
+        self._commits.create_text(_commit_name(version), json.dumps(asdict(commit)))
         return sorted(written)
 
     def superseded_folders(self) -> list[str]:
@@ -120,6 +121,8 @@ class MergedTable:
         try:
             values = changes.select(partition.cast("string")).distinct().collect()
             touched = {row[0] for row in values}
+            if not touched:
+                return {}
             stored = self._read(previous.partitions[p] for p in touched & set(previous.partitions))
             merged = self._combine(changes.unionByName(stored)).to(self._schema)
             writer = merged.withColumn(name, partition).hint("rebalance", name).write
@@ -136,5 +139,19 @@ class MergedTable:
         return reader.parquet(*paths).select(*self._schema.names)
 
     def _latest_commit(self) -> _Commit:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return _Commit(**json.loads(self._commits.read_text(names[-1]))) if names else _Commit()
+        """Found by bisection, since a stream leaves too many commits to list for every batch."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commits.exists(_commit_name(version))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        latest = bisect.bisect_left(range(1, bound), True, key=is_missing)
+        if latest == 0:
+            return _Commit()
+        return _Commit(**json.loads(self._commits.read_text(_commit_name(latest))))
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:08d}.json"

@@ -3,7 +3,7 @@
 import contextlib
 import itertools
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -142,12 +142,14 @@ class Stopped(BaseException):
 
 
 @contextlib.contextmanager
-def stopping_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
-    """Expect the block to die just before its ``call``-th use of a function or method."""
+def stopping_at(
+    owner: object, function: str, call: int = 1, when: Callable[..., bool] = lambda *_: True
+) -> Iterator[None]:
+    """Expect the block to die just before the ``call``-th call whose arguments pass ``when``."""
     original, calls = getattr(owner, function), itertools.count(1)
 
     def stop_or_go_on(*args, **kwargs):
-        if next(calls) == call:
+        if when(*args) and next(calls) == call:
             raise Stopped
         return original(*args, **kwargs)
 

@@ -36,6 +36,10 @@ def states(outcomes):
     return [outcome.state for outcome in outcomes.values()]
 
 
+def stopping_before_the_ip_report_is_finished():
+    return stopping_at(ReportFolder, "finish", when=lambda folder: folder.path.endswith("/ip"))
+
+
 def test_keys_that_share_a_name_follow_each_other_inside_the_folder(spark, tmp_path):
     urls = ["/a/b-c", "/a-b/c", "/../escape", "/", "/a.gz"]
     log = write_log(tmp_path / "log", (log_line(url=url) for url in urls))
@@ -111,6 +115,8 @@ def test_an_existing_folder_is_refused_even_if_empty(spark, log, tmp_path, repor
 def test_bad_arguments_are_rejected_before_writing(spark, log, folders, tmp_path):
     with pytest.raises(ValueError, match="latency"):
         run_reports(spark, log, *folders[:3], "")
+    with pytest.raises(ValueError, match="of its own"):
+        run_reports(spark, log, *folders[:3], f"{folders[0]}/")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run_reports(spark, f"{log}.absent", *folders)
     assert [path.name for path in tmp_path.iterdir()] == ["log"]
@@ -143,7 +149,7 @@ def test_finished_reports_are_kept_only_on_request_and_for_the_same_log(
 
 
 def test_a_half_written_report_is_unreadable_until_redone(spark, log, folders, tmp_path):
-    with stopping_at(ReportFolder, "finish", call=2):
+    with stopping_before_the_ip_report_is_finished():
         run_reports(spark, log, *folders)
     whole = report_texts(tmp_path / "ip")
     (tmp_path / "ip" / "172.16.10.22.txt").write_text("172.16.")
@@ -151,13 +157,13 @@ def test_a_half_written_report_is_unreadable_until_redone(spark, log, folders, t
         read_report(spark, folders[1])
 
     outcomes = run_reports(spark, log, *folders, resume=True)
-    assert states(outcomes) == [State.KEPT, State.WRITTEN, State.WRITTEN, State.WRITTEN]
+    assert states(outcomes) == [State.KEPT, State.WRITTEN, State.KEPT, State.KEPT]
     assert report_texts(tmp_path / "ip") == whole
     assert read_ip_list(spark, f"{folders[1]}/part").count() == 3
 
 
 def test_a_redo_fails_if_files_of_vanished_lines_remain(spark, log, folders, tmp_path):
-    with stopping_at(ReportFolder, "finish", call=2):
+    with stopping_before_the_ip_report_is_finished():
         run_reports(spark, log, *folders)
     write_log(tmp_path / "log", SMALL_LOG[:1])
     assert "has changed" in str(run_reports(spark, log, *folders, resume=True)["ip"].error)
