@@ -85,10 +85,11 @@ def slow_requests(requests: DataFrame, factor: float = 5) -> DataFrame:
     )
     threshold = factor * F.col("avg_time")
     groups_with_outliers = (
-        timed.distinct()
+        timed.groupBy(*timed.columns)
+        .agg(F.count("*").alias("copies"))
         .groupBy("url", "hour")
         .agg(
-            F.count("*").alias("hits"),
+            F.sum("copies").alias("rows"),
             F.avg("response_time").alias("avg_time"),
             F.max("response_time").alias("max_time"),
         )
@@ -96,7 +97,7 @@ def slow_requests(requests: DataFrame, factor: float = 5) -> DataFrame:
     )
     # Copies are dropped after the filter, when few rows are left to shuffle.
     return (
-        Lookup(groups_with_outliers, ["url", "hour"], weight="hits")
+        Lookup(groups_with_outliers, ["url", "hour"], weight="rows")
         .attach(timed, spread_by="request_id")
         .where(F.col("response_time") > threshold)
         .select(*timed.columns, "avg_time")

@@ -26,17 +26,17 @@ def apply_delivery(
     return _table(lines.sparkSession, path, delivery).merge(Load(delivery), counts)
 
 
-def read_daily_status(spark: SparkSession, path: str, latest_delivery: str) -> DataFrame:
+def read_daily_status(spark: SparkSession, path: str) -> DataFrame:
     """``hits`` per day and status, what the latest delivery ``added``, and the days it rewrote."""
-    rewritten = F.col("delivery") == latest_delivery
+    table = _table(spark, path)
+    rewritten = F.col("delivery") == table.last_load()
     added = F.when(rewritten, F.col("added")).otherwise(0)
-    counts = _table(spark, path, latest_delivery).read()
-    return counts.select(
+    return table.read().select(
         "log_date", "status", "hits", added.alias("added"), rewritten.alias("day_rewritten")
     )
 
 
-def _table(spark: SparkSession, path: str, delivery: str) -> MergedTable:
+def _table(spark: SparkSession, path: str, delivery: str | None = None) -> MergedTable:
     def add_up(counts: DataFrame) -> DataFrame:
         brought = F.when(F.col("delivery") == delivery, F.col("added")).otherwise(0)
         return counts.groupBy("log_date", "status").agg(

@@ -52,6 +52,7 @@ class Partitioning:
 class _Commit:
     version: int = 0
     buckets: int | None = None
+    last_load: str | None = None
     loads: dict[str, int] = field(default_factory=dict)
     partitions: dict[str, str] = field(default_factory=dict)
 
@@ -86,6 +87,10 @@ class MergedTable:
         """Whether the table already includes ``load``."""
         return self._latest_commit().includes(load)
 
+    def last_load(self) -> str | None:
+        """The name of the load that was merged most recently."""
+        return self._latest_commit().last_load
+
     def merge(self, load: Load, changes: DataFrame) -> list[str]:
         """Fold ``changes`` into the table unless ``load`` is in it; return the partitions written.
 
@@ -101,6 +106,7 @@ class MergedTable:
         commit = _Commit(
             version,
             self._partitioning.buckets,
+            load.name,
             previous.loads | {load.name: load.sequence},
             previous.partitions | written,
         )

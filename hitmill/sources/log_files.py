@@ -9,9 +9,15 @@ LARGE_ARCHIVE_BYTES = 128 * 1024 * 1024
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# Spark alone would still read a hidden name that holds "=", and a session may be set to pass
-# over damaged archives, which would silently shorten every report.
-_READ_OPTIONS = {"pathGlobFilter": "[!_.]*", "ignoreCorruptFiles": "false"}
+_READ_OPTIONS = {
+    # Spark alone would still read a hidden name that holds "=".
+    "pathGlobFilter": "[!_.]*",
+    # Passing over a damaged archive would silently shorten every report.
+    "ignoreCorruptFiles": "false",
+    # On a mounted disk, Hadoop's search for checksum files fails on a name with a colon in it.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def read_logs(

@@ -69,7 +69,7 @@ def test_late_lines_rewrite_only_their_own_days(spark, tmp_path):
 
     assert apply_delivery(late, str(tmp_path), "late") == []
     assert file_versions(tmp_path) == after
-    assert rows_of(read_daily_status(spark, str(tmp_path), "late")) == [
+    assert rows_of(read_daily_status(spark, str(tmp_path))) == [
         (date(2001, 1, 1), "200", 1, 1, True),
         (date(2024, 1, 1), "200", 1, 0, False),
         (date(2024, 1, 5), "200", 2, 1, True),

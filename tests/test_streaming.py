@@ -101,14 +101,14 @@ def test_each_rotated_file_is_read_once_however_old(spark, tmp_path):
     logs, out, progress = (tmp_path / name for name in ("logs", "out", "progress"))
     logs.mkdir()
     text = f"{log_line()}\n\n{log_line(tail='200')}".encode()
-    arrivals = [{"a.log": text, "_b.log": text}, {"c.log.gz": gzip.compress(text), "d.log": b""}]
+    arrivals = [{"a:1": text, "_b.log": text}, {"c.log.gz": gzip.compress(text), "d.log": b""}]
     for months_old, files in enumerate(arrivals):
         for name, content in files.items():
             (logs / name).write_bytes(content)
             os.utime(logs / name, (0, at(days=-30 * months_old).timestamp()))
         writer = ingest.stream_log_folder(spark, str(logs), str(out), str(progress))
         writer.trigger(availableNow=True).start().awaitTermination()
-    assert rows_of(ingest.summarize_files(spark, str(out))) == [("a.log", 3, 1), ("c.log.gz", 3, 1)]
+    assert rows_of(ingest.summarize_files(spark, str(out))) == [("a:1", 3, 1), ("c.log.gz", 3, 1)]
 
 
 def test_a_copy_in_a_later_batch_is_dropped(spark, tmp_path):
