@@ -93,8 +93,9 @@ def _measure(clients: DataFrame, centres: Centres, clusters: int) -> DataFrame:
         squares = F.zip_with("profile", values, lambda own, other: F.pow(own - other, 2))
         return F.aggregate(squares, F.lit(0.0), operator.add)
 
+    unused = F.lit(None).cast("double")
     distances = F.array(
-        *(squared_distance(centres[n]) if n in centres else F.lit(None) for n in range(clusters))
+        *(squared_distance(centres[n]) if n in centres else unused for n in range(clusters))
     )
     nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
     return clients.withColumn("distances", distances).withColumn("nearest", nearest)

@@ -11,7 +11,7 @@ from tests.helpers import rows_of, session_settings
 
 @pytest.fixture
 def logs(tmp_path):
-    (tmp_path / "a 1:1+%.log").write_bytes(b"one\n")
+    (tmp_path / "a 1+1%.log").write_bytes(b"one\n")
     (tmp_path / "b.log.gz").write_bytes(gzip.compress(b"two\nthr") + gzip.compress(b"ee"))
     (tmp_path / "empty.log").write_bytes(b"")
     for hidden in ("_h", ".txt", "_day=1", "_metadata"):
@@ -36,11 +36,16 @@ def test_lines_of_a_file(spark, tmp_path, content, lines):
 @pytest.mark.parametrize("large_archive_bytes", [0, 10_000])
 def test_a_folder_gives_its_visible_files(spark, logs, large_archive_bytes):
     lines = read_logs(spark, str(logs), large_archive_bytes)
-    assert rows_of(lines) == [("a 1:1+%.log", "one"), ("b.log.gz", "three"), ("b.log.gz", "two")]
+    assert rows_of(lines) == [("a 1+1%.log", "one"), ("b.log.gz", "three"), ("b.log.gz", "two")]
+
+
+def test_a_folder_may_hold_names_with_colons(spark, tmp_path):
+    (tmp_path / "2024-03-10T02:30.log").write_bytes(b"one\n")
+    assert rows_of(read_logs(spark, str(tmp_path))) == [("2024-03-10T02:30.log", "one")]
 
 
 def test_a_glob_picks_files(spark, logs):
-    assert rows_of(read_logs(spark, f"{logs}/*.log")) == [("a 1:1+%.log", "one")]
+    assert rows_of(read_logs(spark, f"{logs}/*.log")) == [("a 1+1%.log", "one")]
 
 
 @pytest.mark.parametrize("name", ["absent", "*.absent"])
