@@ -1,7 +1,7 @@
 WITH numbered AS (
     SELECT
         *,
-        count(*) FILTER (NOT continues_visit) OVER (PARTITION BY ip ORDER BY logged_at, request_id) AS visit_no
+        (sum(if(continues_visit, 0, 1)) OVER (PARTITION BY ip ORDER BY logged_at, request_id))::BIGINT AS visit_no
     FROM page_views
 )
 SELECT
