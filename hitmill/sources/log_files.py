@@ -1,6 +1,6 @@
 """Log files, plain or compressed, as one row per line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.session import shuffle_partitions
@@ -55,12 +55,7 @@ def watch_logs(spark: SparkSession, path: str, files_per_batch: int | None = Non
     return _named_lines(reader.text(path))
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row was read from, free of URI escapes."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
 def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(
-        source_file_name().alias("file_name"), F.make_valid_utf8("value").alias("line")
-    )
+    # Spark gives the name with URI escapes, among which a plus sign is no space.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return text.select(file_name.alias("file_name"), F.make_valid_utf8("value").alias("line"))

@@ -7,10 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from hitmill.sources.log_files import watch_logs
 from hitmill.sources.tables import SCHEMAS
 from hitmill.streaming import alerts, ingest, live_reports, visits, windows
 from hitmill.streaming.batches import watch_table
 from tests.helpers import (
+    SMALL_LOG,
     arrow_table,
     at,
     log_line,
@@ -19,6 +21,7 @@ from tests.helpers import (
     rows_of,
     session_settings,
     shipped_rows,
+    write_log,
 )
 
 
@@ -77,6 +80,19 @@ def test_the_status_file_is_current_after_each_batch(spark, tmp_path):
     assert (len(lines), lines[0], lines[12]) == (27, "200:2\t", "9:00-10:00\t200:2 400:0 404:1 ")
 
 
+def test_a_live_report_can_follow_a_log_folder_file_by_file(spark, tmp_path):
+    logs, out = tmp_path / "logs", tmp_path / "out"
+    logs.mkdir()
+    for name in ("a.log", "b.log"):
+        write_log(logs / name, SMALL_LOG)
+    lines = watch_logs(spark, str(logs), files_per_batch=1)
+    writer = live_reports.stream_status_report(lines, str(out), str(tmp_path / "progress"))
+    stream = writer.trigger(availableNow=True).start()
+    stream.awaitTermination()
+    assert stream.lastProgress.batchId == 1
+    assert report_texts(out)["1.txt"].startswith("200:6\t\n400:2\t\n404:2\t\n")
+
+
 def test_client_counts_add_up_across_batches(spark, tmp_path):
     feed = Feed(spark, tmp_path, "access_log", live_reports.stream_ip_hour_counts)
     feed.send(shipped_rows([log_line(), log_line("::1")]))
