@@ -79,6 +79,7 @@ def ip_peak_rate(
 
     A request's rate is the number of the client's requests in the ``period`` that ends with it.
     A client is cut into time slices, each of which also sees the last period of the one before.
+    Requests are counted per instant first, so even a flood gives a slice only one row per tick.
     """
     span = max(TIME_SLICE, period)
     instant = F.col("instant")
@@ -89,21 +90,23 @@ def ip_peak_rate(
     in_order = Window.partitionBy("ip", SLICE).orderBy(instant)
 
     def count_until(offset: int) -> Column:
-        return F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, offset))
+        so_far = in_order.rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum("hits").over(so_far), F.lit(0))
 
     return (
         once_per_request(requests, ["ip", "logged_at"])
-        .select("ip", epoch_micros(F.col("logged_at")).alias("instant"))
+        .groupBy("ip", epoch_micros(F.col("logged_at")).alias("instant"))
+        .agg(F.count("*").alias("hits"))
         .withColumn(SLICE, F.explode(reached_slices))
         # Spark extends a growing frame row by row, but recounts a sliding one for every row.
         .withColumn("rate", count_until(0) - count_until(-micros(period)))
         .where(F.col(SLICE) == own_slice)
         .groupBy("ip")
         .agg(
-            F.count("*").alias("hits"),
+            F.sum("hits").alias("hits"),
             F.max("rate").alias("peak_rate"),
             from_epoch_micros(peak_of(instant, F.col("rate"))).alias("peak_at"),
-            F.count_if(F.col("rate") > limit).alias("over_limit"),
+            F.sum(F.when(F.col("rate") > limit, F.col("hits")).otherwise(0)).alias("over_limit"),
         )
     )
 
