@@ -63,3 +63,15 @@ class Folder:
 
     def _locate(self, name: str):
         return self._path_class(self.child(name))
+
+
+class ScratchFolder(Folder):
+    """A new folder under ``parent``, made here under a fresh name: the only kind that is emptied."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        super().__init__(spark, posixpath.join(parent, f"{purpose}-{uuid.uuid4().hex}"))
+        self.create()
+
+    def remove(self, name: str = "") -> None:
+        """Delete the entry ``name`` or, by default, the whole folder."""
+        self._filesystem.delete(self._locate(name), True)

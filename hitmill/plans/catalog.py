@@ -1,7 +1,7 @@
 """The named queries over the stored tables, and the SQL that states their results.
 
-A query is a function ``query_<name>(spark, data_dir)`` anywhere in the package. Where plain SQL
-can say what it returns, ``sql/<name>.sql`` beside its module does, in DuckDB's dialect.
+A query is a function ``query_<name>(spark, data_dir)``. Where plain SQL can say what it returns,
+``sql/<name>.sql`` beside its module does, in DuckDB's dialect.
 """
 
 import importlib
@@ -19,6 +19,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _PREFIX = "query_"
 _PACKAGE_DIR = Path(hitmill.__file__).parent
+_QUERY_PACKAGES = ("sources", "reports", "loads", "analytics", "models")
 
 # Relations that any SQL file may use by name, beside the stored tables.
 _SHARED_RELATIONS = {
@@ -28,11 +29,12 @@ _SHARED_RELATIONS = {
 
 
 def named_queries() -> dict[str, Query]:
-    """Every query of the package, by name."""
+    """Every query over a site's logs, by name."""
     found = {}
-    for module in pkgutil.walk_packages(hitmill.__path__, f"{hitmill.__name__}."):
-        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        found |= {name.removeprefix(_PREFIX): f for name, f in members if name.startswith(_PREFIX)}
+    for package in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE_DIR / package)], f"hitmill.{package}."):
+            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+            found |= {n.removeprefix(_PREFIX): f for n, f in members if n.startswith(_PREFIX)}
     return dict(sorted(found.items()))
 
 

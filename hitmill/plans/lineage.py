@@ -3,11 +3,18 @@
 import posixpath
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitmill.filesystem import ScratchFolder
+from hitmill.session import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, the shuffles behind it need not wait for garbage collection.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
@@ -43,6 +50,27 @@ def write_and_reload(rows: DataFrame, purpose: str) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. A loop that joins a table to itself
     multiplies that number's digits in every pass, until planning alone takes hours.
     """
-    path = new_work_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    return _stored(rows, new_work_path(rows.sparkSession, purpose))
+
+
+class WorkTables:
+    """The intermediate tables of one job, which are deleted when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = ScratchFolder(spark, shared_folder(spark), purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``write_and_reload``, for rows that nothing reads after the block."""
+        return _stored(rows, self._folder.child(uuid.uuid4().hex))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    with session_settings(rows.sparkSession, _DROP_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

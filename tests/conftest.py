@@ -8,9 +8,8 @@ import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
-from hitmill.session import MAX_BROADCAST_BYTES_SETTING, build_session
+from hitmill.session import MAX_BROADCAST_BYTES_SETTING, build_session, session_settings
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.helpers import session_settings
 
 pytest.register_assert_rewrite("tests.comparing")
 

@@ -5,8 +5,9 @@ import gzip
 import pytest
 from pyspark.errors import AnalysisException
 
+from hitmill.session import session_settings
 from hitmill.sources.log_files import read_logs
-from tests.helpers import rows_of, session_settings
+from tests.helpers import rows_of
 
 
 @pytest.fixture

@@ -16,7 +16,8 @@ from hitmill.operators.ordered import (
     top_per_group,
     with_previous,
 )
-from tests.helpers import frame, rows_of, session_settings
+from hitmill.session import session_settings
+from tests.helpers import frame, rows_of
 
 SERIES = st.dictionaries(
     st.tuples(st.sampled_from("aab"), st.integers(-30, 30)), st.integers(-5, 5), min_size=15

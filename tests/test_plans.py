@@ -11,10 +11,10 @@ from hitmill.plans.catalog import named_queries
 from hitmill.plans.lineage import CHECKPOINT_SETTING, new_work_path, shared_folder
 from hitmill.reports.figures import count_figures
 from hitmill.reports.rendering import ip_report
+from hitmill.session import session_settings
 from hitmill.sinks.named_files import gather_by_file
 from hitmill.sources.parsing import parse_logs
 from hitmill.sources.tables import read_access_log
-from tests.helpers import session_settings
 
 
 @pytest.fixture

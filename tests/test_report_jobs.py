@@ -8,6 +8,7 @@ from hitmill.reports.figures import REPORTS, read_report_tables, write_report_ta
 from hitmill.reports.folders import ReportFolder, write_report
 from hitmill.reports.jobs import State, run_ip_list, run_report, run_reports
 from hitmill.reports.reading import describe_report, read_ip_list, read_latency_report, read_report
+from hitmill.session import session_settings
 from hitmill.sources.parsing import PAIRS_LAYOUT, parse_logs
 from tests.helpers import (
     SMALL_LOG,
@@ -15,7 +16,6 @@ from tests.helpers import (
     log_line,
     report_texts,
     rows_of,
-    session_settings,
     shipped,
     stopping_at,
     write_log,

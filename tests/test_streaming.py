@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from hitmill.session import session_settings
 from hitmill.sources.log_files import watch_logs
 from hitmill.sources.tables import SCHEMAS
 from hitmill.streaming import alerts, ingest, live_reports, visits, windows
@@ -19,7 +20,6 @@ from tests.helpers import (
     report_texts,
     request_rows,
     rows_of,
-    session_settings,
     shipped_rows,
     write_log,
 )
