@@ -7,8 +7,8 @@ reaches the threshold; a class is everything that links connect. No table of pai
 2. Nodes that shared bands connect form a neighbourhood, which no link can leave.
 3. A neighbourhood's texts go to one task, which verifies just enough links to span its classes.
 4. One too large for that is cut into blocks, which meet along a tree. That unites any large group
-   of near copies at linear cost. Only texts that share enough shingles with another class to have
-   a link left are then compared block by block, so that none is lost.
+   of near copies at linear cost. The strays outside its largest class then meet every block, so
+   that no link is lost. Where they are many, those that cannot have a link are set aside first.
 """
 
 import functools
@@ -29,6 +29,8 @@ from hitmill.plans.lineage import WorkTables, write_and_reload
 # A text takes this much of a block besides its bytes, which bounds the texts in a block too.
 _TEXT_OVERHEAD = 2048
 _TREE_FANOUT = 8
+# Sending a text to this many blocks is still cheaper than counting its shingles.
+_FEW_STRAY_BLOCKS = 8
 _CEILING_SLACK = 1e-3
 _ROUNDING_SLACK = 1e-9
 
@@ -106,18 +108,22 @@ def _neighbourhoods(nodes: DataFrame, work: WorkTables) -> DataFrame:
 def _labels(members: DataFrame, likeness: Likeness, work: WorkTables) -> DataFrame:
     """For the nodes, as ``label``, that join another's class, that class as ``merged``."""
     members = members.select("*", _own_label())
-    hoods = work.store(members.groupBy("hood").agg(_blocks(F.col("size"), likeness).alias("blocks")))
+    blocks = F.ceil(F.sum("size") / likeness.block_bytes).alias("blocks")
+    hoods = work.store(members.groupBy("hood").agg(blocks))
     block = _one_of(F.col("blocks"))
     children = F.sequence(block * _TREE_FANOUT + 1, (block + 1) * _TREE_FANOUT)
     meetings = F.array_append(F.filter(children, lambda child: child < F.col("blocks")), block)
     links = work.store(_verified(members.join(hoods, "hood"), meetings, likeness))
-    large = hoods.where(F.col("blocks") > 2).select("hood")
-    labels = work.store(_merged(links))
+    large = hoods.where(F.col("blocks") > 1).select("hood")
     if large.isEmpty():
-        return labels
+        return links
+    labels = _merged(links)
     crowd = work.store(_relabelled(members.join(large, "hood", "left_semi"), labels))
-    unsettled = work.store(_able_to_link(crowd, likeness, work))
-    more_links = work.store(_links_across_classes(unsettled, likeness, work))
+    cores = work.store(_cores(crowd, likeness))
+    if not cores.where(F.col("stray_blocks") > _FEW_STRAY_BLOCKS).isEmpty():
+        crowd = work.store(_able_to_link(crowd, likeness, work))
+        cores = work.store(_cores(crowd, likeness))
+    more_links = work.store(_links_of_strays(crowd.join(cores, "hood"), likeness))
     return labels if more_links.isEmpty() else _merged(labels.union(more_links))
 
 
@@ -141,25 +147,29 @@ def _able_to_link(members: DataFrame, likeness: Likeness, work: WorkTables) -> D
     return members.join(able, "node", "left_semi")
 
 
-def _links_across_classes(members: DataFrame, likeness: Likeness, work: WorkTables) -> DataFrame:
-    """Let every two blocks of a neighbourhood meet, unless both belong to its largest class."""
-    size, strays = F.col("size"), F.col("stray_blocks")
-    hoods = (
+def _cores(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each neighbourhood of several classes its largest, and the blocks in and outside it."""
+    return (
         members.groupBy("hood", "label")
         .agg(F.sum("size").alias("size"))
         .groupBy("hood")
         .agg(
             F.max(F.struct("size", "label"))["label"].alias("core"),
-            F.ceil(F.max(size) / likeness.block_bytes).alias("core_blocks"),
-            F.ceil((F.sum(size) - F.max(size)) / likeness.block_bytes).alias("stray_blocks"),
+            F.ceil(F.max("size") / likeness.block_bytes).alias("core_blocks"),
+            F.ceil((F.sum("size") - F.max("size")) / likeness.block_bytes).alias("stray_blocks"),
         )
-        .where(strays > 0)
+        .where(F.col("stray_blocks") > 0)
     )
-    in_core, blocks = F.col("label") == F.col("core"), strays + F.col("core_blocks")
+
+
+def _links_of_strays(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Let every two blocks of a neighbourhood meet, unless both belong to its core."""
+    strays, in_core = F.col("stray_blocks"), F.col("label") == F.col("core")
+    blocks = strays + F.col("core_blocks")
     own = F.when(in_core, strays + _one_of(F.col("core_blocks"))).otherwise(_one_of(strays))
     partners = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(blocks) - 1)
     meetings = F.transform(partners, lambda to: F.least(own, to) * blocks + F.greatest(own, to))
-    return _verified(members.join(work.store(hoods), "hood"), meetings, likeness)
+    return _verified(members, meetings, likeness)
 
 
 def _verified(members: DataFrame, meetings: Column, likeness: Likeness) -> DataFrame:
@@ -186,10 +196,6 @@ def _own_label() -> Column:
     return F.col("node").alias("label")
 
 
-def _blocks(size: Column, likeness: Likeness) -> Column:
-    return F.ceil(F.sum(size) / likeness.block_bytes)
-
-
 def _one_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
