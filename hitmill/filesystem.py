@@ -5,6 +5,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Options that keep a reader or writer on a mounted disk from using Hadoop's checksum files.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Folder:
     """A folder, addressed like any path given to a Spark reader or writer."""
@@ -31,10 +37,10 @@ class Folder:
         entries = self._filesystem.listStatus(self._locate(""))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def create(self) -> None:
-        """Make the folder and its parents, unless they exist."""
-        if not self._filesystem.mkdirs(self._locate("")):
-            raise OSError(f"cannot create {self.path}")
+    def create(self, name: str = "") -> None:
+        """Make the subfolder ``name`` or, by default, the folder itself, with any missing parents."""
+        if not self._filesystem.mkdirs(self._locate(name)):
+            raise OSError(f"cannot create {self.child(name)}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -66,12 +72,12 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A new folder under ``parent``, made here under a fresh name: the only kind that is emptied."""
+    """A folder under ``parent``, made here under a fresh name: the only kind that is removed."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         super().__init__(spark, posixpath.join(parent, f"{purpose}-{uuid.uuid4().hex}"))
         self.create()
 
-    def remove(self, name: str = "") -> None:
-        """Delete the entry ``name`` or, by default, the whole folder."""
-        self._filesystem.delete(self._locate(name), True)
+    def remove(self) -> None:
+        """Delete the folder and everything in it."""
+        self._filesystem.delete(self._locate(""), True)

@@ -1,37 +1,40 @@
 """Log files, plain or compressed, as one row per line."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.session import shuffle_partitions
+from hitmill.filesystem import WITHOUT_CHECKSUM_FILES
 
 LARGE_ARCHIVE_BYTES = 128 * 1024 * 1024
-
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+ANY_AGE = timedelta(days=36_500)
 
 _READ_OPTIONS = {
+    # Otherwise Spark passes over subfolders, or, if one is named like a partition, over all else.
+    "recursiveFileLookup": "true",
     # Spark alone would still read a hidden name that holds "=".
     "pathGlobFilter": "[!_.]*",
     # Passing over a damaged archive would silently shorten every report.
     "ignoreCorruptFiles": "false",
     # On a mounted disk, Hadoop's search for checksum files fails on a name with a colon in it.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
+    **WITHOUT_CHECKSUM_FILES,
 }
 
 
 def read_logs(
     spark: SparkSession, path: str, large_archive_bytes: int = LARGE_ARCHIVE_BYTES
 ) -> DataFrame:
-    """``file_name`` and ``line`` of every line in a file, folder or glob.
+    """``file_name`` and ``line`` of every line in a file, folder or glob, subfolders included.
 
-    Hidden files are skipped. LF, CRLF and CR end a line, a byte-order mark is dropped, and bytes
-    that are not UTF-8 become U+FFFD. A missing path or a damaged archive is an error.
+    Hidden files are skipped, and so are those that Hadoop is still copying (``*._COPYING_``). LF,
+    CRLF and CR end a line, a byte-order mark is dropped, and bytes that are not UTF-8 become
+    U+FFFD. A missing path or a damaged archive is an error.
 
     A gzip file can only be unpacked by one task. The lines of one above ``large_archive_bytes``
     are therefore dealt out to all tasks, so that at least parsing them is shared.
     """
-    text = spark.read.options(**_READ_OPTIONS).text(path)
+    text = read_log_text(spark, path)
     is_large_archive = F.col("_metadata.file_name").endswith(".gz") & (
         F.col("_metadata.file_size") > large_archive_bytes
     )
@@ -39,17 +42,25 @@ def read_logs(
     return _named_lines(text.where(~is_large_archive)).union(dealt_out)
 
 
-def watch_logs(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """The files of ``read_logs`` as Spark's text source gives them: ``value`` and ``_metadata``."""
+    return spark.read.options(**_READ_OPTIONS).text(path)
+
+
+def watch_logs(
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    max_file_age: timedelta = ANY_AGE,
+) -> DataFrame:
     """The stream of lines, as in ``read_logs``, of the files that appear under ``path``.
 
-    Spark looks up each new file in a task of its own. Unless the session already limits those
-    tasks, this limits them to the number of shuffle partitions.
+    Rotated files keep their old modification time, so by default none is too old, and Spark
+    remembers every name. ``max_file_age`` bounds that memory: files so much older than the newest
+    are forgotten, and passed over if they come late.
     """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, shuffle_partitions(spark))
     reader = spark.readStream.options(**_READ_OPTIONS)
-    # Rotated files keep their old modification time, and Spark would pass over week-old ones.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.option("maxFileAge", f"{max_file_age.total_seconds():.0f}s")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _named_lines(reader.text(path))

@@ -7,14 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hitmill.sources.tables import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     """The result of ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(str(data_dir / f"{name}.parquet")).create_view(name)
+        for table in data_dir.glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

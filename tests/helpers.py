@@ -9,6 +9,7 @@ from pathlib import Path
 from unittest import mock
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -121,6 +122,11 @@ def file_versions(folder: Path) -> dict[Path, tuple[int, int]]:
     return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in files}
 
 
+def stored_rows(folder: Path) -> int:
+    """The rows of all Parquet files under ``folder``, whether or not a table still uses them."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
 class Stopped(BaseException):
     """Stands for the death of the process, which no handler of errors gets to see."""
 

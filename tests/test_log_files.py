@@ -5,9 +5,12 @@ import gzip
 import pytest
 from pyspark.errors import AnalysisException
 
+from hitmill.reports.figures import REPORTS
+from hitmill.reports.jobs import run_reports
 from hitmill.session import session_settings
 from hitmill.sources.log_files import read_logs
-from tests.helpers import rows_of
+from hitmill.streaming.ingest import stream_log_folder, summarize_files
+from tests.helpers import log_line, report_texts, rows_of, write_log
 
 
 @pytest.fixture
@@ -40,6 +43,25 @@ def test_a_folder_gives_its_visible_files(spark, logs, large_archive_bytes):
     assert rows_of(lines) == [("a 1+1%.log", "one"), ("b.log.gz", "three"), ("b.log.gz", "two")]
 
 
+@pytest.mark.parametrize(
+    "visible", [("top.log", "day=1/a.log"), ("top.log", "old/a.log"), ("2024/03/a.log",)]
+)
+def test_files_in_and_beside_subfolders_are_all_read(spark, tmp_path, visible):
+    logs, table = tmp_path / "logs", str(tmp_path / "table")
+    for name in (*visible, "_drafts/hidden.log"):
+        (logs / name).parent.mkdir(parents=True, exist_ok=True)
+        write_log(logs / name, [log_line()])
+    names = sorted((logs / name).name for name in visible)
+    assert rows_of(read_logs(spark, str(logs))) == [(name, log_line()) for name in names]
+
+    writer = stream_log_folder(spark, str(logs), table, str(tmp_path / "progress"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert rows_of(summarize_files(spark, table)) == [(name, 1, 1) for name in names]
+
+    run_reports(spark, str(logs), *(str(tmp_path / report) for report in REPORTS))
+    assert report_texts(tmp_path / "status")["1.txt"].startswith(f"200:{len(names)}\t")
+
+
 def test_a_folder_may_hold_names_with_colons(spark, tmp_path):
     (tmp_path / "2024-03-10T02:30.log").write_bytes(b"one\n")
     assert rows_of(read_logs(spark, str(tmp_path))) == [("2024-03-10T02:30.log", "one")]
