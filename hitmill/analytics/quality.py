@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.nulls import present
 from hitmill.functions.numbers import ratio
+from hitmill.operators.joins import broadcast_if_small
 from hitmill.operators.ordered import top_per_group
 from hitmill.sources.parsing import REPORT_FIELDS, accepted_by, fields_of, parse_logs
 from hitmill.sources.tables import read_access_log
@@ -19,8 +20,6 @@ LOOSE_PATTERNS = {
     "latency": (r":(\d{2}).*?/(.*?) .*?\d{3} \d+ (\d+)", ("hour", "url", "response_time")),
 }
 
-MAX_SAMPLE_SIZE = 1_000
-
 _NUMERIC_FIELDS = ("hour", "response_time")
 
 
@@ -72,20 +71,23 @@ def sample_lines_by_status(lines: DataFrame, size: int = 100, seed: int = 0) ->
     The draw follows a hash of ``line_id`` and ``seed``, so a rerun picks the same lines however
     the input is ordered. It is made on ids alone; only the drawn lines' text is fetched.
     """
-    if not 1 <= size <= MAX_SAMPLE_SIZE:
-        raise ValueError(f"size must be between 1 and {MAX_SAMPLE_SIZE}")
+    fetched = lines.join(broadcast_if_small(draw_line_ids(lines, size, seed)), "line_id")
+    return fetched.select("line_id", "status", "line", "weight").distinct()
+
+
+def draw_line_ids(lines: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``line_id``, ``status`` and ``weight`` of the lines in ``sample_lines_by_status``."""
+    if size < 1:
+        raise ValueError("size must be at least 1")
     with_status = parse_logs(lines, ["status"]).where(present("line_id", "status"))
     ids = with_status.select("status", "line_id").distinct()
     population = ids.groupBy("status").agg(F.count("*").alias("population"))
     weight = ratio(F.col("population"), F.least("population", F.lit(size)))
-    drawn = (
+    return (
         top_per_group(ids, ["status"], [F.xxhash64(F.lit(seed), "line_id"), "line_id"], size)
         .join(population, "status")
         .select("line_id", "status", weight.alias("weight"))
     )
-    # A status has three digits, so at most 1,000 times ``size`` ids are drawn.
-    fetched = lines.join(F.broadcast(drawn), "line_id")
-    return fetched.select("line_id", "status", "line", "weight").distinct()
 
 
 def _loose_groups(pattern: str, groups: int) -> Column:

@@ -17,18 +17,22 @@ HALF_LIFE_DAYS = 10
 # The weighted requests at which a URL's own habits count as much as the whole site's.
 _OWN_HOURS_EVIDENCE = 200
 _OWN_WEEK_EVIDENCE = 100
+# The share of the history at which like days count as much as assuming that all days are alike.
+_ALIKE_DAYS_EVIDENCE = 0.01
 
 # Keeps the weight of a far-off date above zero.
 _MAX_HALVINGS = 100
 _SATURDAY = 5
 
 
-def url_hourly_forecast(requests: DataFrame, day: date) -> DataFrame:
+def url_hourly_forecast(requests: DataFrame, day: date, trim_crowds: bool = False) -> DataFrame:
     """The ``forecast`` for each hour of ``day`` and each URL requested before it.
 
     It is the product of the URL's recent daily level, a weekend or workday factor, and the hour's
-    share of the day. For the last two a quiet URL borrows from the whole site. One-off crowds are
-    trimmed from the history first, since they will not recur.
+    share of the day. For the last two a quiet URL borrows from the whole site.
+
+    Every earlier request counts. With ``trim_crowds``, a count is first held to ``1.5 * usual +
+    3 * sqrt(usual) + 2``, where ``usual`` is that URL's mean in that hour of the other days.
     """
     counts = checkpoint(_hourly_counts(requests.where(F.col("logged_at") < timestamp_literal(day))))
     age = F.datediff(F.lit(day), "log_date")
@@ -40,7 +44,7 @@ def url_hourly_forecast(requests: DataFrame, day: date) -> DataFrame:
         F.count("*"), F.sum(weight), F.sum(alike_weight)
     ).first()
 
-    hits = _trimmed_hits(days)
+    hits = _trimmed_hits(days) if trim_crowds else F.col("hits")
     hourly = checkpoint(
         counts.withColumn("hits", hits)
         .groupBy("url", "hour")
@@ -57,11 +61,10 @@ def url_hourly_forecast(requests: DataFrame, day: date) -> DataFrame:
 
     url_hits = F.col("url_hits")
     hour_share = _shrunk(F.col("hour_hits"), F.get(site_hour_share, "hour"), _OWN_HOURS_EVIDENCE)
-    if days and alike_days > all_days / 100:
-        alike_share = _shrunk(F.col("url_alike_hits"), site_alike_share, _OWN_WEEK_EVIDENCE)
-        day_hits = url_hits * alike_share / alike_days
-    else:
-        day_hits = ratio(url_hits, F.lit(all_days))
+    alike_share = _shrunk(F.col("url_alike_hits"), site_alike_share, _OWN_WEEK_EVIDENCE)
+    even_share = ratio(F.lit(alike_days), F.lit(all_days))
+    day_factor = (alike_share + _ALIKE_DAYS_EVIDENCE) / (even_share + _ALIKE_DAYS_EVIDENCE)
+    day_hits = ratio(url_hits, F.lit(all_days)) * day_factor
     totals = {"url_hits": F.sum("hour_hits"), "url_alike_hits": F.sum("alike_hits")}
     return fill_hours(hourly, ["url"], {"hour_hits": 0.0}, totals).select(
         "url", "hour", (day_hits * hour_share).alias("forecast")
@@ -87,9 +90,7 @@ def _hourly_counts(requests: DataFrame) -> DataFrame:
 def _trimmed_hits(days: int) -> Column:
     """An hour's hits, held to what the same hour on the other days makes plausible."""
     hits = F.col("hits")
-    if days < 2:
-        return hits
-    usual = (F.sum(hits).over(Window.partitionBy("url", "hour")) - hits) / (days - 1)
+    usual = ratio(F.sum(hits).over(Window.partitionBy("url", "hour")) - hits, F.lit(days - 1))
     return F.least(hits, 1.5 * usual + 3 * F.sqrt(usual) + 2)
 
 

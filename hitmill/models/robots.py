@@ -15,9 +15,6 @@ from hitmill.sources.tables import read_requests, read_table
 
 _UNINFORMED_SCORE = 0.5
 
-# With fewer labels a tree may draw none of them, and would then call every client a person.
-_MIN_LABELS_TO_RESAMPLE = 20
-
 
 def latest_labels(ip_labels: DataFrame, test_from: date) -> DataFrame:
     """Each address's latest decided ``label``, and its ``split``: ``train`` or ``test``."""
@@ -34,7 +31,7 @@ def robot_classifier(
 
     ``score`` is the chance that the client is a robot; later labels are returned beside it, for
     judging the model. The forest regresses on labels of 0 and 1, which gives that chance and
-    works even if only one class is seen. Without any label, no model is stored and all score 0.5.
+    works even if only one class is seen. Without any label, the stored model gives everyone 0.5.
     """
     clients = checkpoint(
         _feature_vectors(requests)
@@ -44,15 +41,19 @@ def robot_classifier(
     training = clients.where(F.col("split") == "train").select(
         "features", F.col("label").cast("double").alias("target")
     )
-    labels = training.count()
-    if labels == 0:
-        return clients.select("ip", "split", "label", F.lit(_UNINFORMED_SCORE).alias("score"))
+    if training.isEmpty():
+        nobody = array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES))).alias("features")
+        training = requests.sparkSession.range(1).select(
+            nobody, F.lit(_UNINFORMED_SCORE).alias("target")
+        )
+    # The trees differ in the features that they may split on. Each sees every label, however few.
     forest = RandomForestRegressor(
         labelCol="target",
         predictionCol="score",
         numTrees=40,
         minInstancesPerNode=2,
-        bootstrap=labels >= _MIN_LABELS_TO_RESAMPLE,
+        featureSubsetStrategy="sqrt",
+        bootstrap=False,
         seed=0,
     )
     model = forest.fit(training)

@@ -1,13 +1,11 @@
 """Finding the pairs of sets that nearly coincide, without comparing all pairs.
 
-Equal sets are folded into one first. MinHash bands then propose pairs of the others, and each
-proposal is checked against the sets themselves. So a reported pair is always right, and a pair
-just at the threshold is missed with a small chance that the caller chooses.
+Equal sets are folded into one first. Two of the others can only be alike if they share one of their
+rarest items (Chaudhuri, Ganti and Kaushik, 2006), and if their sizes and bitmaps are close. The
+pairs that pass are checked against the sets themselves, so the result is exact.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.operators.joins import Lookup
@@ -16,26 +14,19 @@ from hitmill.session import shuffle_partitions
 
 PACK_SIZE = 1_000
 
-# The similarity of unrelated sets. Bands are made just long enough that a set meets about one
-# such set in each.
-_BACKGROUND_SIMILARITY = 0.2
-_MIN_BAND_LENGTH = 4
+_ROUNDING_SLACK = 1e-6
 
 
 def similar_sets(
-    members: DataFrame,
-    threshold: float,
-    min_size: int = 1,
-    miss_chance: float = 0.005,
-    pack_size: int = PACK_SIZE,
+    members: DataFrame, threshold: float, min_size: int = 1, pack_size: int = PACK_SIZE
 ) -> DataFrame:
     """The pairs of sets whose Jaccard ``similarity`` is at least ``threshold``.
 
     ``members`` has a row for each ``owner`` and ``item``, both strings, repeats allowed. The
     result has ``owner_a`` before ``owner_b``, and the number of items that they have in ``common``.
     """
-    if not (0 < threshold < 1 and 0 < miss_chance < 1):
-        raise ValueError("threshold and miss_chance must lie strictly between 0 and 1")
+    if not 0 < threshold < 1:
+        raise ValueError("threshold must lie strictly between 0 and 1")
     packs = checkpoint(_pack(checkpoint(members.distinct()), "owner", "item", pack_size))
     pack_digest = F.sha2(F.to_json(F.sort_array("items")), 256)
     sets = checkpoint(
@@ -51,7 +42,7 @@ def similar_sets(
         .agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
         .join(packs, "owner")
     )
-    candidates = _candidates(originals, threshold, miss_chance, pack_size)
+    candidates = _candidates(originals, threshold, pack_size)
     near = _overlaps(candidates, originals).where(F.col("similarity") >= threshold)
     shared = originals.where(F.col("owners") > 1).select("digest", "size").distinct()
     equal = shared.select("digest", "digest", "size", F.lit(1.0))
@@ -75,31 +66,43 @@ def _pack_count(items: Column, size: int) -> Column:
     return F.pow(F.lit(2), F.greatest(F.ceil(F.log2(items / size)), F.lit(0))).cast("long")
 
 
-def _candidates(sets: DataFrame, threshold: float, miss_chance: float, pack_size: int) -> DataFrame:
-    """The pairs of owners whose sets agree on a whole MinHash band and are close enough in size."""
-    spark = sets.sparkSession
-    needed_length = math.log(max(sets.count(), 1)) / -math.log(_BACKGROUND_SIMILARITY)
-    band_length = max(_MIN_BAND_LENGTH, math.ceil(needed_length))
-    bands = math.ceil(math.log(miss_chance) / math.log1p(-(threshold**band_length)))
-    minima = (F.min(F.xxhash64("band", F.lit(row), "token")) for row in range(band_length))
-    bucketed = checkpoint(
-        sets.repartition(shuffle_partitions(spark), "owner", "pack")
-        .withColumn("tokens", F.transform("items", lambda item: F.xxhash64(item)))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .withColumn("token", F.explode("tokens"))
-        .groupBy("owner", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", F.struct("size", "owner").alias("set"))
+def _rarest_items(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each ``set`` once per ``bucket``: one of so many rare items that any like set has one."""
+    entries = sets.select("owner", "size", F.explode("items").alias("item"))
+    entries = entries.select("owner", "size", F.xxhash64("item").alias("bucket"))
+    holders = entries.groupBy("bucket").agg(F.count("*").alias("holders"))
+    counted = checkpoint(Lookup(holders, ["bucket"], "holders").attach(entries, spread_by="owner"))
+    # Equally rare items are taken or left together, so that no task sorts the items of a huge set.
+    whole_set, size = Window.partitionBy("owner"), F.col("size")
+    rarer = F.sum("items").over(whole_set.orderBy("holders")) - F.col("items")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bucket", 64).cast("int"))
+    levels = (
+        counted.groupBy("owner", "size", "holders")
+        .agg(F.count("*").alias("items"), F.bit_xor(bit).alias("bits"))
+        .withColumns({"rarer": rarer, "bits": F.bit_xor("bits").over(whole_set)})
+        .where(F.col("rarer") <= (1 - threshold) * size + _ROUNDING_SLACK)
+        .where(F.col("holders") > 1)
     )
-    buckets = _pack(bucketed, "bucket", "set", pack_size)
+    rarest = Lookup(levels, ["owner", "size", "holders"], "items").attach(counted, "bucket")
+    return checkpoint(rarest.select("bucket", F.struct("size", "owner", "bits").alias("set")))
+
+
+def _candidates(sets: DataFrame, threshold: float, pack_size: int) -> DataFrame:
+    """The pairs of owners whose sets share a rare item, and differ little in size and bitmap."""
+    spark = sets.sparkSession
+    buckets = _pack(_rarest_items(sets, threshold), "bucket", "set", pack_size)
     crowded = checkpoint(buckets.where((F.col("packs") > 1) | (F.size("items") > 1)))
     smaller, larger = F.col("smaller"), F.col("larger")
+    # Every item flips one bit, so two sets differ in at least as many items as bits.
+    differing = F.bit_count(smaller["bits"].bitwiseXOR(larger["bits"]))
+    allowed = (1 - threshold) / (1 + threshold) * (smaller["size"] + larger["size"])
     return (
         _suffixed(crowded, "_a", "bucket")
         .join(_suffixed(crowded, "_b", "bucket"), "bucket")
         .repartition(shuffle_partitions(spark), "bucket", "pack_a", "pack_b")
         .withColumn("smaller", F.explode("items_a"))
         .withColumn("larger", F.explode("items_b"))
+        .where(differing <= allowed + _ROUNDING_SLACK)
         .where((smaller < larger) & (smaller["size"] / larger["size"] >= threshold))
         .select(
             smaller["owner"].alias("owner_a"),

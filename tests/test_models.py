@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitmill.models import forecast, line_templates, outliers, profiles, response_times, robots
-from hitmill.sources.tables import SCHEMAS
+from hitmill.sources.parsing import REPORT_FIELDS, accepted_by, parse_logs
+from hitmill.sources.tables import SCHEMAS, read_access_log
 from tests.comparing import run_sql
 from tests.helpers import at, frame, log_line, records, rows_of, shipped
 
@@ -53,12 +54,12 @@ def test_the_forecast_beats_a_flat_one(spark, large_sample):
     assert errors["forecast"] < errors["flat"]
 
 
-def test_the_forecast_ignores_its_own_day_and_a_single_crowd(spark):
+def test_the_forecast_ignores_its_own_day_and_on_request_a_single_crowd(spark):
     history = [{"logged_at": at(days=-day, hours=9)} for day in range(1, 22)] * 10
     crowd = [{"logged_at": at(days=-1, hours=15)}] * 500
     that_day = [{"logged_at": at(hours=3), "url": url} for url in ("a", "a", "new", None)]
     requests, day = records(spark, history + crowd + that_day), at().date()
-    predicted = forecast.url_hourly_forecast(requests, day)
+    predicted = forecast.url_hourly_forecast(requests, day, trim_crowds=True)
     result = rows_of(forecast.with_actual_hits(predicted, requests, day))
     assert len(result) == 24
     assert result[3] == ("a", 3, 0.0, 2)
@@ -66,6 +67,13 @@ def test_the_forecast_ignores_its_own_day_and_a_single_crowd(spark):
     assert result[15] == ("a", 15, pytest.approx(0, abs=1), 0)
 
 
+@pytest.mark.parametrize("days", [1, 2, 9])
+def test_the_forecast_counts_every_request_however_short_the_history(spark, days):
+    crowds = [{"logged_at": at(days=-2 - day, hours=day)} for day in range(days)] * 300
+    predicted = forecast.url_hourly_forecast(records(spark, crowds), at().date())
+    assert predicted.select(F.sum("forecast")).first()[0] == pytest.approx(300)
+
+
 def test_clusters_are_settled_and_beat_the_busiest_quarter(spark, large_sample):
     sql = """
         SELECT ip, hour(logged_at) AS hour, count(*) AS hits FROM requests
@@ -134,6 +142,7 @@ def test_every_client_is_scored_however_few_labels_there_are(
     path = str(tmp_path / "model")
     result = robots.robot_classifier(people_and_scanners, labels, date(2024, 3, 11), path)
     assert [row.score for row in result.collect()] == [score] * 39
+    assert {row.score for row in robots.score_clients(people_and_scanners, path).collect()} == {score}
 
 
 def test_expected_times_beat_the_median(spark, large_sample):
@@ -166,6 +175,21 @@ def test_scanners_are_the_most_unusual_clients(people_and_scanners):
     assert all(np.isfinite(row.score) for row in ranked)
 
 
+def test_unusual_clients_of_the_sample_are_those_reviewed_as_robots(spark, large_sample):
+    sql = "SELECT ip, mode(is_robot) AS label FROM ip_labels WHERE is_robot NOTNULL GROUP BY ip"
+    scores = outliers.query_unusual_ip_scores(spark, str(large_sample)).toPandas()
+    judged = scores.merge(run_sql(sql, large_sample).to_pandas())
+    assert area_under_curve(judged.label, judged.score) >= 0.85
+
+
+def test_few_templates_account_for_every_dropped_line_of_the_sample(spark, large_sample):
+    parsed = parse_logs(read_access_log(spark, str(large_sample)))
+    dropped = parsed.where(~F.greatest(*map(accepted_by, REPORT_FIELDS))).count()
+    templates = line_templates.query_unparsed_line_templates(spark, str(large_sample)).toPandas()
+    assert templates.line_count.sum() == dropped
+    assert templates.template.is_unique and len(templates) <= 50
+
+
 def test_unparsed_lines_fold_into_their_templates(spark, each_join_strategy):
     # Made-up server messages.
     lines = [f"cache {name} lost 1{n} keys" for n, name in enumerate(["ab", "cd", "ef", "gh"])]

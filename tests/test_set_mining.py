@@ -20,13 +20,7 @@ def all_similar_pairs(sets, threshold=0.7, min_size=5):
         (one, other, len(a & b), len(a & b) / len(a | b))
         for (one, a), (other, b) in itertools.combinations(large, 2)
     )
-    return {pair for pair in scored if pair[-1] >= threshold}
-
-
-def assert_right_and_nearly_complete(found, expected):
-    assert len(found) == len(set(found))
-    assert set(found) <= expected
-    assert len(found) >= 0.97 * len(expected) > 0
+    return sorted(pair for pair in scored if pair[-1] >= threshold)
 
 
 @pytest.mark.parametrize("pack_size", [4, PACK_SIZE])
@@ -39,21 +33,21 @@ def test_similar_sets_whether_or_not_groups_span_packs(spark, pack_size):
     rows = [(owner, str(item)) for owner, items in sets.items() for item in items]
     members = frame(spark, "owner string, item string", rows * 2)
     found = similar_sets(members, threshold=0.7, min_size=5, pack_size=pack_size)
-    assert_right_and_nearly_complete(rows_of(found), all_similar_pairs(sets))
+    assert rows_of(found) == all_similar_pairs(sets) != []
 
 
 def test_a_pair_exactly_at_the_threshold_qualifies(spark):
     sets = {f"{n}.{size}": range(10 * n, 10 * n + size) for n in range(100) for size in (7, 10)}
     rows = [(owner, str(item)) for owner, items in sets.items() for item in items]
     found = similar_sets(frame(spark, "owner string, item string", rows), threshold=0.7)
-    assert_right_and_nearly_complete(rows_of(found), all_similar_pairs(sets))
+    assert rows_of(found) == all_similar_pairs(sets) != []
 
 
 def test_similar_clients_of_the_sample(spark, data_root):
     sql = "SELECT ip, list(DISTINCT url) FROM requests WHERE ip NOTNULL AND url NOTNULL GROUP BY ip"
     sets = dict(zip(*run_sql(sql, data_root / "sf0.01").to_pydict().values()))
     found = query_similar_ips(spark, str(data_root / "sf0.01"))
-    assert_right_and_nearly_complete(rows_of(found), all_similar_pairs(sets))
+    assert rows_of(found) == all_similar_pairs(sets) != []
 
 
 def test_frequent_sets_of_every_size(spark, each_join_strategy):
