@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.nulls import present
 from hitmill.plans.lineage import new_work_path
-from hitmill.sinks.merged_table import Load, MergedTable, Partitioning
+from hitmill.sinks.commits import Load
+from hitmill.sinks.layered_table import LayeredTable
 from hitmill.sources.parsing import parse_logs
 from hitmill.sources.tables import read_access_log, read_requests
 
@@ -111,11 +112,11 @@ def _client_sketch() -> Column:
     return F.hll_sketch_agg(F.xxhash64("ip"), _HLL_BITS)
 
 
-def _daily_clients(spark: SparkSession, path: str) -> MergedTable:
+def _daily_clients(spark: SparkSession, path: str) -> LayeredTable:
     def unite(sketches: DataFrame) -> DataFrame:
         return sketches.groupBy("log_date").agg(F.hll_union_agg("clients").alias("clients"))
 
-    return MergedTable(spark, path, _DAILY_CLIENTS_SCHEMA, Partitioning("log_date", 1), unite)
+    return LayeredTable(spark, path, _DAILY_CLIENTS_SCHEMA, unite)
 
 
 def query_approx_url_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.sinks.merged_table import Load, MergedTable, Partitioning
+from hitmill.sinks.commits import Load
+from hitmill.sinks.merged_table import MergedTable
 from hitmill.sources.parsing import COMMON_LAYOUT, Layout, extract
 
 # "delivery" is the last one that touched the day, and "added" what it brought to the row.
@@ -45,4 +46,4 @@ def _table(spark: SparkSession, path: str, delivery: str | None = None) -> Merge
             F.lit(delivery).alias("delivery"),
         )
 
-    return MergedTable(spark, path, SCHEMA, Partitioning("log_date"), add_up)
+    return MergedTable(spark, path, SCHEMA, "log_date", add_up)

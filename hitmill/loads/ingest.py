@@ -15,7 +15,12 @@ TABLE_SCHEMA = (
     "line_id bigint, server_name string, log_date date, time_of_day string, utc_offset string, "
     "ip string, url string, status string, response_time bigint"
 )
-QUARANTINE_SCHEMA = "line_id bigint, server_name string, line string, reason string"
+QUARANTINE_SCHEMA = (
+    "line_id bigint, server_name string, line string, reason string, shipped_on date"
+)
+
+# A task writes a day's lines in ranges of so many ids, which later searches can skip whole.
+_IDS_PER_FILE_BITS = 22
 
 
 def quarantine_reason() -> Column:
@@ -33,7 +38,8 @@ def ingest_requests(
 ) -> None:
     """Put each ``line_id`` in the table, split by ``log_date``, or else in the quarantine.
 
-    Lines that either already holds are passed over, so loads may overlap or be repeated.
+    The quarantine is split by ``reason`` and the day of shipping. Lines that either already holds
+    are passed over, so loads may overlap or be repeated.
     """
     checked = parse_logs(lines, FIELDS, layout).withColumn("reason", quarantine_reason())
     store_checked(checked, table_path, TABLE_SCHEMA, "log_date", quarantine_path)
@@ -47,12 +53,22 @@ def store_checked(
     rejected = F.col("reason").isNotNull()
     # Only rejected lines take their raw text through the shuffle.
     raw_line = F.when(rejected, F.col("line")).alias("line")
-    once = checked.select(*table_columns, "reason", raw_line).distinct().persist()
+    columns = dict.fromkeys([*table_columns, "reason", "shipped_on"])
+    day = F.when(rejected, F.col("shipped_on")).otherwise(F.col(partition_by)).alias("day")
+    id_range = F.shiftright("line_id", _IDS_PER_FILE_BITS).alias("id_range")
+    # Copies are equal in every column, so one shuffle serves both to find them and to write.
+    once = (
+        checked.withColumn("shipped_on", F.col("shipped_at").cast("date"))
+        .select(*columns, raw_line, day, id_range)
+        .repartition("day", "id_range")
+        .distinct()
+        .persist()
+    )
     try:
         loaded = once.where(~rejected).select(*table_columns)
-        append_missing(loaded, table_path, ["line_id"], partition_by)
+        append_missing(loaded, table_path, "line_id", [partition_by])
         quarantined = once.where(rejected).select(*StructType.fromDDL(QUARANTINE_SCHEMA).names)
-        append_missing(quarantined, quarantine_path, ["line_id"], "reason")
+        append_missing(quarantined, quarantine_path, "line_id", ["reason", "shipped_on"])
     finally:
         once.unpersist()
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions.nulls import present
-from hitmill.sinks.merged_table import DEFAULT_BUCKETS, Load, MergedTable, Partitioning
+from hitmill.sinks.commits import Load
+from hitmill.sinks.layered_table import LayeredTable
 
 # The id of the last request is stored so that a tie in time is settled alike across loads.
 SCHEMA = (
@@ -13,9 +14,7 @@ SCHEMA = (
 )
 
 
-def upsert_ip_totals(
-    requests: DataFrame, path: str, load: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def upsert_ip_totals(requests: DataFrame, path: str, load: str) -> None:
     """Insert or update the clients of ``requests``, unless this load was applied before."""
     sightings = requests.where(present("ip", "logged_at")).select(
         "ip",
@@ -25,7 +24,7 @@ def upsert_ip_totals(
         F.col("request_id").alias("last_request_id"),
         F.col("url").alias("last_url"),
     )
-    _table(requests.sparkSession, path, buckets).merge(Load(load), _fold(sightings))
+    _table(requests.sparkSession, path).merge(Load(load), _fold(sightings))
 
 
 def read_ip_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -33,8 +32,13 @@ def read_ip_totals(spark: SparkSession, path: str) -> DataFrame:
     return _table(spark, path).read().drop("last_request_id")
 
 
-def _table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> MergedTable:
-    return MergedTable(spark, path, SCHEMA, Partitioning("ip", buckets), _fold)
+def compact_ip_totals(spark: SparkSession, path: str) -> None:
+    """Fold the loads so far into one, which makes reading faster and changes no result."""
+    _table(spark, path).compact()
+
+
+def _table(spark: SparkSession, path: str) -> LayeredTable:
+    return LayeredTable(spark, path, SCHEMA, _fold)
 
 
 def _fold(sightings: DataFrame) -> DataFrame:

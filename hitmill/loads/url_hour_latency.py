@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.numbers import WIDE_INTEGER
 from hitmill.reports.metrics import url_hour_time_sums, with_avg_time, with_clock_fields
-from hitmill.sinks.merged_table import DEFAULT_BUCKETS, Load, MergedTable, Partitioning
+from hitmill.sinks.commits import Load
+from hitmill.sinks.layered_table import LayeredTable
 
 SCHEMA = f"url string, hour int, total_time {WIDE_INTEGER}, hits bigint"
 
 
-def merge_url_hour_latency(
-    requests: DataFrame, path: str, load: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def merge_url_hour_latency(requests: DataFrame, path: str, load: str) -> None:
     """Add typed ``requests`` to the table, unless a load of this name was merged before."""
     sums = url_hour_time_sums(with_clock_fields(requests))
-    _table(requests.sparkSession, path, buckets).merge(Load(load), sums)
+    _table(requests.sparkSession, path).merge(Load(load), sums)
 
 
 def read_url_hour_latency(spark: SparkSession, path: str) -> DataFrame:
@@ -26,8 +25,13 @@ def read_url_hour_latency(spark: SparkSession, path: str) -> DataFrame:
     return with_avg_time(_table(spark, path).read())
 
 
-def _table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> MergedTable:
-    return MergedTable(spark, path, SCHEMA, Partitioning("url", buckets), _add_up)
+def compact_url_hour_latency(spark: SparkSession, path: str) -> None:
+    """Fold the loads so far into one, which makes reading faster and changes no result."""
+    _table(spark, path).compact()
+
+
+def _table(spark: SparkSession, path: str) -> LayeredTable:
+    return LayeredTable(spark, path, SCHEMA, _add_up)
 
 
 def _add_up(sums: DataFrame) -> DataFrame:

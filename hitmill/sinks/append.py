@@ -9,27 +9,29 @@ from pyspark.sql import functions as F
 
 from hitmill.filesystem import Folder
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-def append_missing(rows: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> None:
-    """Append those ``rows`` whose key the table lacks.
 
-    ``rows`` must be unique by key and is evaluated twice. A key must always come with the same
-    value of ``partition_by``, a date or a plain word: only the partitions touched are searched.
+def append_missing(rows: DataFrame, path: str, key: str, partition_by: Sequence[str]) -> None:
+    """Append those ``rows`` whose ``key`` the table lacks.
+
+    ``rows`` must be unique by key, should be gathered by partition, and is evaluated twice. A key
+    must always come with the same values of ``partition_by``, dates or plain words: only the
+    partitions touched are searched, and in them only the range of the new keys.
     """
     table = Folder(rows.sparkSession, path)
-    stored = set(table.names())
-    if stored:
-        touched = rows.select(F.col(partition_by).cast("string")).distinct().collect()
-        stored &= {f"{partition_by}={value}" for (value,) in touched}
-    missing = _without_stored(rows, [table.child(name) for name in stored], keys)
-    _appender(missing.hint("rebalance", partition_by)).partitionBy(partition_by).parquet(path)
+    stored = _stored_rivals(rows, table, key, partition_by) if table.exists() else None
+    if stored is not None:
+        rows = rows.join(stored, key, "left_anti").hint("rebalance", *partition_by)
+    _appender(rows).partitionBy(*partition_by).parquet(path)
 
 
 def append_batch(rows: DataFrame, path: str, keys: Sequence[str], batch_id: int) -> None:
     """Store a stream's output for one batch as a partition of its own, or complete that one."""
     folder = Folder(rows.sparkSession, batch_path(path, batch_id))
-    missing = _without_stored(rows, [folder.path] if folder.exists() else [], keys)
-    _appender(missing).parquet(folder.path)
+    if folder.exists():
+        rows = rows.join(_stored_keys(rows, [folder.path], keys), list(keys), "left_anti")
+    _appender(rows).parquet(folder.path)
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -37,11 +39,25 @@ def batch_path(path: str, batch_id: int) -> str:
     return posixpath.join(path, f"batch={batch_id}")
 
 
-def _without_stored(rows: DataFrame, folders: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    if not folders:
-        return rows
-    stored = rows.sparkSession.read.schema(rows.select(*keys).schema).parquet(*folders)
-    return rows.join(stored, list(keys), "left_anti")
+def _stored_rivals(
+    rows: DataFrame, table: Folder, key: str, partition_by: Sequence[str]
+) -> DataFrame | None:
+    """The stored keys that one of ``rows`` could repeat; None if all their partitions are new."""
+    levels = (
+        F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+        for name in partition_by
+    )
+    touched = rows.groupBy(F.concat_ws("/", *levels)).agg(F.min(key), F.max(key)).collect()
+    if not (known := [row for row in touched if table.exists(row[0])]):
+        return None
+    partitions, lows, highs = zip(*known)
+    stored = _stored_keys(rows, [table.child(name) for name in partitions], [key])
+    low, high = F.array_min(F.lit(list(lows))), F.array_max(F.lit(list(highs)))
+    return stored.where(F.col(key).between(low, high))
+
+
+def _stored_keys(rows: DataFrame, folders: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.select(*keys).schema).parquet(*folders)
 
 
 def _appender(rows: DataFrame) -> DataFrameWriter:

@@ -1,96 +1,24 @@
-"""Partitioned Parquet tables that take in each load exactly once, and all of it or nothing.
+"""Tables split by date, for loads that each touch a few days."""
 
-A merge writes the partitions that it changes to a new folder under ``data``, and then adds one
-small file to ``_commits`` that lists the current partition folders and the loads applied so far.
-Until that file exists, readers and later merges see the table as it was. One writer at a time.
-"""
-
-import bisect
-import json
-import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from hitmill.filesystem import Folder
-
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 8
-
-
-@dataclass(frozen=True)
-class Load:
-    """Identifies a delivery of rows. A stream's batches share a name and count up ``sequence``."""
-
-    name: str
-    sequence: int = 0
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """How a table is split: by the date or integer ``column``, or into hash buckets of it."""
-
-    column: str
-    buckets: int | None = None
-
-    @property
-    def name(self) -> str:
-        """The name of the partition column on disk."""
-        return self.column if self.buckets is None else BUCKET
-
-    def value(self) -> Column:
-        """The partition of a row."""
-        if self.buckets is None:
-            return F.col(self.column)
-        return F.pmod(F.xxhash64(self.column), F.lit(self.buckets))
 
+from hitmill.sinks.commits import Combine, Commit, CommittedTable, Load
 
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    buckets: int | None = None
-    last_load: str | None = None
-    loads: dict[str, int] = field(default_factory=dict)
-    partitions: dict[str, str] = field(default_factory=dict)
 
-    def includes(self, load: Load) -> bool:
-        return self.loads.get(load.name, -1) >= load.sequence
-
-
-class MergedTable:
-    """A table of figures in which rows of one key, stored or new, fold into one by ``combine``."""
+class MergedTable(CommittedTable):
+    """A merge writes anew the partitions, values of the column ``partition_by``, that it touches."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partitioning: Partitioning,
-        combine: Callable[[DataFrame], DataFrame],
+        self, spark: SparkSession, path: str, schema: str, partition_by: str, combine: Combine
     ) -> None:
-        self._spark = spark
-        self._schema = StructType.fromDDL(schema)
-        self._partitioning = partitioning
-        self._combine = combine
-        root = Folder(spark, path)
-        self._data = Folder(spark, root.child("data"))
-        self._commits = Folder(spark, root.child("_commits"))
+        super().__init__(spark, path, schema, combine)
+        self._partition_by = partition_by
 
     def read(self) -> DataFrame:
         """The rows as of now. Later merges do not change what this DataFrame returns."""
         return self._read(self._latest_commit().partitions.values())
 
-    def has_applied(self, load: Load) -> bool:
-        """Whether the table already includes ``load``."""
-        return self._latest_commit().includes(load)
-
-    def last_load(self) -> str | None:
-        """The name of the load that was merged most recently."""
-        return self._latest_commit().last_load
-
     def merge(self, load: Load, changes: DataFrame) -> list[str]:
         """Fold ``changes`` into the table unless ``load`` is in it; return the partitions written.
 
@@ -99,65 +27,21 @@ class MergedTable:
         previous = self._latest_commit()
         if previous.includes(load):
             return []
-        if previous.version and previous.buckets != self._partitioning.buckets:
-            raise ValueError(f"the table was created with {previous.buckets} buckets")
-        version = previous.version + 1
-        written = self._write_partitions(changes, previous, f"{version:08d}-{uuid.uuid4().hex}")
-        commit = _Commit(
-            version,
-            self._partitioning.buckets,
-            load.name,
-            previous.loads | {load.name: load.sequence},
-            previous.partitions | written,
-        )
-        self._commits.create_text(_commit_name(version), json.dumps(asdict(commit)))
+        written = self._write_partitions(changes, previous)
+        self._commit(previous, previous.partitions | written, load)
         return sorted(written)
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer uses, for a retention job to remove."""
-        commit = self._latest_commit()
-        in_use = {folder.partition("/")[0] for folder in commit.partitions.values()}
-        uncommitted = f"version={commit.version + 1:08d}"
-        unused = (name for name in self._data.names() if name < uncommitted and name not in in_use)
-        return [self._data.child(name) for name in unused]
-
-    def _write_partitions(self, changes: DataFrame, previous: _Commit, tag: str) -> dict[str, str]:
-        name, partition = self._partitioning.name, self._partitioning.value()
+    def _write_partitions(self, changes: DataFrame, previous: Commit) -> dict[str, str]:
+        name, folder = self._partition_by, previous.new_folder()
         changes = changes.to(self._schema).persist()
         try:
-            values = changes.select(partition.cast("string")).distinct().collect()
+            values = changes.select(F.col(name).cast("string")).distinct().collect()
             touched = {row[0] for row in values}
             if not touched:
                 return {}
             stored = self._read(previous.partitions[p] for p in touched & set(previous.partitions))
             merged = self._combine(changes.unionByName(stored)).to(self._schema)
-            writer = merged.withColumn(name, partition).hint("rebalance", name).write
-            writer.partitionBy(name).parquet(self._data.child(f"version={tag}"))
+            merged.hint("rebalance", name).write.partitionBy(name).parquet(self._data.child(folder))
         finally:
             changes.unpersist()
-        return {value: f"version={tag}/{name}={value}" for value in touched}
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [self._data.child(folder) for folder in folders]
-        reader = self._spark.read.schema(self._schema)
-        if paths:
-            reader = reader.option("basePath", self._data.path)
-        return reader.parquet(*paths).select(*self._schema.names)
-
-    def _latest_commit(self) -> _Commit:
-        """Found by bisection, since a stream leaves too many commits to list for every batch."""
-
-        def is_missing(version: int) -> bool:
-            return not self._commits.exists(_commit_name(version))
-
-        bound = 1
-        while not is_missing(bound):
-            bound *= 2
-        latest = bisect.bisect_left(range(1, bound), True, key=is_missing)
-        if latest == 0:
-            return _Commit()
-        return _Commit(**json.loads(self._commits.read_text(_commit_name(latest))))
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:08d}.json"
+        return {value: f"{folder}/{name}={value}" for value in touched}

@@ -1,8 +1,8 @@
 """Alerts on clients that fail again and again, as scanners and password guessers do.
 
 A per-client state function would send all of a proxy's requests through one task. Here the state
-is a table of the first few requests of each open streak, and every batch is walked together with
-it in time slices.
+is a table of the first few requests of each open streak. A batch is walked in time slices together
+with the streaks of its own clients, and stores only theirs.
 """
 
 import posixpath
@@ -15,14 +15,18 @@ from hitmill.functions.clock import epoch_micros
 from hitmill.functions.nulls import present
 from hitmill.functions.status import is_client_error
 from hitmill.operators.ordered import running_sums, slice_by_time, top_per_group
-from hitmill.sinks.append import append_batch, batch_path
-from hitmill.sinks.merged_table import Load
+from hitmill.sinks.append import append_batch
+from hitmill.sinks.commits import Load
+from hitmill.sinks.layered_table import LayeredTable
 from hitmill.sources.tables import read_parquet
 from hitmill.streaming.batches import each_batch
 
 ALERTS_SCHEMA = "request_id bigint, ip string, shipped_at timestamp_ntz, first_request_id bigint"
 
 _ORDER = ("shipped_at", "request_id")
+_STATE_SCHEMA = (
+    "ip string, batch bigint, failures array<struct<shipped_at: timestamp_ntz, request_id: bigint>>"
+)
 
 
 def stream_failure_alerts(
@@ -31,27 +35,32 @@ def stream_failure_alerts(
     """Append one alert whenever a client gets its ``streak``-th client error in a row.
 
     Requests must arrive ordered by ``shipped_at`` and then ``request_id``; copies count once.
-    Streaks carry across batches and never time out. Each batch starts from the state that the
-    batch before it stored, so one that is repeated after a crash raises the same alerts.
+    Streaks carry across batches and never time out. A batch stores its state last, so one that
+    is repeated after a crash starts from the same state and raises the same alerts.
     """
     state_path = posixpath.join(progress_path, "open-streaks")
 
     def raise_alerts(batch: DataFrame, load: Load) -> None:
-        outcomes = batch.withColumn("is_new", F.lit(True))
-        if load.sequence > 0:
-            earlier = batch_path(state_path, load.sequence - 1)
-            carried = read_parquet(batch.sparkSession, earlier, batch.schema)
-            outcomes = outcomes.union(carried.withColumn("is_new", F.lit(False)))
+        state = LayeredTable(batch.sparkSession, state_path, _STATE_SCHEMA, _latest_streaks)
+        if state.has_applied(load):
+            return
+        open_streaks = state.read(only=batch.select("ip").distinct())
+        carried = open_streaks.select("ip", F.inline("failures"), F.lit(True).alias("failed"))
+        outcomes = batch.withColumn("is_new", F.lit(True)).union(
+            carried.persist().withColumn("is_new", F.lit(False))
+        )
         starts = _streak_starts(outcomes, streak).persist()
         try:
             alerts = starts.where((F.col("place") == streak) & F.col("is_new")).select(
                 "request_id", "ip", "shipped_at", "first_request_id"
             )
             append_batch(alerts, alerts_path, ["request_id"], load.sequence)
-            still_open = starts.where("is_open").select(*batch.columns)
-            append_batch(still_open, state_path, ["request_id"], load.sequence)
+            changes = _changed_streaks(carried, starts.where("is_open"))
+            state.merge(load, changes.withColumn("batch", F.lit(load.sequence)))
         finally:
             starts.unpersist()
+            carried.unpersist()
+        state.compact_tiers()
 
     answered = requests.where(present("ip", "status")).select(
         "ip", *_ORDER, is_client_error(F.col("status")).alias("failed")
@@ -64,6 +73,18 @@ def read_failure_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     return read_parquet(spark, alerts_path, ALERTS_SCHEMA)
 
 
+def _changed_streaks(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``failures`` of each client that has an open streak now; none if its streak has ended."""
+    failures = after.select("ip", F.struct(*_ORDER).alias("failure"))
+    rows = failures.unionByName(before.select("ip"), allowMissingColumns=True)
+    return rows.groupBy("ip").agg(F.collect_list("failure").alias("failures"))
+
+
+def _latest_streaks(states: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("batch", "failures")).alias("latest")
+    return states.groupBy("ip").agg(latest).select("ip", "latest.*")
+
+
 def _streak_starts(outcomes: DataFrame, length: int) -> DataFrame:
     """The first ``length`` failures of each streak, which share a count of earlier successes."""
     once = outcomes.groupBy("ip", *_ORDER, "failed").agg(F.every("is_new").alias("is_new"))

@@ -1,19 +1,33 @@
 """What the streaming jobs share: their source, their notion of lateness and their batch loop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hitmill.functions.clock import epoch_micros, from_epoch_micros, micros
-from hitmill.sinks.merged_table import Load, MergedTable
+from hitmill.session import session_settings
+from hitmill.sinks.commits import Load
+from hitmill.sinks.merged_table import MergedTable
 from hitmill.sources.tables import SCHEMAS
 
 MAX_DELAY = timedelta(minutes=10)
 
 
+class _WriterWithSettings(DataStreamWriter):
+    """A stream copies the session's settings as it starts, so its own need hold only that long."""
+
+    def __init__(self, stream: DataFrame, settings: Mapping[str, str]) -> None:
+        super().__init__(stream)
+        self._session, self._settings = stream.sparkSession, settings
+
+    def start(self, *args: object, **kwargs: object) -> StreamingQuery:
+        with session_settings(self._session, self._settings):
+            return super().start(*args, **kwargs)
+
+
 def watch_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The stream of Parquet files that appear under ``path``, with the schema of table ``name``."""
     return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(path)
@@ -45,9 +59,15 @@ def merge_updates(table: MergedTable, load: Load, changed: DataFrame) -> None:
         table.merge(load, changed)
 
 
-def to_parquet(stream: DataFrame, path: str, progress_path: str) -> DataStreamWriter:
-    """A writer that appends each row to the Parquet table at ``path`` exactly once."""
-    return stream.writeStream.format("parquet").options(path=path, checkpointLocation=progress_path)
+def to_parquet(
+    stream: DataFrame, path: str, progress_path: str, settings: Mapping[str, str] | None = None
+) -> DataStreamWriter:
+    """A writer that appends each row to the Parquet table at ``path`` exactly once.
+
+    ``settings`` are session settings that hold for this stream alone.
+    """
+    writer = _WriterWithSettings(stream, settings or {})
+    return writer.format("parquet").options(path=path, checkpointLocation=progress_path)
 
 
 def is_on_time(max_delay: timedelta) -> Column:

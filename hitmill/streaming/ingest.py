@@ -1,12 +1,14 @@
 """Streaming raw lines into typed tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hitmill.loads.ingest import store_checked
-from hitmill.sinks.merged_table import Load
-from hitmill.sources.log_files import watch_logs
+from hitmill.sinks.commits import Load
+from hitmill.sources.log_files import ANY_AGE, watch_logs
 from hitmill.sources.parsing import (
     COMMON_LAYOUT,
     FIELDS,
@@ -35,9 +37,10 @@ def stream_log_folder(
     table_path: str,
     progress_path: str,
     layout: Layout = COMMON_LAYOUT,
+    max_file_age: timedelta = ANY_AGE,
 ) -> DataStreamWriter:
-    """Append every line of each file that appears in a folder, with its file name and fields."""
-    parsed = parse_logs(watch_logs(spark, log_path), FIELDS, layout)
+    """Append every line of each file that ``watch_logs`` finds, with its file name and fields."""
+    parsed = parse_logs(watch_logs(spark, log_path, max_file_age=max_file_age), FIELDS, layout)
     return to_parquet(parsed, table_path, progress_path)
 
 
@@ -60,19 +63,15 @@ def stream_ingest_requests(
     """Append each shipped line once: to the table if it has a time, else to the quarantine.
 
     A copy may come any time later, so no watermark could ever retire a stored id. The table
-    itself is searched instead. A copy keeps the first ``shipped_at``, so the table is split by
-    that date and only the days of a batch are read.
+    itself is searched instead. A copy keeps the first ``shipped_at``, so both outputs are split by
+    that date, and only the days and the range of ids of a batch are read.
     """
 
     def store(checked: DataFrame, _: Load) -> None:
         store_checked(checked, table_path, REQUESTS_SCHEMA, "shipped_on", quarantine_path)
 
-    checked = parse_logs(lines, fields_of(list(REPORT_FIELDS)), layout).withColumns(
-        {
-            "shipped_on": F.col("shipped_at").cast("date"),
-            "reason": F.when(F.col("time_of_day").isNull(), "no_time"),
-        }
-    )
+    parsed = parse_logs(lines, fields_of(list(REPORT_FIELDS)), layout)
+    checked = parsed.withColumn("reason", F.when(F.col("time_of_day").isNull(), "no_time"))
     return each_batch(checked, progress_path, store)
 
 

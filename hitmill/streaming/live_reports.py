@@ -3,19 +3,21 @@
 Every line counts, however late or often it comes, so these jobs need no watermark.
 """
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hitmill.functions.numbers import WIDE_INTEGER, wide_sum
+from hitmill.functions.numbers import WIDE_INTEGER
 from hitmill.functions.status import REPORTED_CODES
 from hitmill.reports.folders import ReportFolder
-from hitmill.reports.metrics import ip_hour_counts, status_hour_counts, with_avg_time
+from hitmill.reports.metrics import ip_hour_counts, status_hour_counts, total_time, with_avg_time
 from hitmill.reports.rendering import render_status
-from hitmill.sinks.append import append_batch
-from hitmill.sinks.merged_table import DEFAULT_BUCKETS, Load, MergedTable, Partitioning
+from hitmill.sinks.append import append_batch, batch_path
+from hitmill.sinks.commits import Load
+from hitmill.sinks.layered_table import LayeredTable
 from hitmill.sources.parsing import extract_ip, extract_latency, extract_status
 from hitmill.sources.tables import read_parquet
 from hitmill.streaming.batches import each_batch
@@ -39,7 +41,7 @@ def stream_status_report(
 
 
 def stream_ip_hour_counts(
-    lines: DataFrame, table_path: str, progress_path: str, buckets: int = DEFAULT_BUCKETS
+    lines: DataFrame, table_path: str, progress_path: str
 ) -> DataStreamWriter:
     """Add each batch's requests per client and hour of day to a stored table.
 
@@ -47,8 +49,9 @@ def stream_ip_hour_counts(
     """
 
     def upsert(requests: DataFrame, load: Load) -> None:
-        table = _ip_hour_table(requests.sparkSession, table_path, buckets)
+        table = _ip_hour_table(requests.sparkSession, table_path)
         table.merge(load, ip_hour_counts(requests))
+        table.compact_tiers()
 
     return each_batch(extract_ip(lines), progress_path, upsert)
 
@@ -61,34 +64,42 @@ def read_ip_hour_counts(spark: SparkSession, table_path: str) -> DataFrame:
 def stream_url_latency(lines: DataFrame, feed_path: str, progress_path: str) -> DataStreamWriter:
     """Publish the running response-time figures of the URLs that each batch changes.
 
-    The feed is a Parquet table split by ``batch``, so that a consumer can follow it.
+    The feed is a Parquet table split by ``batch``, so that a consumer can follow it. A hidden
+    table inside it keeps the latest figures, so that reading those needs no old batch.
     """
 
     def publish(changed: DataFrame, load: Load) -> None:
         append_batch(changed, feed_path, ["url"], load.sequence)
+        spark = changed.sparkSession
+        published = read_parquet(spark, batch_path(feed_path, load.sequence), changed.schema)
+        latest = _latest_latency_table(spark, feed_path)
+        latest.merge(load, published.withColumn("batch", F.lit(load.sequence)))
+        latest.compact_tiers()
 
-    time = F.col("response_time")
     running = (
         extract_latency(lines)
         .groupBy("url")
-        .agg(
-            F.count("*").alias("hits"),
-            wide_sum(time).alias("total_time"),
-            F.max(time).alias("max_time"),
-        )
+        .agg(F.count("*").alias("hits"), total_time(), F.max("response_time").alias("max_time"))
     )
     return each_batch(running, progress_path, publish).outputMode("update")
 
 
 def read_url_latency(spark: SparkSession, feed_path: str) -> DataFrame:
     """Each URL's latest published ``hits``, ``total_time``, ``max_time`` and ``avg_time``."""
-    latest = F.max_by(F.struct("hits", "total_time", "max_time"), "batch").alias("latest")
-    feed = read_parquet(spark, feed_path, _LATENCY_FEED_SCHEMA)
-    return with_avg_time(feed.groupBy("url").agg(latest).select("url", "latest.*"))
+    return with_avg_time(_latest_latency_table(spark, feed_path).read().drop("batch"))
 
 
-def _ip_hour_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> MergedTable:
+def _latest_latency_table(spark: SparkSession, feed_path: str) -> LayeredTable:
+    def keep_latest(figures: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("batch", "hits", "total_time", "max_time")).alias("latest")
+        return figures.groupBy("url").agg(latest).select("url", "latest.*")
+
+    path = posixpath.join(feed_path, "_latest")
+    return LayeredTable(spark, path, _LATENCY_FEED_SCHEMA, keep_latest)
+
+
+def _ip_hour_table(spark: SparkSession, path: str) -> LayeredTable:
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("ip", "hour").agg(F.sum("hits").alias("hits"))
 
-    return MergedTable(spark, path, _IP_HOUR_SCHEMA, Partitioning("ip", buckets), add_up)
+    return LayeredTable(spark, path, _IP_HOUR_SCHEMA, add_up)

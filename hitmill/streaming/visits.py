@@ -35,16 +35,16 @@ def stream_ip_visits(
 ) -> DataStreamWriter:
     """Append each visit once no on-time request can extend it, and then forget it.
 
-    This sets the session to merge session windows before the shuffle, so that a proxy reaches
-    its task as a few partial visits instead of as all its requests.
+    Session windows are merged before the shuffle, so that a proxy reaches its task as a few
+    partial visits instead of as all its requests.
     """
-    requests.sparkSession.conf.set(_MERGE_BEFORE_SHUFFLE, "true")
     sessions = (
         on_time_events(requests.where(present("ip")), max_delay)
         .groupBy("ip", F.session_window("event_time", interval_text(gap)))
         .agg(F.count("*").alias("count"), wide_sum(F.coalesce("body_bytes", F.lit(0))).alias("sum"))
     )
-    return to_parquet(_as_visits(sessions, gap), table_path, progress_path)
+    visits = _as_visits(sessions, gap)
+    return to_parquet(visits, table_path, progress_path, {_MERGE_BEFORE_SHUFFLE: "true"})
 
 
 def read_ip_visits(

@@ -4,6 +4,7 @@ Both jobs publish a window as soon as it changes, so open windows can be read to
 watermark drops a window's state once no on-time request can reach it.
 """
 
+import posixpath
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from hitmill.functions.nulls import present
 from hitmill.functions.status import is_server_error
 from hitmill.operators.ordered import top_per_group
-from hitmill.sinks.merged_table import Load, MergedTable, Partitioning
+from hitmill.sinks.commits import Load
+from hitmill.sinks.merged_table import MergedTable
 from hitmill.streaming.batches import (
     MAX_DELAY,
     each_batch,
@@ -34,6 +36,21 @@ _WINDOWS_SCHEMA = (
 _RANKING_SCHEMA = "hour_start timestamp_ntz, place int, url string, hits bigint, day date"
 
 
+def stream_error_monitoring(
+    requests: DataFrame,
+    table_path: str,
+    late_path: str,
+    progress_path: str,
+    max_delay: timedelta = MAX_DELAY,
+) -> list[DataStreamWriter]:
+    """``stream_error_windows`` and ``stream_late_requests``: every row reaches one of the two."""
+    jobs = {"windows": (stream_error_windows, table_path), "late": (stream_late_requests, late_path)}
+    return [
+        job(requests, path, posixpath.join(progress_path, name), max_delay=max_delay)
+        for name, (job, path) in jobs.items()
+    ]
+
+
 def stream_error_windows(
     requests: DataFrame,
     table_path: str,
@@ -44,7 +61,7 @@ def stream_error_windows(
 ) -> DataStreamWriter:
     """Keep each server's requests, errors and mean response time per sliding window.
 
-    Run ``stream_late_requests`` beside it to keep the rows that it leaves out.
+    ``stream_error_monitoring`` also keeps the rows that this leaves out.
     """
 
     def upsert(changed: DataFrame, load: Load) -> None:
@@ -120,7 +137,7 @@ def _windows_table(spark: SparkSession, path: str) -> MergedTable:
             *(F.max_by(name, "hits").alias(name) for name in ("hits", "errors", "avg_time"))
         )
 
-    return MergedTable(spark, path, _WINDOWS_SCHEMA, Partitioning("day"), keep_fullest)
+    return MergedTable(spark, path, _WINDOWS_SCHEMA, "day", keep_fullest)
 
 
 def _ranking_table(spark: SparkSession, path: str, size: int = TOP_URLS) -> MergedTable:
@@ -128,4 +145,4 @@ def _ranking_table(spark: SparkSession, path: str, size: int = TOP_URLS) -> Merg
         newest = leaders.groupBy("day", "hour_start", "url").agg(F.max("hits").alias("hits"))
         return _leaders(newest, size)
 
-    return MergedTable(spark, path, _RANKING_SCHEMA, Partitioning("day"), rank_again)
+    return MergedTable(spark, path, _RANKING_SCHEMA, "day", rank_again)

@@ -21,6 +21,7 @@ from tests.helpers import (
     request_rows,
     rows_of,
     shipped_rows,
+    stored_rows,
     write_log,
 )
 
@@ -111,6 +112,7 @@ def test_only_changed_urls_are_published(spark, tmp_path):
     assert rows_of(published) == [(0, ""), (0, "a/b"), (1, "a/b"), (2, "a/b")]
     latest = live_reports.read_url_latency(spark, feed.out)
     assert rows_of(latest) == [("", 1, 30, 30, 30.0), ("a/b", 4, 160, 90, 40.0)]
+    assert not any("/batch=" in path for path in latest.inputFiles())
 
 
 def test_each_rotated_file_is_read_once_however_old(spark, tmp_path):
@@ -208,3 +210,32 @@ def test_a_streak_carries_across_batches_and_alerts_once(spark, tmp_path):
     feed.send(rows[16:])
     raised = alerts.read_failure_alerts(spark, feed.out).select("first_request_id", "request_id")
     assert rows_of(raised) == [(5, 10), (19, 23)]
+
+
+def test_a_batch_stores_only_the_streaks_of_its_own_clients(spark, tmp_path):
+    waiting = [arriving(None, 0, ip=str(n), status="404") for n in range(50)] * 4
+    later = [arriving(None, 9**6, ip=ip, status=code) for ip, code in ("72", "84", "74")]
+    rows = request_rows(waiting + later)
+    feed = Feed(spark, tmp_path, "requests", alerts.stream_failure_alerts)
+    for batch in (rows[:200], rows[200:201], rows[201:]):
+        feed.send(batch)
+    assert stored_rows(Path(feed.progress)) == 50 + 1 + 2
+    assert rows_of(alerts.read_failure_alerts(spark, feed.out).select("ip")) == [("8",)]
+
+
+def test_streams_leave_the_settings_of_the_session_alone(spark, tmp_path):
+    before = spark.conf.getAll
+    watch_logs(spark, str(tmp_path))
+    Feed(spark, tmp_path, "requests", visits.stream_ip_visits).send(request_rows([arriving(0, 0)]))
+    assert spark.conf.getAll == before
+
+
+def test_one_call_keeps_both_the_windows_and_the_late_rows(spark, tmp_path):
+    inbox, *paths = (tmp_path / name for name in ("inbox", "windows", "late", "progress"))
+    inbox.mkdir()
+    rows = request_rows([arriving(0, 0), arriving(0, 60)])
+    pq.write_table(arrow_table(SCHEMAS["requests"], rows), inbox / "0.parquet")
+    stream = watch_table(spark, str(inbox), "requests")
+    for writer in windows.stream_error_monitoring(stream, *map(str, paths)):
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert (windows.read_error_windows(spark, str(paths[0])).count(), stored_rows(paths[1])) == (2, 1)
