@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import two_digit_text
-from hitmill.reports.metrics import pooled_avg_time
+from hitmill.reports.metrics import pooled_avg_time, total_time
 from hitmill.sources.log_files import read_logs
 from hitmill.sources.parsing import (
     COMMON_LAYOUT,
@@ -37,7 +37,7 @@ def count_figures(
         .select(F.inline(entries))
         .where(F.col("report").isNotNull())
         .groupBy("report", "entity", "bucket")
-        .agg(F.count("*").alias("hits"), F.sum("response_time").alias("total_time"))
+        .agg(F.count("*").alias("hits"), total_time())
     )
 
 
@@ -85,5 +85,5 @@ def _entry(report: str) -> Column:
         F.lit(report).alias("report"),
         F.col(entity).alias("entity"),
         bucket_text.alias("bucket"),
-        response_time.cast("double").alias("response_time"),
+        response_time.cast("long").alias("response_time"),
     )

@@ -2,6 +2,7 @@
 
 ``_STARTED`` says which report a folder was made for, and ``_SUCCESS`` that all its files are
 there. From these two a later run tells a foreign, a half-written and a finished folder apart.
+A claimed folder also has a manifest of its files.
 """
 
 import uuid
@@ -9,9 +10,10 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.filesystem import Folder
+from hitmill.filesystem import WITHOUT_CHECKSUM_FILES, Folder
+from hitmill.plans.lineage import WorkTables
 from hitmill.reports.rendering import LINE_ORDER
-from hitmill.sinks.named_files import gather_by_file, write_named_files
+from hitmill.sinks.named_files import MANIFEST, gather_by_file, write_named_files
 
 CLIENT_LIST = "part"
 STARTED_MARKER = "_STARTED"
@@ -45,6 +47,11 @@ class ReportFolder(Folder):
         """Create the folder, which must be new, and record what it is for."""
         self.require_new()
         self.create_text(STARTED_MARKER, purpose)
+        self.create(MANIFEST)
+
+    def has_manifest(self) -> bool:
+        """Whether the folder was written by this library, and not by another tool."""
+        return self.exists(MANIFEST)
 
     def finish(self) -> None:
         """Record that the report is complete."""
@@ -62,6 +69,22 @@ class ReportFolder(Folder):
             self.rename(CLIENT_LIST, f".{CLIENT_LIST}.{tag}.previous")
         self.rename(f".{CLIENT_LIST}.{tag}.draft", CLIENT_LIST)
 
+    def add_clients(self, ips: DataFrame) -> None:
+        """Sort ``ips`` into a list from ``write_client_list``, replacing only the files that grow."""
+        spark, line = ips.sparkSession, F.col("line")
+        parts = Folder(spark, self.child(CLIENT_LIST))
+        listed = spark.read.text(parts.path).select("_metadata.file_name", "value")
+        listed = listed.toDF("file", "line")
+        firsts = sorted(listed.groupBy("file").agg(F.min(line)).collect()) or [("part-0.txt", "")]
+        names, starts = (F.lit(list(values)) for values in zip(*firsts))
+        place = F.greatest(F.size(F.filter(starts, lambda start: start <= line)), F.lit(1))
+        added = ips.select(F.concat("ip", F.lit("\t")).alias("line"))
+        added = added.select(F.element_at(names, place).alias("file"), line)
+        growing = [row.file for row in added.select("file").distinct().collect()]
+        with WorkTables(spark, "client-list") as work:
+            lines = work.store(listed.where(F.col("file").isin(growing)).union(added).distinct())
+            write_named_files(lines, parts, ["line"])
+
 
 def write_report(report: DataFrame, path: str, flat: bool = True) -> None:
     """Write rendered lines to a new folder, one text file per value of ``file``.
@@ -83,4 +106,4 @@ def write_report(report: DataFrame, path: str, flat: bool = True) -> None:
 def write_ip_list(ips: DataFrame, path: str) -> None:
     """Write each distinct ``ip`` to a new folder, sorted as text across its files in name order."""
     ordered = ips.select("ip").distinct().orderBy("ip")
-    ordered.select(F.concat("ip", F.lit("\t"))).write.text(path)
+    ordered.select(F.concat("ip", F.lit("\t"))).write.options(**WITHOUT_CHECKSUM_FILES).text(path)

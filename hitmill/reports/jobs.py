@@ -17,6 +17,7 @@ from hitmill.reports.figures import count_figures, figures_of
 from hitmill.reports.folders import ReportFolder, write_ip_list, write_report
 from hitmill.reports.metrics import with_clock_fields
 from hitmill.reports.reading import describe_report, list_report_files, read_report
+from hitmill.sinks.named_files import read_named_files
 from hitmill.sources.log_files import read_logs
 from hitmill.sources.parsing import COMMON_LAYOUT, Layout, extract_ip
 from hitmill.sources.tables import read_requests
@@ -173,7 +174,8 @@ def _fill(folder: ReportFolder, report: str, figures: DataFrame) -> int:
 
 def _require_no_leftovers(spark: SparkSession, folder: ReportFolder, written: int) -> None:
     """Refuse a redone report that still holds files from lines that have since left the log."""
-    if list_report_files(spark, folder).count() != written:
+    lines = read_named_files(list_report_files(spark, folder), folder)
+    if lines.where(F.col("line_no") == 0).count() != written:
         raise ValueError(f"the log has changed since {folder.path} was begun; use a new folder")
 
 

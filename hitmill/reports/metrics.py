@@ -109,20 +109,25 @@ def url_second_counts(requests: DataFrame) -> DataFrame:
     return counts.withColumn("total_hits", F.sum("hits").over(Window.partitionBy("url")))
 
 
+def total_time() -> Column:
+    """Aggregate to the exact sum of response times, which is the same in any order of the rows."""
+    return wide_sum(F.col("response_time")).alias("total_time")
+
+
 def url_hour_time_sums(requests: DataFrame) -> DataFrame:
     """Exact ``total_time`` and ``hits`` per URL and observed hour; unlike means, these add up."""
     return (
         requests.where(accepted_by("latency"))
         .groupBy("url", "hour")
-        .agg(wide_sum(F.col("response_time")).alias("total_time"), F.count("*").alias("hits"))
+        .agg(total_time(), F.count("*").alias("hits"))
     )
 
 
 def with_avg_time(sums: DataFrame) -> DataFrame:
     """Add ``avg_time`` and narrow ``total_time`` to 64 bits, or to null if it does not fit."""
-    total_time = F.col("total_time")
+    total = F.col("total_time")
     return sums.withColumns(
-        {"avg_time": ratio(total_time, F.col("hits")), "total_time": total_time.try_cast("long")}
+        {"avg_time": ratio(total, F.col("hits")), "total_time": total.try_cast("long")}
     )
 
 
@@ -139,7 +144,7 @@ def url_hour_latency(requests: DataFrame) -> DataFrame:
 def url_latency(requests: DataFrame) -> DataFrame:
     """The mean response time of each URL over its requests, not over its hours."""
     timed = requests.where(accepted_by("latency"))
-    return timed.groupBy("url").agg(F.avg("response_time").alias("avg_time"))
+    return timed.groupBy("url").agg(ratio(total_time(), F.count("*")).alias("avg_time"))
 
 
 def url_latency_hourly(requests: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 A refresh first stores, in a journal inside the report folder, the counts that the changed files
 must show afterwards. Only then does it replace files, from the journal alone. That step can be
 repeated at will, so a refresh that was stopped at any point never counts a line twice.
+A journal's record lies in a folder of pending ones until it is applied, so old ones are never read.
 """
 
 import re
@@ -21,7 +22,7 @@ from hitmill.sources.parsing import COMMON_LAYOUT, Layout, extract_ip
 from hitmill.sources.tables import read_parquet
 
 _JOURNALS = "_refreshes"
-_PLANNED = "planned"
+_PENDING = "_pending"
 _APPLIED = "applied"
 _PLAN_SCHEMA = "ip string, hour int, hits_before bigint, hits bigint"
 
@@ -42,16 +43,16 @@ def refresh_ip_report(
     report.require_readable()
     journals = Folder(spark, report.child(_JOURNALS))
     # A plan builds on the files as they stand, so one that a stop cut short is completed first.
-    for name in journals.names():
-        _apply(spark, report, Folder(spark, journals.child(name)))
-
-    journal = Folder(spark, journals.child(delivery))
-    if not journal.exists(_PLANNED):
-        _plan(report, journal, ip_hour_counts(extract_ip(lines, layout)))
-        _apply(spark, report, journal)
+    for name in Folder(spark, journals.child(_PENDING)).names():
+        if not name.startswith("."):
+            _apply(spark, report, journals, name)
+    record = f"{delivery}/{_APPLIED}"
+    if not journals.exists(record):
+        _plan(report, journals, delivery, ip_hour_counts(extract_ip(lines, layout)))
+        _apply(spark, report, journals, delivery)
 
     action = F.when(F.col("hits_before") == 0, "created").otherwise("rewritten")
-    return _changed_totals(_planned_counts(spark, journal)).select(
+    return _changed_totals(_planned_counts(spark, journals, journals.read_text(record))).select(
         "ip", action.alias("action"), "hits_before", "hits"
     )
 
@@ -67,9 +68,9 @@ def list_clients_after(changes: DataFrame, path: str) -> DataFrame:
     )
 
 
-def _plan(report: ReportFolder, journal: Folder, added: DataFrame) -> None:
+def _plan(report: ReportFolder, journals: Folder, delivery: str, added: DataFrame) -> None:
     spark = added.sparkSession
-    attempt = uuid.uuid4().hex
+    attempt = f"{delivery}/{uuid.uuid4().hex}"
     added.persist()
     try:
         files = added.select(report_file_name(F.col("ip")).alias("file"))
@@ -80,31 +81,35 @@ def _plan(report: ReportFolder, journal: Folder, added: DataFrame) -> None:
             .groupBy("ip", "hour")
             .agg(F.sum("hits_before").alias("hits_before"), F.sum("hits").alias("hits"))
         )
-        counts.write.parquet(journal.child(f"{attempt}/counts"))
+        counts.write.parquet(journals.child(f"{attempt}/counts"))
     finally:
         added.unpersist()
 
-    totals = _changed_totals(read_parquet(spark, journal.child(f"{attempt}/counts"), _PLAN_SCHEMA))
-    created = totals.where(F.col("hits_before") == 0).select("ip")
-    if not created.isEmpty():
-        listed = spark.read.text(report.child(CLIENT_LIST))
-        clients = created.union(listed.select(F.substring_index("value", "\t", 1)))
-        clients.write.parquet(journal.child(f"{attempt}/clients"))
-    journal.create_text(_PLANNED, attempt)
-
-
-def _apply(spark: SparkSession, report: ReportFolder, journal: Folder) -> None:
-    if journal.exists(_APPLIED) or not journal.exists(_PLANNED):
-        return
-    report.write_files(render_ips(_planned_counts(spark, journal)))
-    clients = f"{journal.read_text(_PLANNED)}/clients"
-    if journal.exists(clients):
-        report.write_client_list(read_parquet(spark, journal.child(clients), "ip string"))
-    journal.create_text(_APPLIED, "")
-
-
-def _planned_counts(spark: SparkSession, journal: Folder) -> DataFrame:
-    return read_parquet(spark, journal.child(f"{journal.read_text(_PLANNED)}/counts"), _PLAN_SCHEMA)
+    totals = _changed_totals(_planned_counts(spark, journals, attempt))
+    clients = totals.where(F.col("hits_before") == 0).select("ip")
+    if not clients.isEmpty():
+        if not report.has_manifest():
+            # Another tool's list cannot be extended in place, and is replaced whole.
+            listed = spark.read.text(report.child(CLIENT_LIST))
+            clients = clients.union(listed.select(F.substring_index("value", "\t", 1)))
+        clients.write.parquet(journals.child(f"{attempt}/clients"))
+    Folder(spark, journals.child(_PENDING)).create_text(delivery, attempt)
+
+
+def _apply(spark: SparkSession, report: ReportFolder, journals: Folder, delivery: str) -> None:
+    attempt = journals.read_text(f"{_PENDING}/{delivery}")
+    report.write_files(render_ips(_planned_counts(spark, journals, attempt)))
+    if journals.exists(f"{attempt}/clients"):
+        clients = read_parquet(spark, journals.child(f"{attempt}/clients"), "ip string")
+        if report.has_manifest():
+            report.add_clients(clients)
+        else:
+            report.write_client_list(clients)
+    journals.rename(f"{_PENDING}/{delivery}", f"{delivery}/{_APPLIED}")
+
+
+def _planned_counts(spark: SparkSession, journals: Folder, attempt: str) -> DataFrame:
+    return read_parquet(spark, journals.child(f"{attempt}/counts"), _PLAN_SCHEMA)
 
 
 def _changed_totals(counts: DataFrame) -> DataFrame:

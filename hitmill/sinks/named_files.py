@@ -10,6 +10,9 @@ from hitmill.filesystem import Folder
 from hitmill.session import shuffle_partitions
 from hitmill.sinks.task_files import list_files, read_files, write_files
 
+# Where a folder has this subfolder, every task that writes files records their names in it.
+MANIFEST = "_manifest/names"
+
 
 def gather_by_file(rows: DataFrame) -> DataFrame:
     """Bring the rows of each ``file`` together; a plan that did so before is not shuffled again.
@@ -26,17 +29,23 @@ def write_named_files(lines: DataFrame, folder: Folder, order: Sequence[str]) ->
     Files of the same name are replaced whole. Lines are streamed, so no file is held in memory.
     """
     folder.create()
+    manifest = MANIFEST if folder.exists(MANIFEST) else None
     written = (
         gather_by_file(lines)
         .sortWithinPartitions("file", *order)
         .select("file", "line")
-        .mapInArrow(functools.partial(write_files, folder.path), "files bigint")
+        .mapInArrow(functools.partial(write_files, folder.path, manifest=manifest), "files bigint")
     )
     return sum(task.files for task in written.collect())
 
 
 def list_named_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The name of each ``file`` directly in ``folder``."""
+    """The name of each ``file`` in ``folder``, perhaps repeated or never written to the end.
+
+    The manifest is read in parallel. Only a folder without one has to be listed, by one task.
+    """
+    if folder.exists(MANIFEST):
+        return spark.read.schema("file string").json(folder.child(MANIFEST))
     lister = functools.partial(list_files, folder.path)
     return spark.range(1, numPartitions=1).mapInArrow(lister, "file string")
 

@@ -1,7 +1,10 @@
 """File access inside Python tasks, for what Spark's text format lacks: names and line numbers."""
 
+import hashlib
 import itertools
+import json
 import operator
+import os
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
@@ -19,6 +22,7 @@ Batches = Iterable[pa.RecordBatch]
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _READ_BYTES = 1024 * 1024
+_NAMES_PER_PAGE = 10_000
 
 
 def open_folder(path: str) -> fs.FileSystem:
@@ -32,15 +36,20 @@ def open_folder(path: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(f"{root.rstrip('/')}/{inner_path}", filesystem)
 
 
-def write_files(path: str, batches: Batches) -> Batches:
+def write_files(path: str, batches: Batches, manifest: str | None = None) -> Batches:
     """Write rows of ``file`` and ``line``, grouped by file, and yield the number of files.
 
     A file is drafted in a hidden folder of this task and then moved into place. Readers never
     see half of one, and a task that runs twice replaces its files with equal ones.
+
+    ``manifest`` is a subfolder in which names are recorded before their files appear, so that it
+    also knows the files of a run that was stopped.
     """
     folder = open_folder(path)
     drafts = f".drafts-{uuid.uuid4().hex}"
     folder.create_dir(drafts)
+    if manifest is not None:
+        batches = _recorded(batches, folder, f"{drafts}/names", manifest)
     files = 0
     try:
         for name, chunks in itertools.groupby(_chunks(batches), key=operator.itemgetter(0)):
@@ -57,10 +66,18 @@ def write_files(path: str, batches: Batches) -> Batches:
 
 
 def list_files(path: str, _: Batches) -> Batches:
-    """Yield the name of each ``file`` directly in the folder."""
-    entries = open_folder(path).get_file_info(fs.FileSelector(""))
-    names = [entry.base_name for entry in entries if entry.is_file]
-    yield pa.record_batch({"file": pa.array(names, pa.string())})
+    """Yield the name of each ``file`` directly in the folder, in pages.
+
+    A mounted folder is also listed page by page; Arrow lists any other at once.
+    """
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        names = (entry.name for entry in os.scandir(rest) if entry.is_file())
+    else:
+        entries = open_folder(path).get_file_info(fs.FileSelector(""))
+        names = (entry.base_name for entry in entries if entry.is_file)
+    while page := list(itertools.islice(names, _NAMES_PER_PAGE)):
+        yield pa.record_batch({"file": page})
 
 
 def read_files(path: str, batches: Batches) -> Batches:
@@ -80,6 +97,17 @@ def read_files(path: str, batches: Batches) -> Batches:
         yield _batch_of_runs(runs)
 
 
+def _recorded(batches: Batches, folder: fs.FileSystem, draft: str, manifest: str) -> Batches:
+    """Pass batches on once their names are stored; the same names always make the same page."""
+    for batch in batches:
+        names = batch["file"].unique().to_pylist()
+        page = "".join(json.dumps({"file": name}) + "\n" for name in names).encode()
+        with folder.open_output_stream(draft, compression=None) as stream:
+            stream.write(page)
+        folder.move(draft, f"{manifest}/{hashlib.sha256(page).hexdigest()}.json")
+        yield batch
+
+
 def _whole_lines(folder: fs.FileSystem, name: str) -> Iterator[bytes]:
     """A file in pieces of bounded size that each stop just before a line feed."""
     try:

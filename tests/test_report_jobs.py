@@ -89,6 +89,13 @@ def test_another_layout_gives_the_same_kind_of_report(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("times", [[2**53, 1, 1, 1, 1], [1, 1, 1, 1, 2**53]])
+def test_a_mean_does_not_depend_on_the_order_of_lines(spark, tmp_path, times):
+    log = write_log(tmp_path / "log", (log_line(tail=f"200 1 {time}") for time in times))
+    run_report(spark, "latency", log, str(tmp_path / "out"))
+    assert report_texts(tmp_path / "out")["a-b.txt"].startswith("a/b:1.8014398509481992E15\t")
+
+
 def test_report_tables_hold_each_report_apart(spark, log, tmp_path):
     write_report_tables(spark, log, str(tmp_path / "out"))
     latency = spark.read.parquet(str(tmp_path / "out" / "report=latency"))

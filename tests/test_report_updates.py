@@ -1,13 +1,16 @@
 """Refreshing a client report and merging URL reports, from their files alone."""
 
+import shutil
+
 import pytest
 
 from hitmill.filesystem import Folder
 from hitmill.reports.folders import ReportFolder
 from hitmill.reports.jobs import write_report_of
 from hitmill.reports.merging import merge_url_reports
-from hitmill.reports.reading import read_ip_list
+from hitmill.reports.reading import read_ip_list, read_report
 from hitmill.reports.refresh import list_clients_after, refresh_ip_report
+from hitmill.session import session_settings
 from tests.helpers import file_versions, log_line, report_texts, rows_of, shipped, stopping_at
 
 # These made-up addresses are so long that they share a report file.
@@ -29,6 +32,11 @@ def assert_is_report_of(spark, folder, lines):
     assert report_texts(folder) == report_texts(fresh)
     lists = [rows_of(read_ip_list(spark, str(each / "part"))) for each in (folder, fresh)]
     assert lists[0] == lists[1]
+    assert rows_of(read_report(spark, str(folder))) == rows_of(read_report(spark, str(fresh)))
+
+
+def as_from_another_tool(folder):
+    return shutil.copytree(folder, folder.with_name("foreign"), ignore=shutil.ignore_patterns("_*"))
 
 
 def test_a_refresh_rewrites_only_the_files_that_change(spark, report):
@@ -53,8 +61,8 @@ def test_a_refresh_rewrites_only_the_files_that_change(spark, report):
     "stop",
     [
         pytest.param((Folder, "create_text", 1), id="before the plan is recorded"),
-        pytest.param((ReportFolder, "write_client_list", 1), id="after the files are replaced"),
-        pytest.param((ReportFolder, "rename", 2), id="while the client list is swapped"),
+        pytest.param((ReportFolder, "add_clients", 1), id="after the files are replaced"),
+        pytest.param((Folder, "rename", 2), id="after the client list has grown"),
     ],
 )
 def test_a_stopped_refresh_counts_no_line_twice(spark, report, stop):
@@ -64,6 +72,26 @@ def test_a_stopped_refresh_counts_no_line_twice(spark, report, stop):
     assert_is_report_of(spark, report, OLD + NEW)
 
 
+def test_a_refresh_of_another_tools_report_may_stop_while_the_list_is_swapped(spark, report):
+    foreign = as_from_another_tool(report)
+    with stopping_at(ReportFolder, "rename", 2):
+        refresh_ip_report(shipped(spark, NEW), str(foreign), "day-2")
+    refresh_ip_report(shipped(spark, NEW), str(foreign), "day-2")
+    assert_is_report_of(spark, foreign, OLD + NEW)
+
+
+def test_new_clients_replace_only_their_own_files_of_the_list(spark, tmp_path):
+    folder, old = tmp_path / "report", [log_line(f"10.1.1.{n}") for n in range(100)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_report_of(shipped(spark, old), "ip", str(folder))
+    before, new = file_versions(folder / "part"), [log_line("1.1.1.1"), log_line("9.9.9.9")]
+    refresh_ip_report(shipped(spark, new), str(folder), "day-2")
+    after = file_versions(folder / "part")
+    assert after.keys() == before.keys() and len(after.items() - before.items()) == 2
+    assert not list(folder.glob(".part*"))
+    assert_is_report_of(spark, folder, old + new)
+
+
 def test_a_stopped_refresh_is_completed_before_the_next_delivery(spark, report):
     with stopping_at(ReportFolder, "write_files"):
         refresh_ip_report(shipped(spark, NEW), str(report), "day-2")
@@ -82,7 +110,7 @@ def test_merged_reports_equal_the_report_of_both_logs(spark, tmp_path):
     second = [log_line(url="/a/b"), log_line(url="/a/b", time="10:00:00")]
     for name, lines in {"first": first, "second": second, "both": first + second}.items():
         write_report_of(shipped(spark, lines), "url", str(tmp_path / name))
-    periods = [str(tmp_path / "first"), str(tmp_path / "second")]
+    periods = [str(tmp_path / "first"), str(as_from_another_tool(tmp_path / "second"))]
     merged = merge_url_reports(spark, periods, str(tmp_path / "merged"))
     assert report_texts(tmp_path / "merged") == report_texts(tmp_path / "both")
     assert rows_of(merged.where("url = 'a/b'").drop("url")) == [

@@ -10,19 +10,36 @@ from pyspark.sql import functions as F
 from hitmill.filesystem import Folder
 from hitmill.sinks import task_files
 from hitmill.sinks.append import append_batch, append_missing
-from hitmill.sinks.merged_table import Load, MergedTable, Partitioning
-from hitmill.sinks.named_files import read_named_files, write_named_files
-from tests.helpers import frame, report_texts, rows_of, stopping_at
+from hitmill.sinks.commits import Load
+from hitmill.sinks.layered_table import LayeredTable
+from hitmill.sinks.merged_table import MergedTable
+from hitmill.sinks.named_files import (
+    MANIFEST,
+    list_named_files,
+    read_named_files,
+    write_named_files,
+)
+from tests.helpers import frame, report_texts, rows_of, stopping_at, stored_rows
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 COUNTS = "day date, hits bigint"
 
 
-def daily_table(spark, path, buckets=None):
-    def add_up(rows):
-        return rows.groupBy("day").agg(F.sum("hits").alias("hits"))
+def add_up(rows):
+    return rows.groupBy("day").agg(F.sum("hits").alias("hits"))
 
-    return MergedTable(spark, str(path), COUNTS, Partitioning("day", buckets), add_up)
+
+def daily_table(spark, path):
+    return MergedTable(spark, str(path), COUNTS, "day", add_up)
+
+
+def layered_table(spark, path):
+    return LayeredTable(spark, str(path), COUNTS, add_up)
+
+
+def one_hit_on_each(spark, days):
+    day = F.date_from_unix_date(F.col("id").cast("int"))
+    return spark.range(days, numPartitions=1).select(day.alias("day"), F.lit(1).alias("hits"))
 
 
 def test_a_file_larger_than_a_batch_round_trips(spark, tmp_path):
@@ -58,7 +75,7 @@ def test_a_name_that_is_a_path_is_refused(tmp_path, name):
 
 def test_overlapping_appends_store_each_key_once(spark, tmp_path):
     for rows in ([(MONDAY, 1), (MONDAY, 2)], [(MONDAY, 2), (MONDAY, 3), (TUESDAY, 4)], []):
-        append_missing(frame(spark, "day date, id int", rows), str(tmp_path), ["id"], "day")
+        append_missing(frame(spark, "day date, id int", rows), str(tmp_path), "id", ["day"])
     assert rows_of(spark.read.parquet(str(tmp_path)).select("id")) == [(1,), (2,), (3,), (4,)]
 
 
@@ -71,9 +88,9 @@ def test_an_append_ignores_what_a_killed_job_left_uncommitted(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path))) == [(0, 0), (1, 0)]
 
 
-@pytest.mark.parametrize("buckets", [None, 4])
-def test_each_load_is_merged_once(spark, tmp_path, buckets):
-    table = daily_table(spark, tmp_path, buckets)
+@pytest.mark.parametrize("open_table", [daily_table, layered_table])
+def test_each_load_is_merged_once(spark, tmp_path, open_table):
+    table = open_table(spark, tmp_path)
     assert rows_of(table.read()) == []
     changes = frame(spark, COUNTS, [(MONDAY, 1), (TUESDAY, 10)])
     for load in (Load("a"), Load("b", 0), Load("b", 1), Load("a"), Load("b", 0), Load("b", 1)):
@@ -81,8 +98,9 @@ def test_each_load_is_merged_once(spark, tmp_path, buckets):
     assert rows_of(table.read()) == [(MONDAY, 3), (TUESDAY, 30)]
 
 
-def test_a_merge_that_is_stopped_changes_nothing(spark, tmp_path):
-    table, changes = daily_table(spark, tmp_path), frame(spark, COUNTS, [(MONDAY, 1)])
+@pytest.mark.parametrize("open_table", [daily_table, layered_table])
+def test_a_merge_that_is_stopped_changes_nothing(spark, tmp_path, open_table):
+    table, changes = open_table(spark, tmp_path), frame(spark, COUNTS, [(MONDAY, 1)])
     table.merge(Load("a"), changes)
     with stopping_at(Folder, "rename"):
         table.merge(Load("b"), changes)
@@ -100,8 +118,41 @@ def test_superseded_folders_are_those_no_reader_needs(spark, tmp_path):
     assert "version=00000002" in superseded
 
 
-def test_the_number_of_buckets_cannot_change(spark, tmp_path):
-    changes = frame(spark, COUNTS, [(MONDAY, 1)])
-    daily_table(spark, tmp_path, buckets=2).merge(Load("a"), changes)
-    with pytest.raises(ValueError, match="2 buckets"):
-        daily_table(spark, tmp_path, buckets=3).merge(Load("b"), changes)
+def test_a_small_load_into_a_large_table_writes_only_itself(spark, tmp_path):
+    table = layered_table(spark, tmp_path)
+    table.merge(Load("large"), one_hit_on_each(spark, 20_000))
+    table.merge(Load("small"), one_hit_on_each(spark, 40))
+    assert stored_rows(tmp_path) == 20_040
+    before = rows_of(table.read())
+    table.compact()
+    table.merge(Load("small"), one_hit_on_each(spark, 40))
+    assert rows_of(table.read()) == before
+    assert [hits for _, hits in before] == [2] * 40 + [1] * 19_960
+    assert len(table.superseded_folders()) == 2
+
+
+def test_many_small_loads_leave_few_layers(spark, tmp_path):
+    table = layered_table(spark, tmp_path)
+    for batch in range(10):
+        table.merge(Load("stream", batch), one_hit_on_each(spark, 1))
+        table.compact_tiers(per_tier=3)
+    assert len(table.read().inputFiles()) == 2
+    assert table.read().first().hits == 10
+
+
+def test_no_task_holds_all_names_of_a_folder_with_a_manifest(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.create(MANIFEST)
+    lines = spark.range(200).select(F.col("id").cast("string").alias("file"), F.lit("").alias("line"))
+    for _ in range(2):
+        write_named_files(lines, folder, ["line"])
+    names = list_named_files(spark, folder)
+    assert rows_of(names) == rows_of(lines.select("file"))
+    assert max(count for _, count in names.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
+def test_a_folder_without_a_manifest_is_listed_in_pages(tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "_NAMES_PER_PAGE", 2)
+    for name in "abcde":
+        (tmp_path / name).touch()
+    assert [len(page) for page in task_files.list_files(f"file:{tmp_path}", [])] == [2, 2, 1]
