@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.analytics.visits import url_moves
+from hitmill.analytics.visits import url_arrivals
 from hitmill.functions.nulls import present
 from hitmill.operators.graphs import page_rank, shortest_paths
 from hitmill.operators.itemsets import frequent_sets
+from hitmill.plans.lineage import checkpoint
 from hitmill.sources.tables import read_requests
 
 HOME_URL = "shop/home/index"
@@ -14,8 +15,9 @@ HOME_URL = "shop/home/index"
 
 def url_rank(requests: DataFrame, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of each visited URL, weighting links by the moves made along them."""
-    edges = _move_edges(requests).where(F.col("source") != F.col("target"))
-    return page_rank(_visited_urls(requests), edges, damping).withColumnRenamed("node", "url")
+    urls, edges = _move_graph(requests)
+    links = edges.where(F.col("source") != F.col("target"))
+    return page_rank(urls, links, damping).withColumnRenamed("node", "url")
 
 
 def url_click_depth(requests: DataFrame, home_url: str = HOME_URL) -> DataFrame:
@@ -23,9 +25,9 @@ def url_click_depth(requests: DataFrame, home_url: str = HOME_URL) -> DataFrame:
 
     ``via_url`` is the least URL from which the last of those moves can be made.
     """
-    home = _visited_urls(requests.where(F.col("url") == home_url))
-    reached = shortest_paths(_move_edges(requests), home)
-    return _visited_urls(requests).join(reached, "node", "left").toDF("url", "depth", "via_url")
+    urls, edges = _move_graph(requests)
+    reached = shortest_paths(edges, urls.where(F.col("node") == home_url))
+    return urls.join(reached, "node", "left").toDF("url", "depth", "via_url")
 
 
 def frequent_url_sets(requests: DataFrame, min_percent: int = 2, min_baskets: int = 5) -> DataFrame:
@@ -42,14 +44,12 @@ def frequent_url_sets(requests: DataFrame, min_percent: int = 2, min_baskets: in
     )
 
 
-def _visited_urls(requests: DataFrame) -> DataFrame:
-    views = requests.where(present("ip", "url", "logged_at"))
-    return views.select(F.col("url").alias("node")).distinct()
-
-
-def _move_edges(requests: DataFrame) -> DataFrame:
-    moves = url_moves(requests).select("from_url", "to_url", "moves")
-    return moves.toDF("source", "target", "weight")
+def _move_graph(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visited URLs and the weighted moves between them, from one pass over the requests."""
+    arrivals = url_arrivals(requests).select("from_url", "to_url", "moves")
+    arrivals = checkpoint(arrivals.toDF("source", "target", "weight"))
+    urls = arrivals.select(F.col("target").alias("node")).distinct()
+    return urls, arrivals.where(present("source"))
 
 
 def query_url_rank(spark: SparkSession, data_dir: str) -> DataFrame:

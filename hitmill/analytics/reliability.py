@@ -15,8 +15,9 @@ from hitmill.functions.clock import (
 from hitmill.functions.nulls import present
 from hitmill.functions.numbers import wide_sum
 from hitmill.functions.status import NOT_FOUND, OK, is_server_error
-from hitmill.operators.joins import Lookup
-from hitmill.operators.ordered import peak_of, running_sums, slice_by_time
+from hitmill.operators.joins import Lookup, broadcast_if_small
+from hitmill.operators.ordered import TIME_SLICE, peak_of, running_sums, slice_by_time
+from hitmill.plans.lineage import checkpoint
 from hitmill.sources.tables import once_per_request, read_requests
 
 _MICROS_PER_MILLI = 1_000
@@ -122,7 +123,8 @@ def server_silences(requests: DataFrame, longer_than: timedelta = timedelta(hour
     """The gaps in each server's log, with the requests that other servers logged meanwhile.
 
     ``other_hits`` tells a dead server from a quiet site. It is the difference of the site's
-    running request count between the two ends, so requests are never paired with gaps.
+    running request count between the two ends, so requests are never paired with gaps. They are
+    counted per time slice, and per instant only in the slices where a gap begins or ends.
     """
     instant = F.col("instant")
     logged = requests.where(present("logged_at")).withColumn(
@@ -140,9 +142,17 @@ def server_silences(requests: DataFrame, longer_than: timedelta = timedelta(hour
         F.struct(F.col("silent_from").alias("instant"), F.lit(-1).alias("sign")),
         F.struct((F.col("silent_to") - 1).alias("instant"), F.lit(1).alias("sign")),
     )
-    probes = gaps.select("*", F.inline(ends), F.lit(0).alias("hits"))
-    traffic = logged.groupBy(instant).agg(F.count_distinct("request_id").alias("hits"))
-    timeline = slice_by_time(probes.unionByName(traffic, allowMissingColumns=True), instant)
+    probes = checkpoint(gaps.select("*", F.inline(ends), F.lit(0).alias("hits")))
+    slice_start = floor_micros(instant, TIME_SLICE)
+    probed = broadcast_if_small(probes.select(slice_start.alias("probed")).distinct())
+    moment = F.when(present("probed"), instant).otherwise(slice_start)
+    traffic = (
+        logged.join(probed, slice_start == F.col("probed"), "left")
+        .groupBy(moment.alias("instant"))
+        .agg(F.count_distinct("request_id").alias("hits"))
+    )
+    events = checkpoint(probes.unionByName(traffic, allowMissingColumns=True))
+    timeline = slice_by_time(events, instant, timedelta(seconds=1))
     return (
         running_sums(timeline, [], [instant, F.desc("hits")], {"hits_so_far": F.col("hits")})
         .where(present("sign"))

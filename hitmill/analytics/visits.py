@@ -1,8 +1,10 @@
 """Visits, and the moves from page to page within them."""
 
+import functools
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, micros
@@ -14,6 +16,7 @@ from hitmill.plans.lineage import checkpoint
 from hitmill.sources.tables import read_requests
 
 VISIT_GAP = timedelta(minutes=30)
+CHECKOUT = ("shop/cart/add", "shop/cart", "shop/order/check", "shop/order/pay")
 
 
 def ip_visits(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
@@ -22,48 +25,74 @@ def ip_visits(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     A time slice no longer than the gap cannot hold two visits of a client. So visits are found
     among slices, of which even a proxy has only a few an hour, and never among single requests.
     """
-    views = slice_by_time(_page_views(requests), F.col("instant"), min(gap, TIME_SLICE))
-    in_order = Window.partitionBy("ip").orderBy(SLICE)
-    pause = F.col("first") - F.lag("last").over(in_order)
-    numbered_slices = (
-        views.groupBy("ip", SLICE)
-        .agg(F.min("instant").alias("first"), F.max("instant").alias("last"))
-        .withColumn("continues", F.coalesce(pause <= micros(gap), F.lit(False)))
-        .select("ip", SLICE, F.count_if(~F.col("continues")).over(in_order).alias("visit_no"))
-    )
-    view = F.struct("instant", "request_id", "url")
+    pages = _pages_by_slice(requests, gap)
     return (
-        views.distinct()
-        .join(numbered_slices, ["ip", SLICE])
+        pages.select("ip", SLICE, "url", "hits")
+        .join(_numbered_slices(pages, gap), ["ip", SLICE])
         .groupBy("ip", "visit_no")
         .agg(
-            from_epoch_micros(F.min(view)["instant"]).alias("start_at"),
-            from_epoch_micros(F.max(view)["instant"]).alias("end_at"),
-            F.count("*").alias("hits"),
+            from_epoch_micros(F.min("first")["instant"]).alias("start_at"),
+            from_epoch_micros(F.max("last")["instant"]).alias("end_at"),
+            F.sum("hits").alias("hits"),
             F.count_distinct("url").alias("urls"),
-            F.min(view)["url"].alias("entry_url"),
-            F.max(view)["url"].alias("exit_url"),
+            F.min("first")["url"].alias("entry_url"),
+            F.max("last")["url"].alias("exit_url"),
         )
     )
 
 
-def url_moves(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """How often, and after how long on average, a client's next request goes to ``to_url``."""
+def visit_funnel(
+    requests: DataFrame, path: Sequence[str] = CHECKOUT, gap: timedelta = VISIT_GAP
+) -> DataFrame:
+    """How many ``visits`` and ``ips`` get to each ``step`` of a path of pages, taken in order.
+
+    Other pages may lie between the steps. ``share`` is the part of the visits at the step before,
+    or of all visits, that get this far, and ``avg_seconds`` their mean time since the first step.
+    """
+    if not path:
+        raise ValueError("a path needs at least one page")
+    visit, view = ["ip", "visit_no"], F.struct("instant", "request_id").alias("view")
+    slices = checkpoint(_numbered_slices(_pages_by_slice(requests, gap), gap).select(*visit, SLICE))
+    views = _sliced_views(requests.where(F.col("url").isin(list(path))), gap)
+    views = checkpoint(views.join(slices, ["ip", SLICE]).select(*visit, "url", view))
+
+    before_all = F.struct(*(F.lit(None).cast("long").alias(n) for n in ("instant", "request_id")))
+    reached = slices.select(*visit).distinct().withColumn("at", before_all)
+    reached = reached.withColumn("began", F.col("at.instant"))
+    steps = [_funnel_step(reached, 0, None)]
+    for step, url in enumerate(path, 1):
+        began = F.coalesce(F.min("began"), F.min("view.instant"))
+        onward = views.where(F.col("url") == url).join(reached, visit).where("view > at")
+        reached = checkpoint(
+            onward.groupBy(*visit).agg(F.min("view").alias("at"), began.alias("began"))
+        )
+        steps.append(_funnel_step(reached, step, url))
+    share = ratio(F.col("visits"), F.lag("visits").over(Window.orderBy("step")))
+    return (
+        functools.reduce(DataFrame.union, steps)
+        .select("step", "url", "visits", "ips", share.alias("share"), "avg_seconds")
+        .where(F.col("step") > 0)
+    )
+
+
+def url_arrivals(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """How often, and after how long on average, a client goes from ``from_url`` to ``to_url``.
+
+    The first request of a visit comes from a null URL.
+    """
     views = slice_by_time(_page_views(requests).distinct(), F.col("instant"))
     pause = F.col("instant") - F.col("previous.instant")
+    from_url = F.when(pause <= micros(gap), F.col("previous.url"))
     return (
         with_previous(views, ["ip"], ["instant", "request_id"], ["url", "instant"])
-        .where(pause <= micros(gap))
-        .groupBy(F.col("previous.url").alias("from_url"), F.col("url").alias("to_url"))
-        .agg(
-            F.count("*").alias("moves"), (F.avg(pause) / MICROS_PER_SECOND).alias("avg_gap_seconds")
-        )
+        .groupBy(from_url.alias("from_url"), F.col("url").alias("to_url"))
+        .agg(F.count("*").alias("moves"), _mean_seconds(pause).alias("avg_gap_seconds"))
     )
 
 
 def url_transitions(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """``url_moves`` with each one's ``share`` of all moves away from its ``from_url``."""
-    moves = checkpoint(url_moves(requests, gap))
+    """The moves within visits, with each one's ``share`` of all those from its ``from_url``."""
+    moves = checkpoint(url_arrivals(requests, gap).where(present("from_url")))
     departures = moves.groupBy("from_url").agg(
         F.sum("moves").alias("departures"), F.count("*").alias("targets")
     )
@@ -72,6 +101,47 @@ def url_transitions(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFram
     return joined.select("from_url", "to_url", "moves", share.alias("share"), "avg_gap_seconds")
 
 
+def _pages_by_slice(requests: DataFrame, gap: timedelta) -> DataFrame:
+    """The ``hits`` and the ``first`` and ``last`` view per client, slice and URL, in one shuffle."""
+    view = F.struct("instant", "request_id", "url")
+    return (
+        _sliced_views(requests, gap)
+        .repartition("ip", SLICE)
+        .distinct()
+        .groupBy("ip", SLICE, "url")
+        .agg(F.count("*").alias("hits"), F.min(view).alias("first"), F.max(view).alias("last"))
+    )
+
+
+def _numbered_slices(pages: DataFrame, gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("ip").orderBy(SLICE)
+    pause = F.col("first.instant") - F.lag("last.instant").over(in_order)
+    return (
+        pages.groupBy("ip", SLICE)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("opens", F.coalesce(pause > micros(gap), F.lit(True)))
+        .withColumn("visit_no", F.count_if("opens").over(in_order))
+    )
+
+
+def _funnel_step(reached: DataFrame, step: int, url: str | None) -> DataFrame:
+    return reached.select(
+        F.lit(step).alias("step"),
+        F.lit(url).cast("string").alias("url"),
+        F.count("*").alias("visits"),
+        F.count_distinct("ip").alias("ips"),
+        _mean_seconds(F.col("at.instant") - F.col("began")).alias("avg_seconds"),
+    )
+
+
+def _mean_seconds(span: Column) -> Column:
+    return F.avg(span) / MICROS_PER_SECOND
+
+
+def _sliced_views(requests: DataFrame, gap: timedelta) -> DataFrame:
+    return slice_by_time(_page_views(requests), F.col("instant"), min(gap, TIME_SLICE))
+
+
 def _page_views(requests: DataFrame) -> DataFrame:
     """The requests that can be placed in a visit, with resent copies still among them."""
     instant = epoch_micros(F.col("logged_at")).alias("instant")
@@ -87,3 +157,8 @@ def query_ip_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_url_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves from one URL straight to another in the typed requests."""
     return url_transitions(read_requests(spark, data_dir))
+
+
+def query_visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits in the typed requests get through each step from cart to payment."""
+    return visit_funnel(read_requests(spark, data_dir))

@@ -4,39 +4,53 @@ None of them has an iteration limit: each runs until its answer is final.
 """
 
 import functools
+import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.operators.joins import SALT, HotKeys, Lookup
 from hitmill.plans.lineage import checkpoint, write_and_reload
-from hitmill.session import shuffle_partitions
+from hitmill.session import session_settings, shuffle_partitions
 
 # A node with fewer edges than this is not worth the extra shuffle that salting costs per step.
 MIN_HUB_EDGES = 100_000
 
 _STEPS_PER_CHECKPOINT = 8
+_MIN_EDGES_PER_TASK = 250_000
 
 
-class _Links:
-    """Edges that are followed many times, with those of a hub spread over several tasks."""
+class Links:
+    """Edges that are followed many times: dealt out once by source, a hub's over several tasks."""
 
     def __init__(self, edges: DataFrame, min_hub_edges: int) -> None:
         self._edges = checkpoint(edges)
-        self._hubs = None
+        self._hubs, self._keys = None, ["source"]
         degrees = self._edges.groupBy("source").count()
         total, greatest = degrees.select(F.sum("count"), F.max("count")).first()
-        fair_share = max((total or 0) / shuffle_partitions(edges.sparkSession), min_hub_edges)
+        most_tasks = shuffle_partitions(edges.sparkSession)
+        self._tasks = min(math.ceil((total or 1) / _MIN_EDGES_PER_TASK), most_tasks)
+        fair_share = max((total or 0) / most_tasks, min_hub_edges)
         if (greatest or 0) > fair_share:
             self._hubs = HotKeys(checkpoint(degrees), ["source"], "count", fair_share)
             self._edges = self._hubs.scatter(self._edges, spread_by="target")
+            self._keys.append(SALT)
+        with self.fixed_partitions():
+            self._edges = checkpoint(self._edges.repartition(*self._keys))
+
+    def fixed_partitions(self) -> AbstractContextManager[None]:
+        """Within this block Spark knows where the edges lie, and never shuffles them again."""
+        tasks = str(self._tasks)
+        settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks}
+        return session_settings(self._edges.sparkSession, settings)
 
     def leaving(self, nodes: DataFrame) -> DataFrame:
         """The edges that leave each ``node``, beside that node's other columns."""
-        sources, keys = nodes.withColumnRenamed("node", "source"), ["source"]
+        sources = nodes.withColumnRenamed("node", "source")
         if self._hubs is not None:
-            sources, keys = self._hubs.replicate(sources), ["source", SALT]
-        return self._edges.join(sources.hint("shuffle_hash"), keys)
+            sources = self._hubs.replicate(sources)
+        return self._edges.join(sources.hint("shuffle_hash"), self._keys)
 
 
 def page_rank(
@@ -64,17 +78,19 @@ def page_rank(
     )
     # An empty loop on every node keeps those that nothing links to in the iteration.
     loops = scores.select("node", "node", F.lit(0.0))
-    links = _Links(shares.union(loops), min_hub_edges)
+    links = Links(shares.union(loops), min_hub_edges)
     received = (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
     # Each step shrinks the error by ``damping``, which bounds what is left by what just changed.
     shrinkage = damping**_STEPS_PER_CHECKPOINT
     while True:
         earlier = scores.withColumnRenamed("score", "earlier")
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = links.leaving(scores).groupBy(F.col("target").alias("node")).agg(received)
-        scores = checkpoint(scores)
         change = F.sum(F.abs(F.col("score") - F.col("earlier")))
-        total, moved = scores.join(earlier, "node").select(F.sum("score"), change).first()
+        with links.fixed_partitions():
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                scores = links.leaving(scores).groupBy(F.col("target").alias("node")).agg(received)
+            scores = checkpoint(scores)
+            compared = scores.join(earlier.hint("shuffle_hash"), "node")
+            total, moved = compared.select(F.sum("score"), change).first()
         if total is None or moved * shrinkage / (1 - shrinkage) <= tolerance * total:
             return scores.withColumn("score", F.col("score") / F.lit(total))
 
@@ -86,20 +102,22 @@ def shortest_paths(
 
     This is a breadth-first search; each step follows only the edges of the newest level.
     """
-    links = _Links(edges.select("source", "target"), min_hub_edges)
+    links = Links(edges.select("source", "target"), min_hub_edges)
     no_node = F.lit(None).cast(roots.schema["node"].dataType)
     level = checkpoint(roots.select("node", F.lit(0).alias("depth"), no_node.alias("via")))
     levels = [level]
-    while not level.isEmpty():
-        if len(levels) > _STEPS_PER_CHECKPOINT:
-            levels = [checkpoint(functools.reduce(DataFrame.union, levels).repartition("node"))]
-        level = checkpoint(
-            links.leaving(level.select("node", "depth"))
-            .groupBy(F.col("target").alias("node"))
-            .agg((F.min("depth") + 1).alias("depth"), F.min("source").alias("via"))
-            .join(functools.reduce(DataFrame.union, levels), "node", "left_anti")
-        )
-        levels.append(level)
+    with links.fixed_partitions():
+        while not level.isEmpty():
+            if len(levels) > _STEPS_PER_CHECKPOINT:
+                levels = [checkpoint(functools.reduce(DataFrame.union, levels).repartition("node"))]
+            seen = functools.reduce(DataFrame.union, levels).hint("shuffle_hash")
+            level = checkpoint(
+                links.leaving(level.select("node", "depth"))
+                .groupBy(F.col("target").alias("node"))
+                .agg((F.min("depth") + 1).alias("depth"), F.min("source").alias("via"))
+                .join(seen, "node", "left_anti")
+            )
+            levels.append(level)
     return functools.reduce(DataFrame.union, levels)
 
 

@@ -184,3 +184,20 @@ def test_a_sample_is_even_weighted_and_repeatable(spark):
     reordered = lines.union(lines.limit(300)).repartition(5)
     assert rows_of(quality.sample_lines_by_status(reordered)) == sample
     assert rows_of(quality.sample_lines_by_status(lines, seed=1)) != sample
+
+
+def test_a_funnel_takes_its_steps_in_order_and_within_one_visit(spark):
+    walks = {"1": {0: "b", 1: "a", 2: "x", 3: "b", 5: "a"}, "2": {0: "a", 31: "b", 32: "a"}}
+    rows = [
+        {"ip": ip, "url": url, "logged_at": at(minutes=minute)}
+        for ip, walk in walks.items()
+        for minute, url in walk.items()
+    ]
+    requests = records(spark, rows)
+    assert rows_of(visits.visit_funnel(requests.union(requests), "abaac")) == [
+        (1, "a", 3, 2, 1.0, 0.0),
+        (2, "b", 1, 1, 1 / 3, 120.0),
+        (3, "a", 1, 1, 1.0, 240.0),
+        (4, "a", 0, 0, 0.0, None),
+        (5, "c", 0, 0, None, None),
+    ]

@@ -3,18 +3,22 @@
 import contextlib
 import io
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from hitmill.analytics.quality import draw_line_ids
+from hitmill.analytics.visits import url_arrivals
+from hitmill.operators.graphs import MIN_HUB_EDGES, Links
 from hitmill.plans.catalog import named_queries
-from hitmill.plans.lineage import CHECKPOINT_SETTING, new_work_path, shared_folder
+from hitmill.plans.lineage import CHECKPOINT_SETTING, WorkTables, new_work_path, shared_folder
 from hitmill.reports.figures import count_figures
 from hitmill.reports.rendering import ip_report
 from hitmill.session import session_settings
 from hitmill.sinks.named_files import gather_by_file
 from hitmill.sources.parsing import parse_logs
-from hitmill.sources.tables import read_access_log
+from hitmill.sources.tables import read_access_log, read_requests
 
 
 @pytest.fixture
@@ -80,11 +84,42 @@ def test_branches_that_filter_differently_start_from_one_checkpoint(plan_of):
     assert "FileScan" not in plan_of("top_ips_by_day")
 
 
-@pytest.mark.parametrize("query", ["top_urls_by_hour", "top_ips_by_day", "sample_lines_by_status"])
+@pytest.mark.parametrize("query", ["top_urls_by_hour", "top_ips_by_day"])
 def test_a_ranking_is_cut_down_before_its_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query))
 
 
+def test_a_sample_is_cut_down_before_its_shuffle(spark, data_dir, plan_of):
+    drawn = draw_line_ids(read_access_log(spark, data_dir), size=100, seed=0)
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(drawn))
+
+
+@pytest.mark.parametrize(
+    ("query", "scans", "exchanges"),
+    [("ip_visits", 1, 5), ("server_silences", 0, 5), ("url_click_depth", 0, 2)],
+)
+def test_scans_and_shuffles_after_the_last_checkpoint(plan_of, query, scans, exchanges):
+    plan = plan_of(query)
+    assert (plan.count("FileScan"), shuffles(plan)) == (scans, exchanges)
+
+
+def test_the_graph_of_moves_comes_from_one_scan(spark, data_dir, plan_of):
+    assert plan_of(url_arrivals(read_requests(spark, data_dir))).count("FileScan") == 1
+
+
+def test_following_links_shuffles_only_the_nodes(spark, plan_of):
+    links = Links(spark.range(600_000).selectExpr("id AS source", "id + 1 AS target"), MIN_HUB_EDGES)
+    with links.fixed_partitions():
+        assert shuffles(plan_of(links.leaving(spark.range(9).toDF("node")))) == 1
+
+
+def test_work_tables_are_gone_after_their_block(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    with WorkTables(spark, "passing") as work:
+        assert work.store(spark.range(3)).count() == 3 and any(shared.glob("passing-*"))
+    assert not any(shared.glob("passing-*"))
+
+
 def test_work_paths_are_new_and_lie_in_the_configured_folder(spark):
     paths = {new_work_path(spark, "trial") for _ in range(2)}
     assert len(paths) == 2
