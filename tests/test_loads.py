@@ -4,12 +4,27 @@ import itertools
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from hitmill.loads import ingest
+from hitmill.loads import archive, ingest
 from hitmill.loads.daily_status import apply_delivery, read_daily_status
-from hitmill.loads.ip_totals import read_ip_totals, upsert_ip_totals
-from hitmill.loads.url_hour_latency import merge_url_hour_latency, read_url_hour_latency
-from tests.helpers import at, file_versions, log_line, records, rows_of, shipped, stopping_at
+from hitmill.loads.ip_totals import compact_ip_totals, read_ip_totals, upsert_ip_totals
+from hitmill.loads.url_hour_latency import (
+    compact_url_hour_latency,
+    merge_url_hour_latency,
+    read_url_hour_latency,
+)
+from hitmill.sources.log_files import read_logs
+from tests.helpers import (
+    at,
+    file_versions,
+    log_line,
+    records,
+    rows_of,
+    shipped,
+    stopping_at,
+    write_log,
+)
 
 # Made-up lines, one for each way in which a line can be unusable.
 UNUSABLE = {
@@ -34,12 +49,54 @@ def test_ingest_stores_each_line_once_through_stops_and_reruns(spark, tmp_path):
     assert (tmp_path / "table" / "log_date=2024-01-05").is_dir()
 
 
+def test_a_new_day_opens_no_older_file_and_a_late_copy_is_still_dropped(spark, tmp_path):
+    paths = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    old = shipped(spark, [log_line(), "junk"])
+    new = shipped(spark, [log_line(day="06/Jan/2024"), "junk"], first_id=2)
+    new = new.withColumn("shipped_at", F.col("shipped_at") + F.expr("INTERVAL 400 DAYS"))
+    ingest.ingest_requests(old, *paths)
+    older_files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    for path in older_files:
+        path.write_bytes(b"damaged for the test: opening this fails")
+    ingest.ingest_requests(new, *paths)
+    for path, content in older_files.items():
+        path.write_bytes(content)
+    ingest.ingest_requests(old.union(new), *paths)
+    assert rows_of(ingest.read_outcomes(spark, *paths).select("line_id")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_an_archive_holds_every_line_under_its_day(spark, tmp_path):
+    logs, out = tmp_path / "logs", tmp_path / "out"
+    logs.mkdir()
+    days = {log_line(): "2024-01-05", "": "undated", "\ufeffmarked": "undated"}
+    for number in range(6):
+        write_log(logs / f"{number}.log", days)
+    before = file_versions(logs)
+    archive.archive_logs(spark, str(logs), str(out), lines_per_file=4)
+    expected = sorted([(day, line) for line, day in days.items()] * 6)
+    assert rows_of(archive.read_archive(spark, str(out))) == expected
+    assert len(list((out / "day=2024-01-05").glob("*.gz"))) == 2
+    assert read_logs(spark, str(out)).count() == 18 and file_versions(logs) == before
+    with pytest.raises(FileExistsError):
+        archive.archive_logs(spark, str(logs), str(out))
+
+
+def test_an_archive_that_lacks_lines_is_an_error(spark, tmp_path, monkeypatch):
+    read_archive = archive.read_archive
+    monkeypatch.setattr(archive, "read_archive", lambda *args: read_archive(*args).limit(1))
+    log = write_log(tmp_path / "log", [log_line()] * 2)
+    with pytest.raises(OSError, match="2024-01-05"):
+        archive.archive_logs(spark, log, str(tmp_path / "out"))
+
+
 def test_merged_latency_is_a_mean_of_requests_not_of_loads(spark, tmp_path):
     loads = {"first": [10, 20], "second": [60], "empty": [None]}
     for name in ("first", "second", "first", "empty"):
         requests = records(spark, ({"response_time": time} for time in loads[name]))
         merge_url_hour_latency(requests, str(tmp_path), name)
     assert rows_of(read_url_hour_latency(spark, str(tmp_path))) == [("a", 0, 90, 3, 30.0)]
+    compact_url_hour_latency(spark, str(tmp_path))
+    assert rows_of(read_url_hour_latency(spark, str(tmp_path))) == [("a", 0, 90, 3, 30.0)]
 
 
 @pytest.mark.parametrize("order", list(itertools.permutations(range(3)))[::2])
@@ -51,6 +108,8 @@ def test_client_totals_do_not_depend_on_the_order_of_loads(spark, tmp_path, orde
     ]
     for index in order:
         upsert_ip_totals(records(spark, loads[index]), str(tmp_path), f"load {index}")
+        if index == order[1]:
+            compact_ip_totals(spark, str(tmp_path))
     assert rows_of(read_ip_totals(spark, str(tmp_path))) == [
         ("", 1, at(), at(), "b"),
         ("10.0.0.1", 3, at(hours=1), at(hours=2), None),
