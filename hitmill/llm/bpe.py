@@ -7,7 +7,7 @@ import functools
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.llm.columns import text_bytes
@@ -15,6 +15,23 @@ from hitmill.llm.texts import PORTION_BYTES, Batches, Texts, portions
 from hitmill.llm.tokenizer import Decoder, Encoder
 
 
+class TaskEncoder:
+    """An encoder that keeps its memory of words through all the tasks of a Python worker."""
+
+    def __init__(self, spark: SparkSession, tokenizer_path: str) -> None:
+        self._encoder = Encoder(tokenizer_path)
+        # A worker loads its own copy of a broadcast value once, and drops it after the job.
+        self._per_worker = spark.sparkContext.broadcast({})
+
+    def encoded_portions(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """A task's rows in bounded portions, with the bytes in ``data`` replaced by ``ids``."""
+        encode = self._per_worker.value.setdefault("encode", self._encoder.with_memory())
+        for batch in batches:
+            for rows in portions(batch["data"], 4 * PORTION_BYTES):
+                ids = encode(Texts.of(batch["data"][rows]))
+                yield batch[rows].drop_columns("data").append_column("ids", ids)
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every whole text, without added special tokens.
 
@@ -23,7 +40,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
     """
     decoder = Decoder(tokenizer_path) if decode else None
     encoded = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("data")).mapInArrow(
-        functools.partial(_encode, Encoder(tokenizer_path), decoder),
+        functools.partial(_encode, TaskEncoder(docs.sparkSession, tokenizer_path), decoder),
         "doc_id long, ids array<int>" + (", decoded binary" if decode else ""),
     )
     return encoded.withColumn("decoded", _as_text(F.col("decoded"))) if decode else encoded
@@ -43,17 +60,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("decoded", _as_text(decode("ids")))
 
 
-def encoded_portions(encoder: Encoder, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """A task's rows in bounded portions, with the bytes in ``data`` replaced by their ``ids``."""
-    encode = encoder.for_task()
-    for batch in batches:
-        for rows in portions(batch["data"], 4 * PORTION_BYTES):
-            ids = encode(Texts.of(batch["data"][rows]))
-            yield batch[rows].drop_columns("data").append_column("ids", ids)
-
-
-def _encode(encoder: Encoder, decoder: Decoder | None, batches: Batches) -> Batches:
-    for rows in encoded_portions(encoder, batches):
+def _encode(encoder: TaskEncoder, decoder: Decoder | None, batches: Batches) -> Batches:
+    for rows in encoder.encoded_portions(batches):
         yield rows.append_column("decoded", decoder.decode(rows["ids"])) if decoder else rows
 
 

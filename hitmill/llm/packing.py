@@ -10,7 +10,7 @@ to the next smaller slot, and its remainder is placed like any other piece.
 
 import functools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.llm.bpe import encoded_portions
+from hitmill.llm.bpe import TaskEncoder
 from hitmill.llm.columns import text_bytes
 from hitmill.llm.texts import Batches
-from hitmill.llm.tokenizer import Encoder
 
 ID_TYPE = np.dtype("<u4")
 
@@ -110,21 +109,24 @@ def pack_documents(
     if capacity < 1 or classes < 1 or not 0 <= max_waste <= 1:
         raise ValueError("capacity and classes must be positive, and max_waste a share")
     new_packer = functools.partial(HarmonicPacker, capacity, classes, max_waste)
+    encoder = TaskEncoder(docs.sparkSession, tokenizer_path)
     # Sorted, a task that is run again builds the same sequences whatever order its rows come in.
     return (
         docs.select(F.col("doc_id").cast("long"), text_bytes().alias("data"))
         .sortWithinPartitions("doc_id", "data")
         .withColumn("task", F.spark_partition_id())
         .mapInArrow(
-            functools.partial(_pack, Encoder(tokenizer_path), end_id, new_packer),
+            functools.partial(_pack, encoder, end_id, new_packer),
             ", ".join(f"{name} long" for name in _NUMBERS) + ", ids binary",
         )
     )
 
 
-def _pack(encoder: Encoder, end_id: int, new_packer: functools.partial, batches: Batches) -> Batches:
+def _pack(
+    encoder: TaskEncoder, end_id: int, new_packer: Callable[[], HarmonicPacker], batches: Batches
+) -> Batches:
     packer, ending, first_id, closed = new_packer(), np.array([end_id], ID_TYPE), 0, 0
-    for rows in encoded_portions(encoder, batches):
+    for rows in encoder.encoded_portions(batches):
         first_id = rows["task"][0].as_py() * _SEQUENCES_PER_TASK
         flat, bounds = rows["ids"].values.to_numpy(), rows["ids"].offsets.to_numpy()
         sequences = []

@@ -1,6 +1,6 @@
 """Encoding and decoding batches of texts with the vocabulary of a byte-level BPE tokenizer file.
 
-Texts are cut before white space into chunks, across which no token reaches. Only the distinct
+Texts are cut into chunks, mostly single words, across which no token reaches. Only the distinct
 chunks of a batch are looked at in Python; their ids are then copied to all their occurrences.
 """
 
@@ -35,7 +35,8 @@ _LAYOUTS = (
 # Printable Latin text, which every version of Unicode normalizes and classifies alike.
 _PLAIN = "\t\n\r" + "".join(map(chr, [*range(0x20, 0x7F), *range(0xA1, 0x250)]))
 _WORD_END = chr(256)
-_MAX_REMEMBERED = 1 << 19
+_SENTENCE_MARKS = ".,;:!?"
+_MEMO_BYTES, _ENTRY_BYTES = 192 << 20, 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,6 +58,8 @@ class Encoder:
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         plain = set(_PLAIN) - {special[0] for special in self._specials}
         self._unusual = re.compile(f"[^{re.escape(''.join(sorted(plain)))}]")
+        marks = set(_SENTENCE_MARKS).difference(*self._specials)
+        self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
         self._to_bytes = _bytes_by_symbol()
 
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
@@ -73,22 +76,12 @@ class Encoder:
                 spellings[token] = stem.translate(self._to_bytes) + _WORD_END * (stem != name)
         self._words = BacktrackingEncoder(spellings, merges, _WORD_END if suffix else "")
 
-    def for_task(self) -> Callable[[Texts], pa.Array]:
-        """A function from texts to their lists of ids, which remembers recent words."""
-        encode, find_unusual, split = self._words.encode, self._unusual.search, self._pattern.findall
-        lowers = self._normalizer is not None
-        words = _Memo(lambda word: array("i", encode(word.encode().decode("latin-1"))).tobytes())
-
-        def chunk_ids(raw: bytes) -> bytes:
-            chunk = raw.decode(errors="replace")
-            if find_unusual(chunk):
-                return self._encode_unusual(chunk)
-            return b"".join([words[word] for word in split(chunk.lower() if lowers else chunk)])
-
-        chunks = _Memo(chunk_ids)
+    def with_memory(self) -> Callable[[Texts], pa.Array]:
+        """A function from texts to their lists of ids, which remembers recent chunks."""
+        chunks = _Memo(self._encode_chunk)
 
         def encode_texts(texts: Texts) -> pa.Array:
-            cuts = _chunk_bounds(texts)
+            cuts = _chunk_bounds(texts, self._is_mark)
             found = Texts(texts.data, cuts).to_arrow().dictionary_encode()
             distinct = found.dictionary.to_numpy(zero_copy_only=False)
             packed = pa.array([chunks[raw] for raw in distinct], pa.binary())
@@ -98,6 +91,14 @@ class Encoder:
 
         return encode_texts
 
+    def _encode_chunk(self, raw: bytes) -> bytes:
+        chunk, ids = raw.decode(errors="replace"), array("i")
+        if self._unusual.search(chunk):
+            return self._encode_unusual(chunk)
+        for word in self._pattern.findall(chunk if self._normalizer is None else chunk.lower()):
+            ids.fromlist(self._words.encode(word.encode().decode("latin-1")))
+        return ids.tobytes()
+
     def _encode_unusual(self, chunk: str) -> bytes:
         """The library normalizes and splits such text, since its Unicode tables decide."""
         ids = array("i")
@@ -138,27 +139,30 @@ class Decoder:
 
 
 class _Memo(dict):
-    """Remembers a function's results, and starts afresh when it holds too many."""
+    """Remembers a function's results, and starts afresh when they take too much memory."""
 
-    def __init__(self, compute: Callable) -> None:
+    def __init__(self, compute: Callable[[bytes], bytes]) -> None:
         super().__init__()
-        self._compute = compute
+        self._compute, self._size = compute, 0
 
-    def __missing__(self, key: str | bytes) -> bytes:
-        if len(self) >= _MAX_REMEMBERED:
+    def __missing__(self, key: bytes) -> bytes:
+        if self._size > _MEMO_BYTES:
             self.clear()
+            self._size = 0
         self[key] = value = self._compute(key)
+        self._size += len(key) + len(value) + _ENTRY_BYTES
         return value
 
 
-def _chunk_bounds(texts: Texts) -> np.ndarray:
-    """Where texts start and end, and where a run of white space starts."""
+def _chunk_bounds(texts: Texts, is_mark: np.ndarray) -> np.ndarray:
+    """Where texts start and end, where white space starts, and where a mark follows a letter."""
     is_space, data = texts.is_space(), texts.data
     is_cut = np.append(is_space, True)
     is_cut[1:] &= ~is_space
     # A character that starts with one of these bytes may be white space too.
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= data[:-2] - np.uint8(0xE1) > 2
+    is_cut[1:-1] |= is_mark[data[1:]] & (data[:-1] - np.uint8(ord("a")) < 26)
     is_cut[texts.bounds] = True
     return np.flatnonzero(is_cut)
 

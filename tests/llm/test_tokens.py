@@ -22,7 +22,8 @@ from tests.helpers import rows_of
 from tests.llm.corpora import documents, odd_rows, prose, texts_of
 
 FRAGMENTS = [
-    *"aAsStT'!<|1½²İıΣßǅ́K😀日\0\x1c\x85\xa0\xad  　﻿ \t\n\r\x0b",
+    *"aAsStT'!.,;<|1½²İıΣßǅ😀日 \t\n\r\x0b",
+    *"\0\x1c\x85\xa0\xad\u0301\u037e\u2003\u2028\u212a\u3000\ufeff",
     *["  ", "'re", "'LL", "the", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 
@@ -30,7 +31,7 @@ FRAGMENTS = [
 @pytest.fixture(scope="module", params=[TOKENIZER, "byte_bpe_50k.json"])
 def assert_as_library(request):
     path = tokenizer_file(request.param)
-    encode, decoder, library = Encoder(path).for_task(), Decoder(path), Tokenizer.from_file(path)
+    encode, decoder, library = Encoder(path).with_memory(), Decoder(path), Tokenizer.from_file(path)
 
     def check(texts):
         expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
