@@ -18,6 +18,7 @@ from hitmill.llm.arrays import bounds_of, owners, sigmoid
 from hitmill.llm.columns import labelled_sample, map_texts, whole_text
 from hitmill.llm.optimizers import Adam
 from hitmill.llm.texts import Texts, Words, list_array, tally
+from hitmill.plans.lineage import WorkTables
 
 MAX_EXAMPLES = 12_000
 
@@ -47,11 +48,6 @@ class _Counts(NamedTuple):
         known = place >= 0
         return _Counts(self.row[known], place[known], self.times[known])
 
-    def holders(self, is_toxic: np.ndarray, words: int) -> np.ndarray:
-        """How many toxic, and how many clean texts have each of the numbered ``words``."""
-        sides = is_toxic[self.row], ~is_toxic[self.row]
-        return np.stack([np.bincount(self.word, side, words) for side in sides])
-
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -84,24 +80,15 @@ def fit_severity_model(
     they use the words that a first fit finds abusive. Null labels are ignored. Without a toxic
     example, the model finds everything clean.
     """
-    drawn = F.broadcast(labelled_sample(docs, labels, column, max_examples))
-    counted = map_texts(_word_lists, "array<struct<word: long, times: int>>", F.col("data"))
-    sample = (
-        docs.select("doc_id", "text")
-        .join(drawn, "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min(_lower_case()).alias("data"))
-        .groupBy("data")
-        .agg(F.greatest(F.max("label"), F.lit(0)).alias("grade"))
-        .select(F.xxhash64("data").alias("draw"), "grade", counted.alias("counts"))
-        .toArrow()
-        .sort_by("draw")
-    )
+    with WorkTables(docs.sparkSession, "severity") as work:
+        examples = work.store(_examples(docs, labelled_sample(docs, labels, column, max_examples)))
+        vocabulary = _candidate_words(examples)
+        listed = _word_lists(vocabulary).alias("counts")
+        sample = examples.select(F.xxhash64("data").alias("draw"), "grade", listed).toArrow()
+    sample = sample.sort_by("draw")
     lists, grades = sample["counts"].combine_chunks(), sample["grade"].to_numpy()
     entries = pc.list_parent_indices(lists), *lists.flatten().flatten()
     counts = _Counts(*(values.to_numpy() for values in entries))
-    vocabulary = _candidate_words(counts, grades)
-    counts = counts.within(vocabulary)
     weights, thresholds = _fit(counts, grades, len(vocabulary))
     if split_flags_into > 1 and grades.any():
         grades = _ranked_flags(counts, grades > 0, weights, split_flags_into)
@@ -141,29 +128,52 @@ def _count_words(texts: Texts) -> _Counts:
     return _Counts(*tally(np.concatenate(rows), np.concatenate(hashes)))
 
 
-def _word_lists(texts: Texts) -> pa.Array:
-    row, word, times = _count_words(texts)
-    entries = pa.StructArray.from_arrays([word, times.astype(np.int32)], ["word", "times"])
-    return list_array(bounds_of(np.bincount(row, minlength=len(texts))), entries)
+def _examples(docs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The distinct texts, as ``data``, of a bounded sample of labels, with their ``grade``."""
+    return (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(drawn), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min(_lower_case()).alias("data"))
+        .groupBy("data")
+        .agg(F.greatest(F.max("label"), F.lit(0)).alias("grade"))
+    )
+
+
+def _word_lists(vocabulary: np.ndarray | None = None) -> Column:
+    """The counts of all words of ``data`` by their hashes, or of a vocabulary's by their places."""
+
+    def count(texts: Texts) -> pa.Array:
+        counts = _count_words(texts)
+        row, word, times = counts if vocabulary is None else counts.within(vocabulary)
+        entries = pa.StructArray.from_arrays([word.astype(np.int64), times], ["word", "times"])
+        return list_array(bounds_of(np.bincount(row, minlength=len(texts))), entries)
 
+    return map_texts(count, "array<struct<word: long, times: long>>", F.col("data"))
 
-def _candidate_words(counts: _Counts, grades: np.ndarray) -> np.ndarray:
+
+def _candidate_words(examples: DataFrame) -> np.ndarray:
     """The words that are the most surely several times as common in toxic texts, sorted."""
-    words = pa.array(counts.word).dictionary_encode()
-    numbered = counts._replace(word=words.indices.to_numpy())
-    toxic, clean = numbered.holders(grades > 0, len(words.dictionary))
-    odds = np.count_nonzero(grades) / max(np.count_nonzero(grades == 0), 1)
-    merit = (toxic - _MIN_LIFT * odds * (clean + 1)) / np.sqrt(toxic + clean)
-    best = np.argsort(-merit, kind="stable")[:_CANDIDATE_WORDS]
-    return np.sort(words.dictionary.to_numpy()[best[merit[best] > 0]])
+    toxic, clean = F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") == 0)
+    all_toxic, all_clean = examples.select(toxic, clean).first()
+    excess = toxic - _MIN_LIFT * all_toxic / max(all_clean, 1) * (clean + 1)
+    best = (
+        examples.select("grade", F.explode(_word_lists()["word"]).alias("word"))
+        .groupBy("word")
+        .agg((excess / F.sqrt(F.count("*"))).alias("merit"))
+        .where(F.col("merit") > 0)
+        .orderBy(F.desc("merit"), "word")
+        .limit(_CANDIDATE_WORDS)
+    )
+    return np.sort(np.array([row.word for row in best.collect()], np.int64))
 
 
 def _fit(counts: _Counts, grades: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest penalised likelihood, by projected gradient descent."""
     weights, gaps = np.zeros(words), np.ones(grades.max(initial=0))
-    values = np.log1p(counts.times)
+    values, is_toxic = np.log1p(counts.times), grades[counts.row] > 0
     # An adaptive lasso: a word that many toxic texts have, and no clean one, is hardly held back.
-    toxic, clean = counts.holders(grades > 0, words) + 1
+    toxic, clean = (np.bincount(counts.word, side, words) + 1 for side in (is_toxic, ~is_toxic))
     penalties = _LASSO * clean / toxic
     optimizer = Adam([weights, gaps], _LEARNING_RATE, _STEPS)
     for _ in range(_STEPS):
