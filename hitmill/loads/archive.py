@@ -12,7 +12,7 @@ from hitmill.sources.parsing import COMMON_LAYOUT, Layout, parse_logs
 UNDATED = "undated"
 LINES_PER_FILE = 5_000_000
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _MARKED_LINES_PER_FILE = 10_000
 
 
