@@ -9,7 +9,7 @@ only decide where text goes, never whether it matches.
 
 Three things keep a passage that a third of the corpus shares from overloading a task. A batch sends
 one row per anchor to be counted. Equal excerpts are folded before they are shuffled. And a bucket
-that is still too large is dealt out again, with whole windows as anchors.
+that is still too large is dealt out again by longer anchors, at last by whole windows.
 """
 
 import functools
@@ -33,6 +33,7 @@ SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 _WINDOWS_PER_PASS = 1 << 15
 _WINDOWS_PER_EXCERPT = 1024
+_NARROWING = 12
 _LOW_HALF = 0xFFFFFFFF
 
 
@@ -160,7 +161,7 @@ def repeated_spans(docs: DataFrame, search: Search, spare_first: bool) -> DataFr
         if spare_first:
             repeats = repeats.where(F.col("source") < F.col("id"))
         spans = F.sort_array(F.collect_set(_packed(F.col("start"), F.col("end"))))
-        unpacked = F.transform(spans, lambda span: _unpacked(span)).alias("spans")
+        unpacked = F.transform(spans, _unpacked).alias("spans")
         return write_and_reload(repeats.groupBy("id", "tag").agg(unpacked), "spans")
 
 
@@ -221,9 +222,24 @@ def _matches(distinct: DataFrame, search: Search, work: WorkTables) -> DataFrame
     crowded = work.store(sizes.where(F.col("size") > search.bucket_bytes).select("id"))
     if crowded.isEmpty():
         return _match_buckets(distinct, search)
-    finer = replace(search, anchor_length=search.length)
+    leeway = (search.length - search.anchor_length) // _NARROWING
+    finer = replace(search, anchor_length=search.length - leeway)
     dealt_again = _repeats(work.store(distinct.join(crowded, "id", "left_semi")), finer, work)
-    return _match_buckets(distinct.join(crowded, "id", "left_anti"), search).union(dealt_again)
+    matched_here = _match_buckets(distinct.join(crowded, "id", "left_anti"), search)
+    return matched_here.unionByName(_chained(dealt_again))
+
+
+def _chained(repeats: DataFrame) -> DataFrame:
+    """Join an excerpt's overlapping repeats, before they are copied to all its occurrences."""
+    in_order = Window.partitionBy("id", "tag", "source").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        repeats.withColumn("after_gap", F.col("start") > reach)
+        .withColumn("chain", F.count_if("after_gap").over(in_order))
+        .groupBy("id", "tag", "source", "chain")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("chain")
+    )
 
 
 def _match_buckets(distinct: DataFrame, search: Search) -> DataFrame:
