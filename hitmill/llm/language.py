@@ -17,6 +17,7 @@ from hitmill.llm.columns import map_texts, text_bytes, whole_text
 from hitmill.llm.gru import PADDING, BidirectionalGru
 from hitmill.llm.optimizers import Adam
 from hitmill.llm.texts import Texts
+from hitmill.operators.joins import broadcast_if_small
 from hitmill.operators.ordered import top_per_group
 
 UNDETERMINED = "und"
@@ -66,12 +67,17 @@ def fit_language_model(
     """
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
-    excerpts = examples.where(F.col("lang").isNotNull() & _has_letter()).select(
+    usable = examples.select("text", "lang").where(F.col("lang").isNotNull() & _has_letter())
+    # Thinning first keeps what all the tasks offer to the limit near its size.
+    thinned = usable.join(broadcast_if_small(usable.groupBy("lang").count()), "lang").where(
+        F.pmod(draw, F.col("count")) < 2 * max_per_language
+    )
+    excerpts = thinned.select(
         "lang",
         draw.alias("draw"),
         F.substring("text", start.cast("int"), EXCERPT_CHARACTERS).cast("binary").alias("data"),
     )
-    sample = top_per_group(excerpts, ["lang"], ["draw"], max_per_language).toArrow()
+    sample = top_per_group(excerpts.distinct(), ["lang"], ["draw"], max_per_language).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
     named = sample["lang"].combine_chunks().dictionary_encode()
     languages = tuple(named.dictionary.to_pylist()) or (UNDETERMINED,)
