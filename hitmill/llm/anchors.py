@@ -112,7 +112,7 @@ class Search:
 
 
 class Spans(NamedTuple):
-    """Disjoint ranges of the bytes of a batch, in order; text ``i`` has those from ``bounds[i]``."""
+    """Disjoint byte ranges of a batch, in order; text ``i`` has those from ``bounds[i]``."""
 
     starts: np.ndarray
     ends: np.ndarray

@@ -1,8 +1,8 @@
 """Exact byte-pair encoding of one word in linear time, without replaying the merges.
 
 A sequence of tokens is a word's encoding exactly if every two neighbours are compatible, that is,
-if the merges would leave that pair as it is (Berglund and van der Merwe, 2023). So the encoder takes
-the longest token that is compatible with the last, and backs up when there is none. Since the
+if the merges would leave that pair as it is (Berglund and van der Merwe, 2023). So the encoder
+takes the longest token that is compatible with the last, and backs up when there is none. Since the
 encoding of a prefix is unique, a position that failed once is never tried again.
 """
 

@@ -83,7 +83,7 @@ class Shingles(NamedTuple):
         return float((1 / (x_wins / x + y_wins / y)).sum())
 
     def similarity_ceilings(self) -> np.ndarray:
-        """For every two texts an upper bound, from the weight that each gives to what they share."""
+        """For every two texts an upper bound, from the weights of the shingles that they share."""
         count, text = len(self.bounds) - 1, owners(self.bounds)
         _, kind, holders = np.unique(self.hashes, return_inverse=True, return_counts=True)
         common = np.flatnonzero(holders[kind] > 1)

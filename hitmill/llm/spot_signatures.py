@@ -28,7 +28,7 @@ _ROUNDING_SLACK = 1e-9
 
 @dataclass(frozen=True)
 class Spots:
-    """After each of ``anchors``, a chain takes every ``distance``-th content word, ``chain`` times."""
+    """After each of ``anchors``, take every ``distance``-th content word, ``chain`` times."""
 
     anchors: frozenset[str] = frozenset(" ".join(COMMON_WORDS.values()).split())
     distance: int = 1
@@ -89,7 +89,8 @@ def fingerprint_documents(
 def likeness(first: Column, second: Column, threshold: float = 0.0) -> Column:
     """The Jaccard similarity of two sets of signatures; 0 if their sizes rule out ``threshold``."""
     sizes = F.size(first), F.size(second)
-    jaccard = bind(F.size(F.array_intersect(first, second)), lambda both: both / (sum(sizes) - both))
+    common = F.size(F.array_intersect(first, second))
+    jaccard = bind(common, lambda both: both / (sum(sizes) - both))
     return F.when(_sizes_allow(*sizes, threshold), jaccard).otherwise(0.0)
 
 

@@ -94,7 +94,7 @@ def eight_bytes_at(data: np.ndarray, dtype: str, margin: int = 0) -> np.ndarray:
 
 
 def tally(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pair of a portion's text and a hash cut to 48 bits, in order, and how often it occurs."""
+    """Each pair of a portion's text and a hash cut to 48 bits, in order, and its count."""
     pairs, times = np.unique(text << 48 | (hashes >> 16).view(np.int64), return_counts=True)
     return pairs >> 48, pairs & (1 << 48) - 1, times
 

@@ -32,6 +32,7 @@ _LAYOUTS = (
     ([], ["ByteLevel"], ["ByteLevel"]),
     (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"], []),
 )
+_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 # Printable Latin text, which every version of Unicode normalizes and classifies alike.
 _PLAIN = "\t\n\r" + "".join(map(chr, [*range(0x20, 0x7F), *range(0xA1, 0x250)]))
 _WORD_END = chr(256)
@@ -113,14 +114,15 @@ class Encoder:
 
 
 class Decoder:
-    """Turns ids back into text through an offset table: all tokens' bytes, and where each starts."""
+    """Turns ids back into text through an offset table: where each token's bytes start."""
 
     def __init__(self, path: str) -> None:
         config, to_bytes = _read_config(path), _bytes_by_symbol()
         # A file without a decoder shows its tokens as they are named, with spaces between them.
-        self._separator = b"" if config["decoder"] else b" "
+        by_name = config["decoder"] is None
+        self._separator = b" " if by_name else b""
         shown = {
-            token: name.translate(to_bytes).encode("latin-1") if config["decoder"] else name.encode()
+            token: name.encode() if by_name else name.translate(to_bytes).encode("latin-1")
             for name, token in config["model"]["vocab"].items()
         }
         shown |= {token["id"]: token["content"].encode() for token in config["added_tokens"]}
@@ -171,7 +173,7 @@ def _read_config(path: str) -> dict:
     config = json.loads(Path(path).read_text(encoding="utf-8"))
     parts = [_steps(config[part]) for part in ("normalizer", "pre_tokenizer", "decoder")]
     layout, model = tuple([step["type"] for step in steps] for steps in parts), config["model"]
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = [model.get(name) for name in _UNSUPPORTED_OPTIONS]
     options += [step.get("add_prefix_space") for step in parts[1]]
     if model.get("type") != "BPE" or layout not in _LAYOUTS or any(options):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")

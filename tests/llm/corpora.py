@@ -62,7 +62,7 @@ def odd_rows() -> list[Row]:
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """Rows of id, text and optionally language and source, in three partitions with extra columns."""
+    """Rows of id, text and perhaps language and source, in three partitions with extra columns."""
     padded = [(*(*row, None, None)[:4], row[1] and len(row[1]) or None) for row in rows]
     extras = (F.lit("extra").alias(name) for name in CLASHING)
     return frame(spark, DOCUMENTS, padded).repartition(3).select("*", *extras)

@@ -21,7 +21,8 @@ def weighted(text, size=5):
 
 
 def probability_jaccard(x, y):
-    return sum(1 / sum(max(x[j] / x[i], y[j] / y[i]) for j in {*x, *y}) for i in x.keys() & y.keys())
+    shared = x.keys() & y.keys()
+    return sum(1 / sum(max(x[j] / x[i], y[j] / y[i]) for j in {*x, *y}) for i in shared)
 
 
 def test_signatures_estimate_the_exact_similarity_which_the_ceiling_bounds():

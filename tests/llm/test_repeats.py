@@ -76,7 +76,8 @@ def test_suffixes_are_sorted_however_long_their_ties(seed):
 def test_exactly_the_equal_windows_are_numbered_alike(match, anchor_length):
     draw, of_words = random.Random(0), match is extend_seeds
     texts = [" ".join(draw.choices(["a", "b", "b" * 9], k=draw.randrange(90))) for _ in range(200)]
-    contents = [w for text in texts for w in windows_of(tuple(text.split()) if of_words else text, 9)]
+    units = (tuple(text.split()) if of_words else text for text in texts)
+    contents = [window for text in units for window in windows_of(text, 9)]
     kinds = match(Windows(texts_of(texts), 9, anchor_length, of_words)).tolist()
     assert len(set(zip(kinds, contents, strict=True))) == len(set(kinds)) == len(set(contents))
 
@@ -90,7 +91,8 @@ def test_repeated_passages_go_from_all_but_the_earliest_document(spark, bucket_b
         kept = b" ".join(itertools.compress(words, ~gone)).decode()
         expected[doc_id, len(words), gone.sum(), kept, "extra"] += 1
     result = remove_repeated_passages(documents(spark, corpus()), bucket_bytes=bucket_bytes)
-    assert count_rows(result.select("doc_id", "n_words", "n_removed", "kept_text", "id")) == expected
+    columns = "doc_id", "n_words", "n_removed", "kept_text", "id"
+    assert count_rows(result.select(*columns)) == expected
 
 
 @pytest.mark.parametrize("bucket_bytes", [BUCKET_BYTES, EVERY_BUCKET_CROWDED])
