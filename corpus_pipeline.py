@@ -49,7 +49,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, and drop texts of which nothing is left.
+    """Cut out every passage of 200 bytes that occurs twice, and drop texts that this empties.
 
     Documents without such a passage, null and empty ones among them, stay exactly as they are.
     """
