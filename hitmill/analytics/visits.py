@@ -102,7 +102,7 @@ def url_transitions(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFram
 
 
 def _pages_by_slice(requests: DataFrame, gap: timedelta) -> DataFrame:
-    """The ``hits`` and the ``first`` and ``last`` view per client, slice and URL, in one shuffle."""
+    """``hits`` and the ``first`` and ``last`` view per client, slice and URL, in one shuffle."""
     view = F.struct("instant", "request_id", "url")
     return (
         _sliced_views(requests, gap)

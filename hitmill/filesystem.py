@@ -38,7 +38,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def create(self, name: str = "") -> None:
-        """Make the subfolder ``name`` or, by default, the folder itself, with any missing parents."""
+        """Make the subfolder ``name`` or, by default, the folder itself, with its parents."""
         if not self._filesystem.mkdirs(self._locate(name)):
             raise OSError(f"cannot create {self.child(name)}")
 

@@ -52,7 +52,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _behind_own_mark(lines: DataFrame, most_per_day: int) -> DataFrame:
-    """Whole files of lines that start with a byte-order mark, since a reader drops a file's first."""
+    """Whole files of lines that start with a byte-order mark, as readers drop a file's first."""
     files = math.ceil(most_per_day / _MARKED_LINES_PER_FILE)
     dealt = lines.withColumn("file", F.pmod(F.xxhash64("line", F.spark_partition_id()), files))
     text = F.concat(F.lit(_BYTE_ORDER_MARK), F.array_join(F.collect_list("line"), "\n"))

@@ -70,7 +70,7 @@ class ReportFolder(Folder):
         self.rename(f".{CLIENT_LIST}.{tag}.draft", CLIENT_LIST)
 
     def add_clients(self, ips: DataFrame) -> None:
-        """Sort ``ips`` into a list from ``write_client_list``, replacing only the files that grow."""
+        """Sort ``ips`` into a list from ``write_client_list``, replacing only files that grow."""
         spark, line = ips.sparkSession, F.col("line")
         parts = Folder(spark, self.child(CLIENT_LIST))
         listed = spark.read.text(parts.path).select("_metadata.file_name", "value")

@@ -7,7 +7,7 @@ from hitmill.sinks.commits import Combine, Commit, CommittedTable, Load
 
 
 class MergedTable(CommittedTable):
-    """A merge writes anew the partitions, values of the column ``partition_by``, that it touches."""
+    """A merge writes anew the partitions, values of ``partition_by``, that it touches."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: str, combine: Combine

@@ -44,7 +44,10 @@ def stream_error_monitoring(
     max_delay: timedelta = MAX_DELAY,
 ) -> list[DataStreamWriter]:
     """``stream_error_windows`` and ``stream_late_requests``: every row reaches one of the two."""
-    jobs = {"windows": (stream_error_windows, table_path), "late": (stream_late_requests, late_path)}
+    jobs = {
+        "windows": (stream_error_windows, table_path),
+        "late": (stream_late_requests, late_path),
+    }
     return [
         job(requests, path, posixpath.join(progress_path, name), max_delay=max_delay)
         for name, (job, path) in jobs.items()

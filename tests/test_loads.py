@@ -62,7 +62,7 @@ def test_a_new_day_opens_no_older_file_and_a_late_copy_is_still_dropped(spark, t
     for path, content in older_files.items():
         path.write_bytes(content)
     ingest.ingest_requests(old.union(new), *paths)
-    assert rows_of(ingest.read_outcomes(spark, *paths).select("line_id")) == [(0,), (1,), (2,), (3,)]
+    assert [row[0] for row in rows_of(ingest.read_outcomes(spark, *paths))] == [0, 1, 2, 3]
 
 
 def test_an_archive_holds_every_line_under_its_day(spark, tmp_path):

@@ -142,7 +142,8 @@ def test_every_client_is_scored_however_few_labels_there_are(
     path = str(tmp_path / "model")
     result = robots.robot_classifier(people_and_scanners, labels, date(2024, 3, 11), path)
     assert [row.score for row in result.collect()] == [score] * 39
-    assert {row.score for row in robots.score_clients(people_and_scanners, path).collect()} == {score}
+    rescored = robots.score_clients(people_and_scanners, path)
+    assert [row.score for row in rescored.collect()] == [score] * 39
 
 
 def test_expected_times_beat_the_median(spark, large_sample):

@@ -108,7 +108,8 @@ def test_the_graph_of_moves_comes_from_one_scan(spark, data_dir, plan_of):
 
 
 def test_following_links_shuffles_only_the_nodes(spark, plan_of):
-    links = Links(spark.range(600_000).selectExpr("id AS source", "id + 1 AS target"), MIN_HUB_EDGES)
+    edges = spark.range(600_000).selectExpr("id AS source", "id + 1 AS target")
+    links = Links(edges, MIN_HUB_EDGES)
     with links.fixed_partitions():
         assert shuffles(plan_of(links.leaving(spark.range(9).toDF("node")))) == 1
 

@@ -143,7 +143,7 @@ def test_many_small_loads_leave_few_layers(spark, tmp_path):
 def test_no_task_holds_all_names_of_a_folder_with_a_manifest(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create(MANIFEST)
-    lines = spark.range(200).select(F.col("id").cast("string").alias("file"), F.lit("").alias("line"))
+    lines = spark.range(200).selectExpr("string(id) AS file", "'' AS line")
     for _ in range(2):
         write_named_files(lines, folder, ["line"])
     names = list_named_files(spark, folder)

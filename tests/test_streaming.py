@@ -238,4 +238,5 @@ def test_one_call_keeps_both_the_windows_and_the_late_rows(spark, tmp_path):
     stream = watch_table(spark, str(inbox), "requests")
     for writer in windows.stream_error_monitoring(stream, *map(str, paths)):
         writer.trigger(availableNow=True).start().awaitTermination()
-    assert (windows.read_error_windows(spark, str(paths[0])).count(), stored_rows(paths[1])) == (2, 1)
+    assert windows.read_error_windows(spark, str(paths[0])).count() == 2
+    assert stored_rows(paths[1]) == 1
