@@ -27,6 +27,7 @@ MAX_EXAMPLES = 6000
 _RIDGE = 0.1
 _CALIBRATION_RIDGE = 2.0
 _HELD_OUT_ONE_IN = 4
+_HEATS = 256
 _SCORE_SCHEMA = "doc_id long, content_score double, metadata_score double, score double"
 
 
@@ -116,7 +117,10 @@ def pseudo_labels(
         functools.partial(_nominate, dict(weights), quotas, min_confidence),
         "doc_id long, content binary, metadata binary, teacher string, label int, doubt double",
     )
-    best = top_per_group(nominated, ["teacher", "label"], ["doubt", "doc_id"], max(quotas))
+    # Heats come first, so that what meets in the final does not grow with the number of tasks.
+    best = nominated.withColumn("heat", F.spark_partition_id() % _HEATS)
+    for rivals in (["teacher", "label", "heat"], ["teacher", "label"]):
+        best = top_per_group(best, rivals, ["doubt", "doc_id"], max(quotas))
     chosen = best.where(F.col("place") <= F.lit(list(quotas))[F.col("label")]).toArrow()
     return chosen.sort_by([(name, "ascending") for name in ("teacher", "label", "place")])
 
