@@ -5,14 +5,12 @@ its anchor, with a chain of the content words after it, and a document's fingerp
 its signatures. Sets of very different sizes cannot be alike, which prunes most comparisons.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.llm.columns import bind, whole_text
-from hitmill.plans.lineage import WorkTables, write_and_reload
 
 # Articles, conjunctions, prepositions and auxiliaries of English, German, French and Spanish.
 COMMON_WORDS = {
@@ -22,8 +20,9 @@ COMMON_WORDS = {
     "es": "al como con de del el en es la las los no para por que se su un una y",
 }
 
+ROUNDING_SLACK = 1e-9
+
 _SIGNATURE_BITS = 40
-_ROUNDING_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -94,79 +93,8 @@ def likeness(first: Column, second: Column, threshold: float = 0.0) -> Column:
     return F.when(_sizes_allow(*sizes, threshold), jaccard).otherwise(0.0)
 
 
-def match_fingerprints(
-    fingerprinted: DataFrame, threshold: float = 0.8
-) -> tuple[DataFrame, DataFrame]:
-    """All documents whose ``signatures`` reach ``threshold``, as two tables.
-
-    The first gives each ``doc_id`` its ``representative``, the least id with an equal fingerprint.
-    The second links representatives: ``first_id``, a ``second_id`` not below it, and ``likeness``.
-    Rows with a null id take no part.
-
-    Sets are partitioned by size, so that each meets only its own partition and the next, and only
-    through its rarest signatures: so many that a set which lacks them all cannot be alike.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must lie in (0, 1]")
-    identified = fingerprinted.where(F.col("doc_id").isNotNull())
-    with WorkTables(fingerprinted.sparkSession, "fingerprints") as work:
-        digest = F.unhex(F.md5("fingerprint")).alias("set")
-        rows = work.store(identified.select("doc_id", digest, "signatures"))
-        sets = work.store(
-            rows.groupBy("set", "signatures").agg(F.min("doc_id").alias("representative"))
-        )
-        members = rows.join(sets, "set").select("doc_id", "representative")
-        pairs = _candidates(work.store(_rarest_signatures(sets, threshold, work)), threshold)
-        for side in ("one", "other"):
-            named = sets.toDF(side, f"{side}_signatures", f"{side}_id")
-            pairs = pairs.join(named, side)
-        links = pairs.select(
-            F.least("one_id", "other_id").alias("first_id"),
-            F.greatest("one_id", "other_id").alias("second_id"),
-            likeness(F.col("one_signatures"), F.col("other_signatures")).alias("likeness"),
-        ).where(F.col("likeness") >= threshold)
-        return write_and_reload(members, "members"), write_and_reload(links, "links")
-
-
-def _rarest_signatures(sets: DataFrame, threshold: float, work: WorkTables) -> DataFrame:
-    """Each set's ``size``, and its rarest signatures with the number ``left`` from each on."""
-    entries = sets.select("set", F.explode("signatures").alias("signature"))
-    frequencies = work.store(entries.groupBy("signature").count())
-    ordered = (
-        entries.join(frequencies, "signature")
-        .groupBy("set")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("ordered"))
-    )
-    size = F.size("ordered")
-    rarest = F.slice("ordered", 1, size - F.ceil(threshold * size - _ROUNDING_SLACK) + 1)
-    return (
-        ordered.select("set", size.alias("size"), F.posexplode(rarest).alias("place", "entry"))
-        .where(F.col("entry.count") > 1)
-        .select("set", "size", (F.col("size") - F.col("place")).alias("left"), "entry.signature")
-    )
-
-
-def _candidates(rarest: DataFrame, threshold: float) -> DataFrame:
-    growth = max(-math.log(threshold), 0.01) + _ROUNDING_SLACK
-    partition = F.floor(F.log("size") / growth)
-    entry = F.struct("size", "set", "left")
-    reach = F.explode(F.array(partition, partition + 1)).alias("partition")
-    smaller = rarest.select("signature", reach, entry.alias("one"))
-    larger = rarest.select("signature", partition.alias("partition"), entry.alias("other"))
-    one, other = F.col("one"), F.col("other")
-    # If this is the rarest signature that two sets share, they share at most what is left of both.
-    most = F.least(one["left"], other["left"])
-    can_reach = most >= threshold * (one["size"] + other["size"] - most) - _ROUNDING_SLACK
-    return (
-        smaller.join(larger, ["signature", "partition"])
-        .where((one < other) & can_reach)
-        .select(one["set"].alias("one"), other["set"].alias("other"))
-        .distinct()
-    )
-
-
 def _sizes_allow(first: Column, second: Column, threshold: float) -> Column:
-    return F.least(first, second) >= threshold * F.greatest(first, second) - _ROUNDING_SLACK
+    return F.least(first, second) >= threshold * F.greatest(first, second) - ROUNDING_SLACK
 
 
 def _short_hash(*values: Column) -> Column:

@@ -7,7 +7,9 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from hitmill.llm.spot_signatures import Spots, fingerprint_documents, likeness, match_fingerprints
+from hitmill.llm import spot_matching
+from hitmill.llm.spot_matching import fingerprint_classes, match_fingerprints
+from hitmill.llm.spot_signatures import Spots, fingerprint_documents, likeness
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, edited, odd_rows, prose
 
@@ -28,8 +30,10 @@ def article(seed, words):
     return " ".join(joint + word for joint, word in zip(joints, prose(seed, words).split()))
 
 
-@pytest.mark.parametrize("threshold, spots", [(0.8, Spots()), (0.4, Spots(distance=2, chain=3))])
-def test_matching_finds_every_pair_at_the_threshold(spark, threshold, spots):
+@pytest.mark.parametrize(
+    "threshold, spots, per_tile", [(0.8, Spots(), 1024), (0.4, Spots(distance=2, chain=3), 3)]
+)
+def test_matching_finds_every_pair_at_the_threshold(spark, threshold, spots, per_tile):
     rows = [(n, edited(article(n % 3, 60 + n), n, n % 7)) for n in range(60)] + odd_rows()
     sets = sorted((n, chains(text, spots)) for n, text in rows if n is not None)
     leaders = {found: doc_id for doc_id, found in reversed(sets)}
@@ -39,11 +43,41 @@ def test_matching_finds_every_pair_at_the_threshold(spark, threshold, spots):
         if len(x & y) / len(x | y) >= threshold
     ]
     fingerprinted = fingerprint_documents(documents(spark, rows), spots=spots)
-    members, links = match_fingerprints(fingerprinted, threshold)
+    members, links = match_fingerprints(fingerprinted, threshold, per_tile)
     assert rows_of(members) == sorted((doc_id, leaders[found]) for doc_id, found in sets)
     assert expected and rows_of(links) == sorted(expected)
 
 
+def test_classes_are_the_components_of_all_links(spark, each_join_strategy):
+    start = article(9, 60)
+    chain = itertools.accumulate(range(12), lambda text, n: edited(text, n, 2), initial=start)
+    rows = [(n, edited(article(n % 2, 60), n, n % 7)) for n in range(50)]
+    rows += [*enumerate(chain, 100), *odd_rows()]
+    sets = [(n, chains(text, Spots())) for n, text in rows if n is not None]
+    leaders = list(range(len(sets)))
+    for (one, (_, x)), (other, (_, y)) in itertools.combinations(enumerate(sets), 2):
+        if len(x & y) / len(x | y) >= 0.8:
+            leaders = [leaders[one] if leader == leaders[other] else leader for leader in leaders]
+    classes = [[n for (n, _), leader in zip(sets, leaders) if leader == own] for own in leaders]
+    expected = sorted((n, min(ids), len(ids)) for (n, _), ids in zip(sets, classes))
+    found = fingerprint_classes(fingerprint_documents(documents(spark, rows)), sets_per_tile=4)
+    assert rows_of(found) == expected
+
+
+def test_a_crowd_of_near_copies_is_united_without_comparing_every_two(spark, monkeypatch):
+    verify, compared = spot_matching._SetIndex.verified, []
+
+    def counting(index, pairs):
+        compared.append(pairs.count())
+        return verify(index, pairs)
+
+    monkeypatch.setattr(spot_matching._SetIndex, "verified", counting)
+    rows = [(n, edited(article(1, 200), n, 2)) for n in range(500)]
+    found = fingerprint_classes(fingerprint_documents(documents(spark, rows)))
+    assert rows_of(found) == [(n, 0, len(rows)) for n, _ in rows]
+    assert sum(compared) < 4 * len(rows)
+
+
 def test_a_menu_before_the_text_leaves_the_fingerprint_alone(spark):
     text = article(1, 50)
     rows = [(1, text), (2, f"Home | News | Contact\n{text}"), (3, f"{text} the very end")]
@@ -59,5 +93,6 @@ def test_sets_of_unlike_sizes_are_not_compared(spark):
 
 
 def test_no_documents_give_no_rows(spark):
-    members, links = match_fingerprints(fingerprint_documents(documents(spark, [])))
-    assert members.collect() == links.collect() == []
+    nothing = fingerprint_documents(documents(spark, []))
+    members, links = match_fingerprints(nothing)
+    assert members.collect() == links.collect() == fingerprint_classes(nothing).collect() == []
