@@ -21,6 +21,7 @@ class Folder:
         location = self._path_class(str(path))
         self._filesystem = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path: str = self._filesystem.makeQualified(location).toString()
+        self.name = posixpath.basename(self.path)
 
     def child(self, name: str) -> str:
         """The full path of ``name`` in this folder."""
@@ -78,6 +79,8 @@ class ScratchFolder(Folder):
         super().__init__(spark, posixpath.join(parent, f"{purpose}-{uuid.uuid4().hex}"))
         self.create()
 
-    def remove(self) -> None:
-        """Delete the folder and everything in it."""
-        self._filesystem.delete(self._locate(""), True)
+    def remove(self, name: str = "") -> None:
+        """Delete the entry ``name`` or, by default, the folder itself, with everything in it."""
+        if name and name not in self.names():
+            raise FileNotFoundError(f"{self.path} has no entry {name!r}")
+        self._filesystem.delete(self._locate(name), True)

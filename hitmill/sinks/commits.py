@@ -45,6 +45,38 @@ class Commit:
         return f"version={self.version + 1:08d}-{uuid.uuid4().hex}"
 
 
+class CommitLog:
+    """The numbered commits of a table, each a small file in the folder ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def latest(self) -> Commit:
+        """Found by bisection, since a stream leaves too many commits to list for every batch."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.exists(_commit_name(version))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        latest = bisect.bisect_left(range(1, bound), True, key=is_missing)
+        if latest == 0:
+            return Commit()
+        return Commit(**json.loads(self._folder.read_text(_commit_name(latest))))
+
+    def append(
+        self, previous: Commit, partitions: dict[str, str], load: Load | None = None
+    ) -> Commit:
+        """Make ``partitions`` the table; this fails if ``previous`` is no longer the latest."""
+        commit = replace(previous, version=previous.version + 1, partitions=partitions)
+        if load is not None:
+            loads = previous.loads | {load.name: load.sequence}
+            commit = replace(commit, last_load=load.name, loads=loads)
+        self._folder.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
+        return commit
+
+
 class CommittedTable:
     """A table of figures in which rows of one key, stored or new, fold into one by ``combine``."""
 
@@ -54,51 +86,37 @@ class CommittedTable:
         self._combine = combine
         root = Folder(spark, path)
         self._data = Folder(spark, root.child("data"))
-        self._commits = Folder(spark, root.child("_commits"))
+        self._log = CommitLog(spark, root.child("_commits"))
 
     def has_applied(self, load: Load) -> bool:
         """Whether the table already includes ``load``."""
-        return self._latest_commit().includes(load)
+        return self._log.latest().includes(load)
 
     def last_load(self) -> str | None:
         """The name of the load that was merged most recently."""
-        return self._latest_commit().last_load
+        return self._log.latest().last_load
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for a retention job to remove."""
-        commit = self._latest_commit()
+        commit = self._log.latest()
         in_use = {folder.partition("/")[0] for folder in commit.partitions.values()}
         uncommitted = f"version={commit.version + 1:08d}"
         unused = (name for name in self._data.names() if name < uncommitted and name not in in_use)
         return [self._data.child(name) for name in unused]
 
-    def _commit(self, previous: Commit, partitions: dict[str, str], load: Load | None) -> None:
-        commit = replace(previous, version=previous.version + 1, partitions=partitions)
-        if load is not None:
-            loads = previous.loads | {load.name: load.sequence}
-            commit = replace(commit, last_load=load.name, loads=loads)
-        self._commits.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
-
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [self._data.child(folder) for folder in folders]
-        reader = self._spark.read.schema(self._schema)
-        if paths:
-            reader = reader.option("basePath", self._data.path)
-        return reader.parquet(*paths).select(*self._schema.names)
-
-    def _latest_commit(self) -> Commit:
-        """Found by bisection, since a stream leaves too many commits to list for every batch."""
-
-        def is_missing(version: int) -> bool:
-            return not self._commits.exists(_commit_name(version))
-
-        bound = 1
-        while not is_missing(bound):
-            bound *= 2
-        latest = bisect.bisect_left(range(1, bound), True, key=is_missing)
-        if latest == 0:
-            return Commit()
-        return Commit(**json.loads(self._commits.read_text(_commit_name(latest))))
+        return read_folders(self._spark, self._data, folders, self._schema)
+
+
+def read_folders(
+    spark: SparkSession, data: Folder, folders: Iterable[str], schema: StructType
+) -> DataFrame:
+    """The rows in some ``folders`` of ``data``, or none, with the values that their paths give."""
+    paths = [data.child(folder) for folder in folders]
+    reader = spark.read.schema(schema)
+    if paths:
+        reader = reader.option("basePath", data.path)
+    return reader.parquet(*paths).select(*schema.names)
 
 
 def _commit_name(version: int) -> str:

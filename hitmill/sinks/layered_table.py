@@ -18,20 +18,21 @@ class LayeredTable(CommittedTable):
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows as of now, or those whose key is a row of ``only``; later merges change none."""
-        rows = self._read(self._latest_commit().partitions.values())
+        rows = self._read(self._log.latest().partitions.values())
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         return self._combine(rows).to(self._schema)
 
     def merge(self, load: Load, changes: DataFrame) -> None:
         """Add ``changes`` as a layer, unless ``load`` is in the table. Nothing stored is read."""
-        previous = self._latest_commit()
+        previous = self._log.latest()
         if not previous.includes(load):
-            self._commit(previous, previous.partitions | self._layer(previous, changes, 0), load)
+            layer = self._layer(previous, changes, 0)
+            self._log.append(previous, previous.partitions | layer, load)
 
     def compact(self) -> None:
         """Fold all layers into one."""
-        previous = self._latest_commit()
+        previous = self._log.latest()
         if len(previous.partitions) > 1:
             self._fold(previous, list(previous.partitions))
 
@@ -45,7 +46,7 @@ class LayeredTable(CommittedTable):
             raise ValueError("a tier must hold at least two layers")
         tier = 0
         while True:
-            previous = self._latest_commit()
+            previous = self._log.latest()
             layers = [name for name in previous.partitions if _tier(name) == tier]
             if len(layers) < per_tier:
                 return
@@ -56,7 +57,7 @@ class LayeredTable(CommittedTable):
         folded = self._combine(self._read(previous.partitions[name] for name in layers))
         others = {name: path for name, path in previous.partitions.items() if name not in layers}
         tier = max(map(_tier, layers)) + 1
-        self._commit(previous, others | self._layer(previous, folded, tier), None)
+        self._log.append(previous, others | self._layer(previous, folded, tier))
 
     def _layer(self, previous: Commit, rows: DataFrame, tier: int) -> dict[str, str]:
         folder = previous.new_folder()

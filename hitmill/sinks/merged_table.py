@@ -17,18 +17,18 @@ class MergedTable(CommittedTable):
 
     def read(self) -> DataFrame:
         """The rows as of now. Later merges do not change what this DataFrame returns."""
-        return self._read(self._latest_commit().partitions.values())
+        return self._read(self._log.latest().partitions.values())
 
     def merge(self, load: Load, changes: DataFrame) -> list[str]:
         """Fold ``changes`` into the table unless ``load`` is in it; return the partitions written.
 
         Only partitions that ``changes`` touches are read or written.
         """
-        previous = self._latest_commit()
+        previous = self._log.latest()
         if previous.includes(load):
             return []
         written = self._write_partitions(changes, previous)
-        self._commit(previous, previous.partitions | written, load)
+        self._log.append(previous, previous.partitions | written, load)
         return sorted(written)
 
     def _write_partitions(self, changes: DataFrame, previous: Commit) -> dict[str, str]:
