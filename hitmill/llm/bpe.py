@@ -1,12 +1,13 @@
 """Byte-pair encoding and decoding of a corpus. Nothing is shuffled.
 
-The tokenizer file is read where the job is started, and travels with the tasks.
+The tokenizer file is read where the job is started, and each Python worker unpacks it once.
 """
 
 import functools
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +20,20 @@ class TaskEncoder:
     """An encoder that keeps its memory of words through all the tasks of a Python worker."""
 
     def __init__(self, spark: SparkSession, tokenizer_path: str) -> None:
-        self._encoder = Encoder(tokenizer_path)
+        packed = cloudpickle.dumps(Encoder(tokenizer_path))
         # A worker loads its own copy of a broadcast value once, and drops it after the job.
-        self._per_worker = spark.sparkContext.broadcast({})
+        self._per_worker = spark.sparkContext.broadcast({"packed": packed})
 
     def encoded_portions(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """A task's rows in bounded portions, with the bytes in ``data`` replaced by ``ids``."""
-        encode = self._per_worker.value.setdefault("encode", self._encoder.with_memory())
+        held = self._per_worker.value
+        if "encode" not in held:
+            held["encode"] = cloudpickle.loads(held["packed"]).with_memory()
         for batch in batches:
-            for rows in portions(batch["data"], 4 * PORTION_BYTES):
-                ids = encode(Texts.of(batch["data"][rows]))
+            for rows in portions(batch["data"], 2 * PORTION_BYTES):
+                ids = held["encode"](Texts.of(batch["data"][rows]))
+                # Workers are reused, so what Arrow holds back here would burden every later job.
+                pa.default_memory_pool().release_unused()
                 yield batch[rows].drop_columns("data").append_column("ids", ids)
 
 

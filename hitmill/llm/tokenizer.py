@@ -22,6 +22,7 @@ from hitmill.llm.backtracking import BacktrackingEncoder
 from hitmill.llm.texts import Texts, list_array
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+MEMO_BYTES = 24 << 20
 
 # How the ByteLevel pre-tokenizer splits text when the file gives no pattern of its own.
 _BYTE_LEVEL_PATTERN = (
@@ -37,7 +38,6 @@ _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _PLAIN = "\t\n\r" + "".join(map(chr, [*range(0x20, 0x7F), *range(0xA1, 0x250)]))
 _WORD_END = chr(256)
 _SENTENCE_MARKS = ".,;:!?"
-_MEMO_BYTES, _ENTRY_BYTES = 192 << 20, 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -77,16 +77,14 @@ class Encoder:
                 spellings[token] = stem.translate(self._to_bytes) + _WORD_END * (stem != name)
         self._words = BacktrackingEncoder(spellings, merges, _WORD_END if suffix else "")
 
-    def with_memory(self) -> Callable[[Texts], pa.Array]:
-        """A function from texts to their lists of ids, which remembers recent chunks."""
-        chunks = _Memo(self._encode_chunk)
+    def with_memory(self, memo_bytes: int = MEMO_BYTES) -> Callable[[Texts], pa.Array]:
+        """A function from texts to their lists of ids, which remembers ``memo_bytes`` of chunks."""
+        chunks = _Memo(self._encode_chunk, memo_bytes)
 
         def encode_texts(texts: Texts) -> pa.Array:
             cuts = _chunk_bounds(texts, self._is_mark)
             found = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-            distinct = found.dictionary.to_numpy(zero_copy_only=False)
-            packed = pa.array([chunks[raw] for raw in distinct], pa.binary())
-            ids = Texts.of(packed.take(found.indices))
+            ids = Texts.of(chunks.results(found.dictionary).take(found.indices))
             bounds = ids.bounds[np.searchsorted(cuts, texts.bounds)] // 4
             return list_array(bounds, ids.data.view(np.int32))
 
@@ -140,20 +138,32 @@ class Decoder:
         return pc.binary_join(lists, pa.scalar(self._separator))
 
 
-class _Memo(dict):
-    """Remembers a function's results, and starts afresh when they take too much memory."""
-
-    def __init__(self, compute: Callable[[bytes], bytes]) -> None:
-        super().__init__()
-        self._compute, self._size = compute, 0
-
-    def __missing__(self, key: bytes) -> bytes:
-        if self._size > _MEMO_BYTES:
-            self.clear()
-            self._size = 0
-        self[key] = value = self._compute(key)
-        self._size += len(key) + len(value) + _ENTRY_BYTES
-        return value
+class _Memo:
+    """Remembers a function's results in Arrow columns, a fraction of the size of a dictionary.
+
+    When they outgrow ``limit`` bytes, the older half stays: common keys are met early.
+    """
+
+    def __init__(self, compute: Callable[[bytes], bytes], limit: int) -> None:
+        self._compute, self._limit = compute, limit
+        self._keys = self._values = pa.array([], pa.binary())
+
+    def results(self, keys: pa.Array) -> pa.Array:
+        """The result for each of ``keys``, which must be distinct."""
+        wanted_at = pc.index_in(self._keys, keys)
+        places = np.full(len(keys), -1)
+        places[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._keys) + np.arange(len(unknown))
+        new_keys = keys.take(unknown)
+        new_values = pa.array([self._compute(key) for key in new_keys.to_pylist()], pa.binary())
+        self._keys = pa.concat_arrays([self._keys, new_keys])
+        self._values = pa.concat_arrays([self._values, new_values])
+        results = self._values.take(places)
+        while len(self._keys) and self._keys.nbytes + self._values.nbytes > self._limit:
+            half = len(self._keys) // 2
+            self._keys, self._values = self._keys[:half], self._values[:half]
+        return results
 
 
 def _chunk_bounds(texts: Texts, is_mark: np.ndarray) -> np.ndarray:

@@ -61,6 +61,14 @@ def test_any_texts_are_encoded_and_decoded_as_by_the_library(assert_as_library,
     assert_as_library(texts)
 
 
+@pytest.mark.parametrize("memo_bytes", [0, 3000])
+def test_a_memory_that_overflows_changes_no_id(library, memo_bytes):
+    encode = Encoder(tokenizer_file(TOKENIZER)).with_memory(memo_bytes)
+    for text in ["", *(prose(seed % 3, 200) for seed in range(7)), ""]:
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert encode(texts_of([text])).to_pylist() == [expected]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_backtracking_equals_merging_for_any_merge_table(seed):
     draw, names, merges = random.Random(seed), ["a", "b"], []
