@@ -178,9 +178,9 @@ def _repeats(texts: DataFrame, search: Search, work: WorkTables) -> DataFrame:
         .withColumns({"tag": F.xxhash64("data"), "size": F.length("data")})
     )
     matches = _matches(distinct, search, work)
-    located = excerpts.join(
-        matches.withColumnsRenamed({"id": "anchor", "tag": "variant"}), ["anchor", "variant"]
-    )
+    matches = matches.withColumnsRenamed({"id": "anchor", "tag": "variant"})
+    # Repeated text compresses so well that Spark would take either side for one to broadcast.
+    located = excerpts.join(matches.hint("merge"), ["anchor", "variant"])
     edges = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
     return located.select("id", "tag", *edges, "source")
 

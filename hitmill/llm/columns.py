@@ -56,12 +56,13 @@ def with_lookup(
     """Add the columns that ``derive`` makes from each document's row of ``table``, or from null.
 
     ``keys`` maps the table's key columns to expressions over the documents. Whatever the
-    documents' other columns are called, they cannot be confused with the table's.
+    documents' other columns are called, they cannot be confused with the table's. The table grows
+    with the corpus, so it is never broadcast, however small its compressed files are.
     """
     name = unique_name()
     found = F.col(name)
     matching = [value == found[key] for key, value in keys.items()]
-    joined = docs.join(table.select(F.struct("*").alias(name)), matching, "left")
+    joined = docs.join(table.select(F.struct("*").alias(name)).hint("merge"), matching, "left")
     return joined.withColumns(dict(derive(found))).drop(name)
 
 

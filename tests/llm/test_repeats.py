@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import duckdb
@@ -18,6 +19,7 @@ from hitmill.llm.suffix_array import (
     group_by_prefix,
     remove_repeated_bytes,
 )
+from hitmill.plans import lineage
 from hitmill.plans.catalog import equivalent_sql
 from tests.helpers import count_rows, rows_of
 from tests.llm.corpora import documents, edited, odd_rows, prose, texts_of
@@ -118,6 +120,20 @@ def test_no_documents_give_no_rows(spark, remove):
     assert remove(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
+def test_only_the_list_of_crowded_buckets_is_broadcast(spark, remove, monkeypatch, capsys):
+    store = lineage._stored
+
+    def explain_and_store(rows, path):
+        rows.explain()
+        return store(rows, path)
+
+    monkeypatch.setattr(lineage, "_stored", explain_and_store)
+    remove(documents(spark, corpus()), bucket_bytes=2_000).explain()
+    keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", capsys.readouterr().out)
+    assert {re.sub(r"#\w+", "", key) for key in keys} == {"id"}
+
+
 def test_the_passage_query_matches_its_sql(spark, data_root):
     folder = data_root / "sf0.001"
     with duckdb.connect() as connection:
