@@ -1,6 +1,7 @@
 """Visits, and the moves from page to page within them."""
 
 import functools
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -17,6 +18,7 @@ from hitmill.sources.tables import read_requests
 
 VISIT_GAP = timedelta(minutes=30)
 CHECKOUT = ("shop/cart/add", "shop/cart", "shop/order/check", "shop/order/pay")
+REQUESTS_PER_TASK = 500_000
 
 
 def ip_visits(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
@@ -25,18 +27,28 @@ def ip_visits(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     A time slice no longer than the gap cannot hold two visits of a client. So visits are found
     among slices, of which even a proxy has only a few an hour, and never among single requests.
     """
-    pages = _pages_by_slice(requests, gap)
+    tasks, visit = _task_count(requests), ["ip", "visit_no"]
+    views = _sliced_views(requests, gap).repartition(tasks, "ip", SLICE)
+    # A slice's first and last view travel on with their own page alone.
+    edges = {n: F.when(F.col(n)["url"] == F.col("url"), F.col(n)) for n in ("first", "last")}
+    totals = F.sum("hits").alias("hits"), F.min("first").alias("first"), F.max("last").alias("last")
     return (
-        pages.select("ip", SLICE, "url", "hits")
-        .join(_numbered_slices(pages, gap), ["ip", SLICE])
-        .groupBy("ip", "visit_no")
-        .agg(
-            from_epoch_micros(F.min("first")["instant"]).alias("start_at"),
-            from_epoch_micros(F.max("last")["instant"]).alias("end_at"),
-            F.sum("hits").alias("hits"),
-            F.count_distinct("url").alias("urls"),
-            F.min("first")["url"].alias("entry_url"),
-            F.max("last")["url"].alias("exit_url"),
+        _pages_by_slice(views)
+        .join(_numbered_slices(views, gap, tasks).hint("merge"), ["ip", SLICE])
+        .withColumns(edges)
+        .repartition(tasks, *visit, "url")
+        .groupBy(*visit, "url")
+        .agg(*totals)
+        .groupBy(*visit)
+        .agg(*totals, F.count("*").alias("urls"))
+        .select(
+            *visit,
+            from_epoch_micros(F.col("first.instant")).alias("start_at"),
+            from_epoch_micros(F.col("last.instant")).alias("end_at"),
+            "hits",
+            "urls",
+            F.col("first.url").alias("entry_url"),
+            F.col("last.url").alias("exit_url"),
         )
     )
 
@@ -52,7 +64,9 @@ def visit_funnel(
     if not path:
         raise ValueError("a path needs at least one page")
     visit, view = ["ip", "visit_no"], F.struct("instant", "request_id").alias("view")
-    slices = checkpoint(_numbered_slices(_pages_by_slice(requests, gap), gap).select(*visit, SLICE))
+    tasks = _task_count(requests)
+    all_views = _sliced_views(requests, gap).repartition(tasks, "ip", SLICE)
+    slices = checkpoint(_numbered_slices(all_views, gap, tasks).select(*visit, SLICE))
     views = _sliced_views(requests.where(F.col("url").isin(list(path))), gap)
     views = checkpoint(views.join(slices, ["ip", SLICE]).select(*visit, "url", view))
 
@@ -101,24 +115,28 @@ def url_transitions(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFram
     return joined.select("from_url", "to_url", "moves", share.alias("share"), "avg_gap_seconds")
 
 
-def _pages_by_slice(requests: DataFrame, gap: timedelta) -> DataFrame:
-    """``hits`` and the ``first`` and ``last`` view per client, slice and URL, in one shuffle."""
-    view = F.struct("instant", "request_id", "url")
-    return (
-        _sliced_views(requests, gap)
-        .repartition("ip", SLICE)
-        .distinct()
-        .groupBy("ip", SLICE, "url")
-        .agg(F.count("*").alias("hits"), F.min(view).alias("first"), F.max(view).alias("last"))
-    )
+def _task_count(requests: DataFrame) -> int:
+    """So many tasks that each one's share, and with it its memory, does not grow with the log."""
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(requests.count() / REQUESTS_PER_TASK))
 
 
-def _numbered_slices(pages: DataFrame, gap: timedelta) -> DataFrame:
+def _pages_by_slice(views: DataFrame) -> DataFrame:
+    """``hits`` per client, slice and URL, from one sort in which resent copies rank alike."""
+    in_order = Window.partitionBy("ip", SLICE, "url").orderBy("instant", "request_id")
+    hits = F.dense_rank().over(in_order).alias("hits")
+    is_last = F.lead("url").over(in_order).isNull().alias("is_last")
+    return views.select("ip", SLICE, "url", hits, is_last).where("is_last").drop("is_last")
+
+
+def _numbered_slices(views: DataFrame, gap: timedelta, tasks: int) -> DataFrame:
+    view = F.struct("instant", "request_id", "url")
     in_order = Window.partitionBy("ip").orderBy(SLICE)
     pause = F.col("first.instant") - F.lag("last.instant").over(in_order)
     return (
-        pages.groupBy("ip", SLICE)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        views.groupBy("ip", SLICE)
+        .agg(F.min(view).alias("first"), F.max(view).alias("last"))
+        .repartition(tasks, "ip")
         .withColumn("opens", F.coalesce(pause > micros(gap), F.lit(True)))
         .withColumn("visit_no", F.count_if("opens").over(in_order))
     )

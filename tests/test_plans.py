@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from hitmill.analytics.quality import draw_line_ids
-from hitmill.analytics.visits import url_arrivals
+from hitmill.analytics.visits import ip_visits, url_arrivals
 from hitmill.operators.graphs import MIN_HUB_EDGES, Links
 from hitmill.plans.catalog import named_queries
 from hitmill.plans.lineage import CHECKPOINT_SETTING, WorkTables, new_work_path, shared_folder
@@ -103,6 +103,20 @@ def test_scans_and_shuffles_after_the_last_checkpoint(plan_of, query, scans, exc
     assert (plan.count("FileScan"), shuffles(plan)) == (scans, exchanges)
 
 
+def test_twice_the_requests_are_cut_into_visits_by_twice_the_tasks(spark, plan_of):
+    def tasks(rows):
+        requests = spark.range(rows).selectExpr(
+            "id AS request_id",
+            "string(id % 999) AS ip",
+            "string(id % 99) AS url",
+            "CAST(timestamp_seconds(id) AS timestamp_ntz) AS logged_at",
+        )
+        plan = plan_of(ip_visits(requests))
+        return [int(n) for n in re.findall(r"hashpartitioning\(ip#\w+, slice#\w+, (\d+)", plan)]
+
+    assert tasks(400_000_000) == [2 * n for n in tasks(200_000_000)] != []
+
+
 def test_the_graph_of_moves_comes_from_one_scan(spark, data_dir, plan_of):
     assert plan_of(url_arrivals(read_requests(spark, data_dir))).count("FileScan") == 1
 
