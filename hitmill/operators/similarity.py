@@ -8,12 +8,13 @@ pairs that pass are checked against the sets themselves, so the result is exact.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitmill.operators.joins import Lookup
+from hitmill.operators.joins import SALT, HotKeys, Lookup
 from hitmill.plans.lineage import checkpoint
 from hitmill.session import shuffle_partitions
 
 PACK_SIZE = 1_000
 
+_BITMAP_WORDS = tuple(f"bits{number}" for number in range(8))
 _ROUNDING_SLACK = 1e-6
 
 
@@ -66,53 +67,78 @@ def _pack_count(items: Column, size: int) -> Column:
     return F.pow(F.lit(2), F.greatest(F.ceil(F.log2(items / size)), F.lit(0))).cast("long")
 
 
+def _bitmaps(entries: DataFrame) -> DataFrame:
+    """Each set's bitmap, in which every item flips one bit."""
+    word = F.pmod(F.shiftright("bucket", 6), len(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bucket", 64).cast("int"))
+    words = (
+        F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_BITMAP_WORDS)
+    )
+    return entries.groupBy("owner", "size").agg(*words)
+
+
 def _rarest_items(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each ``set`` once per ``bucket``: one of so many rare items that any like set has one."""
+    """Each set once per ``bucket``: one of so many rare items that any like set has one.
+
+    A row holds the set's bitmap, and how many of its items are ``rarer``.
+    """
     entries = sets.select("owner", "size", F.explode("items").alias("item"))
     entries = entries.select("owner", "size", F.xxhash64("item").alias("bucket"))
     holders = entries.groupBy("bucket").agg(F.count("*").alias("holders"))
     counted = checkpoint(Lookup(holders, ["bucket"], "holders").attach(entries, spread_by="owner"))
     # Equally rare items are taken or left together, so that no task sorts the items of a huge set.
-    whole_set, size = Window.partitionBy("owner"), F.col("size")
-    rarer = F.sum("items").over(whole_set.orderBy("holders")) - F.col("items")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bucket", 64).cast("int"))
+    rarer = F.sum("items").over(Window.partitionBy("owner").orderBy("holders")) - F.col("items")
     levels = (
         counted.groupBy("owner", "size", "holders")
-        .agg(F.count("*").alias("items"), F.bit_xor(bit).alias("bits"))
-        .withColumns({"rarer": rarer, "bits": F.bit_xor("bits").over(whole_set)})
-        .where(F.col("rarer") <= (1 - threshold) * size + _ROUNDING_SLACK)
+        .agg(F.count("*").alias("items"))
+        .withColumn("rarer", rarer)
+        .where(F.col("rarer") <= (1 - threshold) * F.col("size") + _ROUNDING_SLACK)
         .where(F.col("holders") > 1)
     )
     rarest = Lookup(levels, ["owner", "size", "holders"], "items").attach(counted, "bucket")
-    return checkpoint(rarest.select("bucket", F.struct("size", "owner", "bits").alias("set")))
+    bitmaps = Lookup(_bitmaps(entries), ["owner", "size"], "size")
+    return checkpoint(bitmaps.attach(rarest.drop("holders", "items"), "bucket"))
 
 
 def _candidates(sets: DataFrame, threshold: float, pack_size: int) -> DataFrame:
-    """The pairs of owners whose sets share a rare item, and differ little in size and bitmap."""
-    spark = sets.sparkSession
-    buckets = _pack(_rarest_items(sets, threshold), "bucket", "set", pack_size)
-    crowded = checkpoint(buckets.where((F.col("packs") > 1) | (F.size("items") > 1)))
-    smaller, larger = F.col("smaller"), F.col("larger")
-    # Every item flips one bit, so two sets differ in at least as many items as bits.
-    differing = F.bit_count(smaller["bits"].bitwiseXOR(larger["bits"]))
-    allowed = (1 - threshold) / (1 + threshold) * (smaller["size"] + larger["size"])
+    """The pairs of owners whose sets share a rare item, and differ little in size and bitmap.
+
+    The set ``_a`` is the smaller. All tests are part of the join, so no other pair is shuffled.
+    """
+
+    def may_differ(items: Column, both_sizes: Column) -> Column:
+        return items <= (1 - threshold) / (1 + threshold) * both_sizes + _ROUNDING_SLACK
+
+    larger = _rarest_items(sets, threshold)
+    # At most half of the items in which two sets differ belong to the smaller one.
+    suits_smaller = may_differ(F.col("rarer"), F.col("size"))
+    hot = _hot_buckets(larger, suits_smaller, pack_size**2)
+    smaller = hot.replicate(larger.where(suits_smaller))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    # Two sets differ in at least as many items as bits, and in all before their rarest common one.
+    bits = sum(F.bit_count(F.col(f"{n}_a").bitwiseXOR(F.col(f"{n}_b"))) for n in _BITMAP_WORDS)
     return (
-        _suffixed(crowded, "_a", "bucket")
-        .join(_suffixed(crowded, "_b", "bucket"), "bucket")
-        .repartition(shuffle_partitions(spark), "bucket", "pack_a", "pack_b")
-        .withColumn("smaller", F.explode("items_a"))
-        .withColumn("larger", F.explode("items_b"))
-        .where(differing <= allowed + _ROUNDING_SLACK)
-        .where((smaller < larger) & (smaller["size"] / larger["size"] >= threshold))
-        .select(
-            smaller["owner"].alias("owner_a"),
-            _pack_count(smaller["size"], pack_size).alias("packs_a"),
-            larger["owner"].alias("owner_b"),
-        )
+        _suffixed(hot.scatter(larger, "owner"), "_b", "bucket", SALT)
+        .join(_suffixed(smaller, "_a", "bucket", SALT).hint("merge"), ["bucket", SALT])
+        .where((size_a < size_b) | (size_a == size_b) & (F.col("owner_a") < F.col("owner_b")))
+        .where(size_a / size_b >= threshold)
+        .where(may_differ(F.col("rarer_a") + F.col("rarer_b"), size_a + size_b))
+        .where(may_differ(bits, size_a + size_b))
+        .select("owner_a", _pack_count(size_a, pack_size).alias("packs_a"), "owner_b")
         .distinct()
     )
 
 
+def _hot_buckets(rarest: DataFrame, suits_smaller: Column, min_pairs: int) -> HotKeys:
+    """The buckets with more pairs to compare than both a task's fair share and ``min_pairs``."""
+    pairs = (F.count("*") * F.count_if(suits_smaller)).alias("pairs")
+    buckets = checkpoint(rarest.groupBy("bucket").agg(pairs))
+    total = buckets.select(F.sum("pairs")).first()[0] or 0
+    fair_share = total / shuffle_partitions(rarest.sparkSession)
+    return HotKeys(buckets, ["bucket"], "pairs", max(fair_share, min_pairs))
+
+
 def _overlaps(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """The exact overlap of each candidate; a pack of the larger set meets one of the smaller."""
     common = F.sum(F.size(F.array_intersect("items_a", "items_b")))

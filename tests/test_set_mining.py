@@ -8,6 +8,7 @@ import pytest
 
 from hitmill.analytics.abuse import query_similar_ips
 from hitmill.analytics.navigation import frequent_url_sets, query_frequent_url_sets
+from hitmill.operators import similarity
 from hitmill.operators.itemsets import frequent_sets
 from hitmill.operators.similarity import PACK_SIZE, similar_sets
 from tests.comparing import run_sql
@@ -43,6 +44,23 @@ def test_a_pair_exactly_at_the_threshold_qualifies(spark):
     assert rows_of(found) == all_similar_pairs(sets) != []
 
 
+def test_large_unlike_sets_are_ruled_out_before_their_items_are_shuffled(spark, monkeypatch):
+    check, checked = similarity._overlaps, []
+
+    def note_and_check(candidates, sets):
+        checked.extend(rows_of(candidates.select("owner_a", "owner_b")))
+        return check(candidates, sets)
+
+    monkeypatch.setattr(similarity, "_overlaps", note_and_check)
+    draw = random.Random(0)
+    sets = {str(n): draw.sample(range(1_000), 200) for n in range(60)}
+    sets["near"] = sets["0"][:140]
+    rows = [(owner, str(item)) for owner, items in sets.items() for item in items]
+    found = similar_sets(frame(spark, "owner string, item string", rows), threshold=0.7)
+    assert rows_of(found) == all_similar_pairs(sets) != []
+    assert checked == [("near", "0")]
+
+
 def test_similar_clients_of_the_sample(spark, data_root):
     sql = "SELECT ip, list(DISTINCT url) FROM requests WHERE ip NOTNULL AND url NOTNULL GROUP BY ip"
     sets = dict(zip(*run_sql(sql, data_root / "sf0.01").to_pydict().values()))
