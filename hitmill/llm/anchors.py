@@ -9,7 +9,8 @@ only decide where text goes, never whether it matches.
 
 Three things keep a passage that a third of the corpus shares from overloading a task. A batch sends
 one row per anchor to be counted. Equal excerpts are folded before they are shuffled. And a bucket
-that is still too large is dealt out again by longer anchors, at last by whole windows.
+that is still too large is matched in shards. Only a shard's earliest occurrence of each window is
+then dealt out again by longer anchors, at last by whole windows, to meet those of the other shards.
 """
 
 import functools
@@ -154,10 +155,9 @@ def repeated_spans(docs: DataFrame, search: Search, spare_first: bool) -> DataFr
         *(value.alias(name) for name, value in document_key().items()),
         text_bytes().alias("data"),
         ordered_id().alias("origin"),
-        F.lit(1).cast("long").alias("copies"),
     )
     with WorkTables(docs.sparkSession, "repeats") as work:
-        repeats = _repeats(texts, search, work)
+        repeats = _repeats(texts, texts.withColumn("start", F.lit(0)), search, work)
         if spare_first:
             repeats = repeats.where(F.col("source") < F.col("id"))
         spans = F.sort_array(F.collect_set(_packed(F.col("start"), F.col("end"))))
@@ -165,16 +165,17 @@ def repeated_spans(docs: DataFrame, search: Search, spare_first: bool) -> DataFr
         return write_and_reload(repeats.groupBy("id", "tag").agg(unpacked), "spans")
 
 
-def _repeats(texts: DataFrame, search: Search, work: WorkTables) -> DataFrame:
-    """``id``, ``tag``, ``start`` and ``end`` of repeats, and as ``source`` their least origin.
+def _repeats(texts: DataFrame, parts: DataFrame, search: Search, work: WorkTables) -> DataFrame:
+    """``id``, ``tag``, ``start`` and ``end`` of repeats, and as ``source`` one of their origins.
 
-    Each of ``texts`` stands for ``copies`` equal ones, of which the least ``origin`` is given.
-    The distinct excerpts are such texts in turn, with their anchor as id.
+    The source is less than the text's own ``origin`` wherever that of any occurrence is. Only the
+    ``parts`` are searched, each the ``data`` from byte ``start`` of one of the ``texts``. The
+    distinct excerpts are such texts in turn, with their anchor as id.
     """
-    excerpts = work.store(_excerpts(texts, work.store(_shared_places(texts, search))))
+    excerpts = work.store(_excerpts(texts, work.store(_shared_places(parts, search))))
     distinct = work.store(
         excerpts.groupBy(F.col("anchor").alias("id"), "data")
-        .agg(F.min("origin").alias("origin"), F.sum("copies").alias("copies"))
+        .agg(F.min("origin").alias("origin"), F.count("*").alias("copies"))
         .withColumns({"tag": F.xxhash64("data"), "size": F.length("data")})
     )
     matches = _matches(distinct, search, work)
@@ -185,9 +186,9 @@ def _repeats(texts: DataFrame, search: Search, work: WorkTables) -> DataFrame:
     return located.select("id", "tag", *edges, "source")
 
 
-def _shared_places(texts: DataFrame, search: Search) -> DataFrame:
+def _shared_places(parts: DataFrame, search: Search) -> DataFrame:
     """For each text, the ``places`` of the excerpts whose anchor occurs more than once."""
-    anchored = texts.select("id", "tag", "copies", "data").mapInArrow(
+    anchored = parts.select("id", "tag", "start", "data").mapInArrow(
         functools.partial(_anchor_rows, search),
         "id long, tag long, place long, anchor long, salt int, is_shared boolean",
     )
@@ -210,7 +211,7 @@ def _excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
     cut = bind(F.col("data"), lambda data: F.transform("places", lambda at: excerpt(data, at)))
     return (
         texts.join(places.hint("shuffle_hash"), ["id", "tag"])
-        .select("id", "tag", "origin", "copies", F.inline(cut))
+        .select("id", "tag", "origin", F.inline(cut))
         .withColumn("variant", F.xxhash64("data"))
     )
 
@@ -219,14 +220,25 @@ def _matches(distinct: DataFrame, search: Search, work: WorkTables) -> DataFrame
     if search.anchor_length == search.length:
         return _match_buckets(distinct, search)
     sizes = distinct.groupBy("id").agg(F.sum("size").alias("size"))
-    crowded = work.store(sizes.where(F.col("size") > search.bucket_bytes).select("id"))
+    shards = F.ceil(F.col("size") / max(search.bucket_bytes, 1)).alias("shards")
+    crowded = work.store(sizes.where(F.col("size") > search.bucket_bytes).select("id", shards))
     if crowded.isEmpty():
         return _match_buckets(distinct, search)
+    matched_here = _match_buckets(distinct.join(crowded, "id", "left_anti"), search)
+    crowd = work.store(distinct.join(crowded, "id"))
+    return matched_here.unionByName(_match_shards(crowd, search, work))
+
+
+def _match_shards(crowd: DataFrame, search: Search, work: WorkTables) -> DataFrame:
+    """The repeats within each of a bucket's ``shards``, and those between the shards."""
+    shard = F.xxhash64("id", F.pmod("tag", "shards"))
+    stretches = work.store(_stretches(crowd, shard, search, ["id", "tag", "origin", "data"]))
+    part = F.substring("data", F.col("start") + 1, F.col("end") - F.col("start"))
+    earliest = stretches.where(F.col("source") == F.col("origin")).withColumn("data", part)
     leeway = (search.length - search.anchor_length) // _NARROWING
     finer = replace(search, anchor_length=search.length - leeway)
-    dealt_again = _repeats(work.store(distinct.join(crowded, "id", "left_semi")), finer, work)
-    matched_here = _match_buckets(distinct.join(crowded, "id", "left_anti"), search)
-    return matched_here.unionByName(_chained(dealt_again))
+    between = _chained(_repeats(crowd, earliest, finer, work))
+    return stretches.where("is_repeat").select(*between.columns).union(between)
 
 
 def _chained(repeats: DataFrame) -> DataFrame:
@@ -243,12 +255,20 @@ def _chained(repeats: DataFrame) -> DataFrame:
 
 
 def _match_buckets(distinct: DataFrame, search: Search) -> DataFrame:
+    stretches = _stretches(distinct, F.col("id"), search, ["id", "tag"])
+    return stretches.where("is_repeat").drop("is_repeat")
+
+
+def _stretches(distinct: DataFrame, group: Column, search: Search, carried: list[str]) -> DataFrame:
+    """Match the excerpts of each ``group``; every stretch keeps its excerpt's ``carried``."""
+    kept = distinct.select(*carried).schema.toDDL()
     return (
-        distinct.repartition("id")
-        .sortWithinPartitions("id")
+        distinct.repartition(group)
+        .withColumn("group", group)
+        .sortWithinPartitions("group")
         .mapInArrow(
-            functools.partial(_match_rows, search),
-            "id long, tag long, start int, end int, source long",
+            functools.partial(_match_rows, search, carried),
+            f"{kept}, start int, end int, source long, is_repeat boolean",
         )
     )
 
@@ -273,7 +293,8 @@ def _anchor_rows(search: Search, batches: Batches) -> Batches:
         if not parts:
             continue
         row, place, anchor, is_shared = map(np.concatenate, zip(*parts))
-        is_shared |= batch["copies"].to_numpy()[row] > 1
+        start = batch["start"].to_numpy().astype(np.int64)[row]
+        place += start << 32 | start
         order = np.argsort(anchor, kind="stable")
         is_later = ~changes(anchor[order])
         is_shared[order] |= is_later | np.roll(is_later, -1)
@@ -298,17 +319,16 @@ def _excerpt_places(windows: Windows, first_row: int) -> tuple[np.ndarray, ...]:
     return first_row + seeds.text[heads], start << 32 | end, seeds.anchor[heads], twice
 
 
-def _match_rows(search: Search, batches: Batches) -> Batches:
-    """The stretches of each excerpt whose windows occur again and share their least origin."""
-    for block in whole_groups(batches, "id"):
+def _match_rows(search: Search, carried: list[str], batches: Batches) -> Batches:
+    """The stretches of each excerpt whose windows agree in least origin and in occurring again."""
+    for block in whole_groups(batches, "group"):
         windows = search.windows(block["data"])
         kind, text = search.match(windows), owners(bounds_of(windows.counts))
         sources = np.full(len(kind), np.iinfo(np.int64).max)
         np.minimum.at(sources, kind, block["origin"].to_numpy()[text])
         repeated = (np.bincount(kind, block["copies"].to_numpy()[text]) > 1)[kind]
-        text, position = text[repeated], windows.positions()[repeated]
-        source = sources[kind[repeated]]
-        heads, tails = run_edges(changes(text, source, position - np.arange(len(position))))
+        source, position = sources[kind], windows.positions()
+        heads, tails = run_edges(changes(text, source, repeated))
         start, end = windows.covered(text[heads], position[heads], position[tails]).astype(np.int32)
-        keys = {name: block[name].take(text[heads]) for name in ("id", "tag")}
-        yield pa.record_batch(keys | {"start": start, "end": end, "source": source[heads]})
+        found = {"start": start, "end": end, "source": source[heads], "is_repeat": repeated[heads]}
+        yield pa.record_batch({name: block[name].take(text[heads]) for name in carried} | found)

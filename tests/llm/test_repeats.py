@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from hitmill.llm import anchors
 from hitmill.llm.anchors import BUCKET_BYTES, Windows
 from hitmill.llm.queries import query_repeated_passages
 from hitmill.llm.seed_extend import extend_seeds, remove_repeated_passages
@@ -21,6 +22,7 @@ from hitmill.llm.suffix_array import (
 )
 from hitmill.plans import lineage
 from hitmill.plans.catalog import equivalent_sql
+from hitmill.session import session_settings
 from tests.helpers import count_rows, rows_of
 from tests.llm.corpora import documents, edited, odd_rows, prose, texts_of
 
@@ -134,6 +136,24 @@ def test_only_the_list_of_crowded_buckets_is_broadcast(spark, remove, monkeypatc
     assert {re.sub(r"#\w+", "", key) for key in keys} == {"id"}
 
 
+def test_a_common_passage_is_dealt_out_again_per_shard_not_per_document(spark, monkeypatch):
+    cut, counts = anchors._excerpts, []
+
+    def cut_and_count(texts, places):
+        counts.append((excerpts := cut(texts, places)).count())
+        return excerpts
+
+    monkeypatch.setattr(anchors, "_excerpts", cut_and_count)
+    passage = " ".join(f"common{n}" for n in range(30))
+    own = [" ".join(f"own{doc_id}.{n}" for n in range(8)) for doc_id in range(1_000)]
+    docs = documents(spark, [(n, f"{words} {passage} {words}") for n, words in enumerate(own)])
+    # Shards that end up in one task would be matched together.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = remove_repeated_passages(docs, bucket_bytes=20_000).select("doc_id", "n_removed")
+    assert rows_of(result) == [(0, 0), *((n, 30) for n in range(1, len(own)))]
+    assert 0 < counts[1] < len(own) / 10
+
+
 def test_the_passage_query_matches_its_sql(spark, data_root):
     folder = data_root / "sf0.001"
     with duckdb.connect() as connection:
