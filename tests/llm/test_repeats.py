@@ -28,6 +28,9 @@ from tests.llm.corpora import documents, edited, odd_rows, prose, texts_of
 
 EVERY_BUCKET_CROWDED = 0
 
+# Small shards would otherwise end up in one task, and be matched together.
+SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def corpus():
     passage, base = prose(1, 70), prose(2, 400, "es")
@@ -111,6 +114,18 @@ def test_repeated_bytes_go_everywhere(spark, bucket_bytes):
     assert Counter((r.doc_id, bytes(r.kept_bytes), sum(r.removed, ())) for r in result) == expected
 
 
+@pytest.mark.parametrize(
+    "compare",
+    [
+        test_repeated_passages_go_from_all_but_the_earliest_document,
+        test_repeated_bytes_go_everywhere,
+    ],
+)
+def test_repeats_are_found_between_the_shards_of_different_tasks(spark, compare):
+    with session_settings(spark, SEPARATE_TASKS):
+        compare(spark, EVERY_BUCKET_CROWDED)
+
+
 def test_a_cut_can_spare_the_characters_that_it_would_split(spark):
     docs = documents(spark, [(1, f"é{prose(1, 60)}é"), (2, f"©{prose(1, 60)}è")])
     result = remove_repeated_bytes(docs, whole_characters=True)
@@ -147,8 +162,7 @@ def test_a_common_passage_is_dealt_out_again_per_shard_not_per_document(spark, m
     passage = " ".join(f"common{n}" for n in range(30))
     own = [" ".join(f"own{doc_id}.{n}" for n in range(8)) for doc_id in range(1_000)]
     docs = documents(spark, [(n, f"{words} {passage} {words}") for n, words in enumerate(own)])
-    # Shards that end up in one task would be matched together.
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, SEPARATE_TASKS):
         result = remove_repeated_passages(docs, bucket_bytes=20_000).select("doc_id", "n_removed")
     assert rows_of(result) == [(0, 0), *((n, 30) for n in range(1, len(own)))]
     assert 0 < counts[1] < len(own) / 10
